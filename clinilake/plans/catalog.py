@@ -2,32 +2,25 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinilake.plans import jobs
+from clinilake.plans import jobs, runs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-JOBS: dict[str, Job] = {
-    name: getattr(jobs, name)
-    for name in (
-        "bronze_providers",
-        "bronze_patient_visits",
-        "bronze_insurance_claims",
-        "bronze_region_lookup",
-        "silver_providers",
-        "silver_provider_roster",
-        "silver_patient_visits",
-        "silver_claims",
-        "silver_visit_claims",
-        "provider_visit_counts",
-        "provider_claim_totals",
-        "gold_provider_performance",
-        "gold_provider_performance_dedup",
-        "gold_provider_revenue",
-        "gold_region_revenue",
-        "gold_region_monthly",
-    )
-}
+
+def _public_jobs(module) -> dict[str, Job]:
+    out = {}
+    for name, fn in vars(module).items():
+        if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
+            continue
+        params = list(inspect.signature(fn).parameters)
+        if params[:2] == ["spark", "source_dir"] and len(params) == 2:
+            out[name] = fn
+    return out
+
+
+JOBS: dict[str, Job] = {**_public_jobs(jobs), **_public_jobs(runs)}

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinilake.operators import analytics, approx, history, quality
 from clinilake.plans.model import ClinicModel
-from clinilake.sources.tables import ClinicSources
+from clinilake.sources.tables import ClinicSources, read_export
 
 
 def load_model(spark: SparkSession, source_dir: str) -> ClinicModel:
@@ -82,3 +83,229 @@ def gold_region_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_region_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_model(spark, source_dir).gold_region_monthly
+
+
+# -- reports over bronze, silver and gold -------------------------------------
+
+AS_OF = analytics.AS_OF
+ROSTER_AS_OF = "2025-07-01 00:00:00"
+
+
+def payer_denial_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.payer_denial_summary(load_model(spark, source_dir).bronze_insurance_claims)
+
+
+def stuck_pending_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.stuck_pending_claims(load_model(spark, source_dir).bronze_insurance_claims, AS_OF, 30)
+
+
+def under_collected_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.under_collected_claims(load_model(spark, source_dir).bronze_insurance_claims)
+
+
+def provider_no_show_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.provider_no_show_rates(load_model(spark, source_dir).bronze_patient_visits)
+
+
+def resubmitted_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.resubmitted_visits(load_model(spark, source_dir).bronze_insurance_claims)
+
+
+def orphan_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = load_model(spark, source_dir)
+    return analytics.orphan_claims(m.bronze_insurance_claims, m.bronze_patient_visits)
+
+
+def visits_unknown_provider(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = load_model(spark, source_dir)
+    return analytics.visits_unknown_provider(m.bronze_patient_visits, m.bronze_providers)
+
+
+def providers_unknown_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = load_model(spark, source_dir)
+    return analytics.providers_unknown_region(m.bronze_providers, m.bronze_region_lookup)
+
+
+def cross_region_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = load_model(spark, source_dir)
+    return analytics.cross_region_visits(m.bronze_patient_visits, m.bronze_providers)
+
+
+def region_payer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.region_payer_revenue(load_model(spark, source_dir).silver_visit_claims)
+
+
+def provider_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.provider_monthly_revenue(load_model(spark, source_dir).silver_claims)
+
+
+def specialty_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = load_model(spark, source_dir)
+    return analytics.specialty_performance(m.silver_patient_visits, m.silver_claims)
+
+
+def claim_lag_by_payer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.claim_lag_by_payer(load_model(spark, source_dir).silver_claims)
+
+
+def claim_lag_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.claim_lag_quantiles(load_model(spark, source_dir).silver_claims)
+
+
+def repeat_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.repeat_patients(load_model(spark, source_dir).bronze_patient_visits)
+
+
+def diagnosis_monthly_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.diagnosis_monthly_mix(load_model(spark, source_dir).bronze_patient_visits)
+
+
+def visit_type_revenue_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.visit_type_revenue_pivot(load_model(spark, source_dir).silver_visit_claims)
+
+
+def region_collection_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    mart = load_model(spark, source_dir).gold_region_monthly
+    return analytics.region_collection_trend(mart)
+
+
+def claim_status_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.claim_status_monthly(load_model(spark, source_dir).bronze_insurance_claims)
+
+
+def denials_by_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = load_model(spark, source_dir)
+    return analytics.denials_by_diagnosis(m.bronze_insurance_claims, m.bronze_patient_visits)
+
+
+def unbilled_completed_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = load_model(spark, source_dir)
+    return analytics.unbilled_completed_visits(m.bronze_patient_visits, m.bronze_insurance_claims)
+
+
+def timely_filing_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = load_model(spark, source_dir)
+    return analytics.timely_filing_violations(m.bronze_insurance_claims, m.bronze_patient_visits, 90)
+
+
+def denial_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.denial_recovery(load_model(spark, source_dir).bronze_insurance_claims)
+
+
+def top_providers_per_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    mart = load_model(spark, source_dir).gold_provider_revenue
+    return analytics.top_providers_per_region(mart, 5)
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = load_model(spark, source_dir)
+    return analytics.revenue_reconciliation(
+        m.bronze_insurance_claims,
+        {
+            "gold_provider_revenue": m.gold_provider_revenue,
+            "gold_region_revenue": m.gold_region_revenue,
+            "gold_region_monthly": m.gold_region_monthly,
+        },
+    )
+
+
+def distinct_patients_by_region_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.distinct_patients_by_region_approx(load_model(spark, source_dir).bronze_patient_visits)
+
+
+def region_monthly_visits_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.region_monthly_visits_approx(load_model(spark, source_dir).silver_claims)
+
+
+def frequent_diagnoses_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.frequent_diagnoses_approx(load_model(spark, source_dir).bronze_patient_visits, 0.05)
+
+
+# -- data checks ------------------------------------------------------------
+def _relations(m: ClinicModel) -> dict[str, DataFrame]:
+    rel = {
+        "bronze_providers": m.bronze_providers,
+        "bronze_patient_visits": m.bronze_patient_visits,
+        "bronze_insurance_claims": m.bronze_insurance_claims,
+        "bronze_region_lookup": m.bronze_region_lookup,
+    }
+    rel.update(m.silver_relations())
+    rel.update(m.gold_marts())
+    return rel
+
+
+def duplicate_visit_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_ids(load_model(spark, source_dir).bronze_patient_visits, "visit_id")
+
+
+def duplicate_claim_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_ids(load_model(spark, source_dir).bronze_insurance_claims, "claim_id")
+
+
+def duplicate_provider_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_provider_ids(load_model(spark, source_dir).bronze_providers)
+
+
+def unaccepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.unaccepted_values(_relations(load_model(spark, source_dir)))
+
+
+def visits_missing_required(spark: SparkSession, source_dir: str) -> DataFrame:
+    cols = ["visit_id", "patient_id", "provider_id", "region_id", "visit_date"]
+    return quality.rows_missing(load_model(spark, source_dir).bronze_patient_visits, cols, cols)
+
+
+def claims_missing_required(spark: SparkSession, source_dir: str) -> DataFrame:
+    cols = ["claim_id", "visit_id", "billed_amount"]
+    return quality.rows_missing(load_model(spark, source_dir).bronze_insurance_claims, cols, cols)
+
+
+def negative_claim_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    amounts = ["billed_amount", "allowed_amount", "paid_amount", "discount_amount"]
+    return quality.rows_negative(
+        load_model(spark, source_dir).bronze_insurance_claims, amounts, ["claim_id", "visit_id", *amounts]
+    )
+
+
+def future_dated_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.future_dated_records(_relations(load_model(spark, source_dir)), AS_OF)
+
+
+def discount_over_billed_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_discount_within_billed(load_model(spark, source_dir).silver_claims)
+
+
+def collection_rate_out_of_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    mart = load_model(spark, source_dir).gold_region_monthly
+    return quality.check_within_range(mart, "collection_rate", 0, 1).select(
+        "region_id", "region_name", "network_tier", "revenue_month", "collection_rate"
+    )
+
+
+# -- roster history -----------------------------------------------------------
+def _roster(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.backfill_updated_at(read_export(spark, source_dir, "providers"))
+
+
+def _changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_export(spark, source_dir, "roster_changes")
+
+
+def _replayed(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean, _ = history.split_snapshot_source(_roster(spark, source_dir))
+    return history.replay_roster_changes(clean, _changes(spark, source_dir))
+
+
+def roster_history_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.roster_as_of(_replayed(spark, source_dir), ROSTER_AS_OF)
+
+
+def roster_history_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.history_checks(_replayed(spark, source_dir))
+
+
+def region_revenue_at_visit_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = load_model(spark, source_dir)
+    return history.region_at_visit_time(
+        m.bronze_insurance_claims, m.bronze_patient_visits, _replayed(spark, source_dir)
+    )
