@@ -301,3 +301,25 @@ def region_at_visit_time(claims: DataFrame, visits: DataFrame, history: DataFram
     )
     return g.select("region_id", "claim_count", "visit_count",
                     to_double("_billed").alias("total_billed"), to_double("_paid").alias("total_paid"))
+
+
+def classify_changes(changes: DataFrame, providers: DataFrame) -> DataFrame:
+    """One row per distinct change_seq with ``accepted`` and the first failing ``reason``.
+
+    Reasons, in order: unknown_provider (no provider row with that exact
+    id), missing_updated_at, no_change (no attribute set).
+    """
+    known = providers.where(F.col(KEY).isNotNull()).select(KEY).distinct().withColumn("_known", F.lit(True))
+    c = changes.dropDuplicates(["change_seq"]).alias("c")
+    j = c.join(known.alias("k"), F.col(f"c.{KEY}") == F.col(f"k.{KEY}"), "left")
+    reason = (
+        F.when(F.col("k._known").isNull(), F.lit("unknown_provider"))
+        .when(F.col("c.updated_at").isNull(), F.lit("missing_updated_at"))
+        .when(F.col("c.specialty").isNull() & F.col("c.region_id").isNull() & F.col("c.active_flag").isNull(),
+              F.lit("no_change"))
+    )
+    return j.select(
+        *[F.col(f"c.{n}").alias(n) for n in changes.columns],
+        reason.isNull().alias("accepted"),
+        reason.alias("reason"),
+    )

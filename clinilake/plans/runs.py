@@ -1 +1,360 @@
-"""Jobs that store tables in a target (filled in below)."""
+"""Jobs that store tables in a target: landing, refreshes, checks, history, the nightly run.
+
+:class:`TargetRun` runs the steps of one target (``dev`` or ``prod``) over
+a :class:`~clinilake.sources.warehouse.Warehouse`.  Every stored table is a
+new version published only after Spark has committed it, and a named run
+records its finished steps, so a run stopped part way and started again
+with the same ``run_id`` skips what is done and finishes with the same
+tables as an uninterrupted run.
+
+The module-level ``job(spark, source_dir)`` functions run one step (with
+the steps it depends on) in a fresh folder under the session's shared
+storage root and return the step's report.
+"""
+
+from __future__ import annotations
+
+import uuid
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clinilake.functions.metrics import EXCHANGE_RATE_TO_LOCAL
+from clinilake.operators import bronze, gold, history, quality
+from clinilake.plans.model import ClinicModel
+from clinilake.schemas import REGION_LOOKUP, ROSTER_CHANGES
+from clinilake.sources.tables import load_seed_csv, read_export
+from clinilake.sources.warehouse import RunLog, Warehouse, default_root
+
+AS_OF = "2026-01-01"
+RAW_EXPORTS = ("providers", "patient_visits", "insurance_claims")
+BRONZE_TABLES = {
+    "bronze_providers": ("raw", "providers", bronze.bronze_providers),
+    "bronze_patient_visits": ("raw", "patient_visits", bronze.bronze_patient_visits),
+    "bronze_insurance_claims": ("raw", "insurance_claims", bronze.bronze_insurance_claims),
+    "bronze_region_lookup": ("bronze", "region_lookup", bronze.bronze_region_lookup),
+}
+MART_ORDER = {
+    "gold_provider_performance": None,
+    "gold_provider_revenue": lambda df: gold.order_by_revenue(df, "revenue_realized_in_cedis"),
+    "gold_region_revenue": lambda df: gold.order_by_revenue(df, "net_revenue_realized_in_cedis"),
+    "gold_region_monthly": gold.order_by_month_region,
+}
+
+
+def _counts(parts: list[tuple[str, DataFrame]], name_col: str) -> DataFrame:
+    """One (name, row_count) row per table, as a lazy union of global counts."""
+    out = None
+    for name, df in parts:
+        c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(name_col), "row_count")
+        out = c if out is None else out.unionByName(c)
+    return out
+
+
+class TargetRun:
+    """The steps of the clinic jobs for one target."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        warehouse: Warehouse,
+        *,
+        as_of: str = AS_OF,
+        rate: Decimal = EXCHANGE_RATE_TO_LOCAL,
+        run_id: str | None = None,
+        seed_path: str | None = None,
+    ) -> None:
+        self.spark = spark
+        self.source_dir = source_dir.rstrip("/")
+        self.wh = warehouse
+        self.as_of = as_of
+        self.rate = rate
+        self.log = RunLog(warehouse, run_id) if run_id else None
+        self.seed_path = seed_path or f"{self.source_dir}/region_lookup.parquet"
+
+    def _step(self, name: str, fn) -> None:
+        if self.log is not None and self.log.is_done(name):
+            return
+        fn()
+        if self.log is not None:
+            self.log.mark(name)
+
+    # -- landing ----------------------------------------------------------
+    def land_raw(self) -> DataFrame:
+        """Replace the target's raw tables with the exports, read with their declared schemas."""
+        def run():
+            for name in RAW_EXPORTS:
+                self.wh.write(read_export(self.spark, self.source_dir, name), "raw", name)
+        self._step("raw_landing", run)
+        return _counts([(n, self.wh.read("raw", n)) for n in RAW_EXPORTS], "table_name")
+
+    def load_region_seed(self) -> DataFrame:
+        """Load the region lookup with its five-column text schema into the bronze seed table.
+
+        CSV seeds are read in FAILFAST mode, so a malformed row fails the
+        load; a Parquet seed must match the schema or the read fails.
+        """
+        def run():
+            if self.seed_path.endswith(".csv"):
+                seed = load_seed_csv(self.spark, self.seed_path, REGION_LOOKUP)
+            else:
+                seed = self.spark.read.schema(REGION_LOOKUP).parquet(self.seed_path)
+            self.wh.write(seed, "bronze", "region_lookup")
+        self._step("region_seed_load", run)
+        return self.wh.read("bronze", "region_lookup")
+
+    # -- bronze, silver, gold --------------------------------------------
+    def refresh_bronze(self, tables: tuple[str, ...] = tuple(BRONZE_TABLES)) -> DataFrame:
+        """Full refresh of the bronze tables from the raw tables and the seed."""
+        for name in tables:
+            schema, src, op = BRONZE_TABLES[name]
+            self.wh.write(op(self.wh.read(schema, src)), "bronze", name)
+        return _counts([(n, self.wh.read("bronze", n)) for n in tables], "model")
+
+    def model(self) -> ClinicModel:
+        return ClinicModel(
+            self.wh.read("bronze", "bronze_providers"),
+            self.wh.read("bronze", "bronze_patient_visits"),
+            self.wh.read("bronze", "bronze_insurance_claims"),
+            self.wh.read("bronze", "bronze_region_lookup"),
+            self.rate,
+        )
+
+    def publish_silver(self) -> DataFrame:
+        """Publish the five silver relations as session views over the current bronze tables."""
+        model = self.model()
+        views = []
+        for name, df in model.silver_relations().items():
+            views.append((name, self.spark.table(self.wh.publish_view(df, "silver", name))))
+        return _counts(views, "view_name")
+
+    def refresh_gold(self) -> DataFrame:
+        """Build and store the four gold marts; the revenue and monthly marts are stored sorted."""
+        def run():
+            model = self.model()
+            for name, df in model.gold_marts().items():
+                self.wh.write(df, "gold", name)
+        self._step("gold_refresh", run)
+        return _counts([(n, self.wh.read("gold", n)) for n in MART_ORDER], "mart")
+
+    def mart(self, name: str) -> DataFrame:
+        stored = self.wh.read("gold", name)
+        order = MART_ORDER[name]
+        return order(stored) if order else stored
+
+    # -- checks -----------------------------------------------------------
+    def relations(self) -> dict[str, DataFrame]:
+        model = self.model()
+        rel = {name: self.wh.read("bronze", name) for name in BRONZE_TABLES}
+        rel.update(model.silver_relations())
+        rel.update({name: self.wh.read("gold", name) for name in MART_ORDER})
+        # The snapshot checks look at the first snapshot of the current roster.
+        roster = history.backfill_updated_at(rel["bronze_providers"])
+        rel["provider_roster"] = history.scd2_initial(history.split_snapshot_source(roster)[0])
+        return rel
+
+    def check_quality(self, fail_on_error: bool = False) -> DataFrame:
+        """Evaluate the declared checks, store the report, and mark the run failed on errors.
+
+        The marts written before stay in place whatever the outcome.
+        """
+        def run():
+            report = quality.quality_report(self.relations(), as_of=self.as_of)
+            stored = self.wh.write(report, "audit", "quality_report")
+            failed = stored.where(F.col("status") == "fail").count()
+            if self.log is not None:
+                self.log.mark("run_failed" if failed else "run_passed")
+        self._step("quality_report", run)
+        report = self.wh.read("audit", "quality_report")
+        if fail_on_error:
+            quality.raise_on_errors(report.where(F.col("status") == "fail").collect())
+        return report
+
+    # -- roster history -----------------------------------------------------
+    def backfill_raw_providers(self) -> DataFrame:
+        raw = self.wh.read("raw", "providers")
+        if "updated_at" not in raw.columns:
+            self.wh.write(history.backfill_updated_at(raw), "raw", "providers")
+        return self.wh.read("raw", "providers")
+
+    def snapshot_initial(self) -> DataFrame:
+        """First history from the bronze roster; NULL and repeated keys go to quarantine."""
+        clean, quarantined = history.split_snapshot_source(self.wh.read("bronze", "bronze_providers"))
+        self.wh.write(quarantined, "quarantine", "provider_roster_source")
+        return self.wh.write(history.scd2_initial(clean), "snapshots", "provider_roster")
+
+    def apply_changes_to_raw(self, changes: DataFrame) -> DataFrame:
+        return self.wh.write(
+            history.apply_roster_changes(self.wh.read("raw", "providers"), changes), "raw", "providers"
+        )
+
+    def snapshot_merge(self) -> DataFrame:
+        """Next history version from the bronze roster, written to a new location, then published."""
+        clean, quarantined = history.split_snapshot_source(self.wh.read("bronze", "bronze_providers"))
+        self.wh.write(quarantined, "quarantine", "provider_roster_source")
+        merged = history.scd2_merge(self.wh.read("snapshots", "provider_roster"), clean)
+        return self.wh.write(merged, "snapshots", "provider_roster")
+
+    def snapshot_roster(self, changes: DataFrame | None = None) -> DataFrame:
+        """Backfill, bronze refresh, first snapshot, apply the feed, bronze refresh, merge."""
+        if changes is None:
+            changes = read_export(self.spark, self.source_dir, "roster_changes")
+        if not self.wh.exists("raw", "providers"):
+            self.wh.write(read_export(self.spark, self.source_dir, "providers"), "raw", "providers")
+        self._step("roster_backfill", self.backfill_raw_providers)
+        self._step("roster_bronze_1", lambda: self.refresh_bronze(("bronze_providers",)))
+        self._step("roster_snapshot_1", self.snapshot_initial)
+        self._step("roster_apply_changes", lambda: self.apply_changes_to_raw(changes))
+        self._step("roster_bronze_2", lambda: self.refresh_bronze(("bronze_providers",)))
+        self._step("roster_snapshot_2", self.snapshot_merge)
+        return self.wh.read("snapshots", "provider_roster")
+
+    # -- the whole night ------------------------------------------------------
+    def nightly(self, fail_on_error: bool = False) -> DataFrame:
+        """Land, seed, bronze, silver, gold, checks, roster history; returns the check report."""
+        self.land_raw()
+        self.load_region_seed()
+        self._step("bronze_refresh", self.refresh_bronze)
+        self.publish_silver()
+        self.refresh_gold()
+        report = self.check_quality(fail_on_error=False)
+        self.snapshot_roster()
+        if fail_on_error:
+            quality.raise_on_errors(report.where(F.col("status") == "fail").collect())
+        return report
+
+
+def fresh_run(spark: SparkSession, source_dir: str, purpose: str, target: str = "dev", **kw) -> TargetRun:
+    """A run in a new folder under the session's shared storage root."""
+    root = f"{default_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return TargetRun(spark, source_dir, Warehouse(spark, root, target), **kw)
+
+
+# -- jobs -----------------------------------------------------------------------
+def raw_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fresh_run(spark, source_dir, "raw_landing").land_raw()
+
+
+def region_seed_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fresh_run(spark, source_dir, "region_seed_load").load_region_seed()
+
+
+def bronze_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = fresh_run(spark, source_dir, "bronze_refresh")
+    run.land_raw()
+    run.load_region_seed()
+    return run.refresh_bronze()
+
+
+def silver_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = fresh_run(spark, source_dir, "silver_publish")
+    run.land_raw()
+    run.load_region_seed()
+    run.refresh_bronze()
+    return run.publish_silver()
+
+
+def _gold_run(spark: SparkSession, source_dir: str, purpose: str) -> TargetRun:
+    run = fresh_run(spark, source_dir, purpose)
+    run.land_raw()
+    run.load_region_seed()
+    run.refresh_bronze()
+    return run
+
+
+def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _gold_run(spark, source_dir, "gold_refresh").refresh_gold()
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = _gold_run(spark, source_dir, "quality_report")
+    run.refresh_gold()
+    return run.check_quality()
+
+
+def nightly_full_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = fresh_run(spark, source_dir, "nightly", run_id="nightly")
+    return run.nightly()
+
+
+def roster_snapshot_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = fresh_run(spark, source_dir, "roster_snapshot_run", run_id="roster")
+    return run.snapshot_roster()
+
+
+def backfill_updated_at(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = fresh_run(spark, source_dir, "backfill_updated_at")
+    run.land_raw()
+    return run.backfill_raw_providers()
+
+
+def apply_roster_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = fresh_run(spark, source_dir, "apply_roster_changes")
+    run.land_raw()
+    run.backfill_raw_providers()
+    changes = read_export(spark, source_dir, "roster_changes")
+    return run.apply_changes_to_raw(changes)
+
+
+def roster_snapshot_initial(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = fresh_run(spark, source_dir, "roster_snapshot_initial")
+    run.land_raw()
+    run.backfill_raw_providers()
+    run.refresh_bronze(("bronze_providers",))
+    return run.snapshot_initial()
+
+
+def roster_snapshot_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = fresh_run(spark, source_dir, "roster_snapshot_merge")
+    return run.snapshot_roster()
+
+
+def roster_change_intake(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = fresh_run(spark, source_dir, "roster_change_intake")
+    changes = read_export(spark, source_dir, "roster_changes")
+    providers = read_export(spark, source_dir, "providers")
+    classified = history.classify_changes(changes, providers)
+    stored = run.wh.write(classified, "quarantine", "roster_changes_classified")
+    run.wh.write(stored.where(F.col("accepted")).select(*ROSTER_CHANGES.fieldNames()), "raw", "roster_changes")
+    run.wh.write(stored.where(~F.col("accepted")), "quarantine", "roster_changes")
+    return stored
+
+
+def roster_change_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = fresh_run(spark, source_dir, "roster_change_replay")
+    roster = history.backfill_updated_at(read_export(spark, source_dir, "providers"))
+    clean, quarantined = history.split_snapshot_source(roster)
+    run.wh.write(quarantined, "quarantine", "provider_roster_source")
+    replayed = history.replay_roster_changes(clean, read_export(spark, source_dir, "roster_changes"))
+    return run.wh.write(replayed, "snapshots", "provider_roster")
+
+
+def gold_provider_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored_mart(spark, source_dir, "gold_provider_performance")
+
+
+def gold_provider_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored_mart(spark, source_dir, "gold_provider_revenue")
+
+
+def gold_region_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored_mart(spark, source_dir, "gold_region_revenue")
+
+
+def gold_region_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored_mart(spark, source_dir, "gold_region_monthly")
+
+
+def _stored_mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Compute one mart from the exports, store it in a target's gold schema, return it sorted."""
+    run = fresh_run(spark, source_dir, name)
+    model = ClinicModel(
+        read_export(spark, source_dir, "providers"),
+        read_export(spark, source_dir, "patient_visits"),
+        read_export(spark, source_dir, "insurance_claims"),
+        read_export(spark, source_dir, "region_lookup"),
+    )
+    run.wh.write(model.gold_marts()[name], "gold", name)
+    return run.mart(name)
