@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from clinilake.plans import jobs, runs
+from clinilake.streaming import jobs as streaming_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -23,4 +24,4 @@ def _public_jobs(module) -> dict[str, Job]:
     return out
 
 
-JOBS: dict[str, Job] = {**_public_jobs(jobs), **_public_jobs(runs)}
+JOBS: dict[str, Job] = {**_public_jobs(jobs), **_public_jobs(runs), **_public_jobs(streaming_jobs)}

@@ -167,9 +167,9 @@ class RunLog:
     def is_done(self, step: str) -> bool:
         return step in self.done()
 
-    def mark(self, step: str) -> None:
-        row = self.wh.spark.createDataFrame(
-            [(self.run_id, step, datetime.now().replace(microsecond=0))], _RUNLOG_SCHEMA
-        )
-        row.coalesce(1).write.mode("append").parquet(self.path)
-        self.done().add(step)
+    def mark(self, *steps: str) -> None:
+        """Record ``steps`` as finished, in one small append."""
+        now = datetime.now().replace(microsecond=0)
+        rows = self.wh.spark.createDataFrame([(self.run_id, s, now) for s in steps], _RUNLOG_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(self.path)
+        self.done().update(steps)
