@@ -24,8 +24,8 @@ from clinilake.functions.metrics import (
     money_sum,
     month_start,
     net_revenue,
-    round_money,
-    to_double,
+    from_cents,
+    round_decimal,
 )
 from clinilake.operators.joins import bounded_broadcast
 from clinilake.schemas import VISIT_TYPES
@@ -51,9 +51,9 @@ def payer_denial_summary(claims: DataFrame) -> DataFrame:
     )
     return g.select(
         "payer_name", "claims", "denied",
-        guarded_ratio("denied", "claims", 4, counts=True).alias("denial_rate"),
-        to_double("_billed").alias("total_billed"),
-        to_double("_paid").alias("total_paid"),
+        guarded_ratio("denied", "claims", 4).alias("denial_rate"),
+        from_cents("_billed").alias("total_billed"),
+        from_cents("_paid").alias("total_paid"),
     )
 
 
@@ -83,7 +83,7 @@ def under_collected_claims(claims: DataFrame) -> DataFrame:
     ).distinct()
     return short.select(
         "claim_id", "payer_name", "claim_status", "allowed_amount", "paid_amount",
-        to_double(cents("allowed_amount") - cents("paid_amount")).alias("shortfall"),
+        from_cents(cents("allowed_amount") - cents("paid_amount")).alias("shortfall"),
     )
 
 
@@ -94,7 +94,7 @@ def provider_no_show_rates(visits: DataFrame) -> DataFrame:
         F.count_if(F.col("visit_status") == "No-Show").alias("no_shows"),
     )
     return g.select("provider_id", "visits", "no_shows",
-                    guarded_ratio("no_shows", "visits", 4, counts=True).alias("no_show_rate"))
+                    guarded_ratio("no_shows", "visits", 4).alias("no_show_rate"))
 
 
 def resubmitted_visits(claims: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def resubmitted_visits(claims: DataFrame) -> DataFrame:
         money_sum("paid_amount").alias("_paid"),
     )
     return g.where(F.col("claim_count") >= 2).select(
-        "visit_id", "claim_count", "claim_ids", to_double("_paid").alias("total_paid")
+        "visit_id", "claim_count", "claim_ids", from_cents("_paid").alias("total_paid")
     )
 
 
@@ -164,9 +164,9 @@ def region_payer_revenue(visit_claims: DataFrame, rate=EXCHANGE_RATE_TO_LOCAL) -
     paid, billed, discount = money_sum("paid_amount"), money_sum("billed_amount"), money_sum("discount_amount")
     return visit_claims.groupBy("region_id", "region_name", "payer_name").agg(
         F.count_distinct("visit_id").alias("total_visits"),
-        round_money(billed).alias("total_billed"),
-        round_money(paid).alias("total_paid"),
-        round_money(discount).alias("total_discount"),
+        from_cents(billed).alias("total_billed"),
+        from_cents(paid).alias("total_paid"),
+        from_cents(discount).alias("total_discount"),
         net_revenue(paid, discount, rate).alias("net_revenue"),
     )
 
@@ -181,8 +181,8 @@ def provider_monthly_revenue(claims_enriched: DataFrame) -> DataFrame:
     )
     return g.select(
         "provider_id", "visit_month", "claim_count", "visit_count",
-        to_double("_billed").alias("total_billed"),
-        to_double("_paid").alias("total_paid"),
+        from_cents("_billed").alias("total_billed"),
+        from_cents("_paid").alias("total_paid"),
         guarded_ratio("_paid", "_billed", 4).alias("collection_rate"),
     )
 
@@ -210,7 +210,7 @@ def specialty_performance(visits_enriched: DataFrame, claims_enriched: DataFrame
         F.sum("k").alias("claims"), F.sum("d").alias("denied"),
     )
     return g.select("specialty", "visits", "completed", "claims", "denied",
-                    guarded_ratio("denied", "claims", 4, counts=True).alias("denial_rate"))
+                    guarded_ratio("denied", "claims", 4).alias("denial_rate"))
 
 
 def _lag_rows(claims_enriched: DataFrame) -> DataFrame:
@@ -270,7 +270,7 @@ def diagnosis_monthly_mix(visits: DataFrame) -> DataFrame:
     per_month = base.groupBy("visit_month").agg(F.count_distinct("visit_id").alias("_month_visits"))
     return per_code.join(per_month, "visit_month").select(
         "visit_month", "diagnosis_code", "visits",
-        guarded_ratio("visits", "_month_visits", 4, counts=True).alias("share"),
+        guarded_ratio("visits", "_month_visits", 4).alias("share"),
     )
 
 
@@ -278,13 +278,13 @@ def visit_type_revenue_pivot(visit_claims: DataFrame) -> DataFrame:
     """Paid revenue per visit region, one column per accepted visit type plus all others."""
     names = ["new_patient_paid", "follow_up_paid", "annual_physical_paid", "urgent_care_paid", "telehealth_paid"]
     vt = F.col("visit_type")
-    zero = F.lit(0).cast("decimal(30,2)")
+    zero = F.lit(0).cast(T.LongType())
     sums = [
-        round_money(F.coalesce(F.sum(F.when(vt == t, cents("paid_amount"))), zero)).alias(n)
+        from_cents(F.coalesce(F.sum(F.when(vt == t, cents("paid_amount"))), zero)).alias(n)
         for t, n in zip(VISIT_TYPES, names)
     ]
     other = F.when(vt.isNull() | ~vt.isin(*VISIT_TYPES), cents("paid_amount"))
-    sums.append(round_money(F.coalesce(F.sum(other), zero)).alias("other_paid"))
+    sums.append(from_cents(F.coalesce(F.sum(other), zero)).alias("other_paid"))
     return visit_claims.groupBy("region_id").agg(*sums)
 
 
@@ -300,7 +300,7 @@ def region_collection_trend(region_monthly: DataFrame) -> DataFrame:
     m = m.withColumn("prev_month", F.lag("revenue_month").over(w)).withColumn(
         "prev_collection_rate", F.lag("collection_rate").over(w)
     )
-    change = round_money(
+    change = round_decimal(
         F.col("collection_rate").cast("decimal(20,4)") - F.col("prev_collection_rate").cast("decimal(20,4)"), 4
     )
     return m.select(*keys, "revenue_month", "collection_rate", "prev_month", "prev_collection_rate",
@@ -312,7 +312,7 @@ def claim_status_monthly(claims: DataFrame) -> DataFrame:
     g = claims.distinct().groupBy(
         month_start("claim_date").alias("claim_month"), "claim_status"
     ).agg(F.count(F.lit(1)).alias("claims"), money_sum("billed_amount").alias("_billed"))
-    return g.select("claim_month", "claim_status", "claims", to_double("_billed").alias("total_billed"))
+    return g.select("claim_month", "claim_status", "claims", from_cents("_billed").alias("total_billed"))
 
 
 def denials_by_diagnosis(claims: DataFrame, visits: DataFrame) -> DataFrame:
@@ -325,7 +325,7 @@ def denials_by_diagnosis(claims: DataFrame, visits: DataFrame) -> DataFrame:
         F.count_if(F.col("c.claim_status") == "Denied").alias("denied"),
     )
     return g.select("diagnosis_code", "claims", "denied",
-                    guarded_ratio("denied", "claims", 4, counts=True).alias("denial_rate"))
+                    guarded_ratio("denied", "claims", 4).alias("denial_rate"))
 
 
 def unbilled_completed_visits(visits: DataFrame, claims: DataFrame) -> DataFrame:
@@ -375,7 +375,7 @@ def denial_recovery(claims: DataFrame) -> DataFrame:
         F.count_if(F.col("last_paid_on") >= F.col("denied_on")).alias("recovered_visits"),
     )
     return g.select("payer_name", "denied_visits", "recovered_visits",
-                    guarded_ratio("recovered_visits", "denied_visits", 4, counts=True).alias("recovery_rate"))
+                    guarded_ratio("recovered_visits", "denied_visits", 4).alias("recovery_rate"))
 
 
 def top_providers_per_region(provider_revenue: DataFrame, k: int = 5) -> DataFrame:
@@ -413,6 +413,6 @@ def revenue_reconciliation(claims: DataFrame, marts: dict[str, DataFrame]) -> Da
     )
     return totals.select(
         "source",
-        to_double("_paid").alias("total_paid"),
+        from_cents("_paid").alias("total_paid"),
         F.coalesce(F.col("_paid") == claims_total, F.col("_paid").isNull() & claims_total.isNull()).alias("agrees"),
     )

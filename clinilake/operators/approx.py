@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinilake.functions.metrics import money_sum, month_start, to_double
+from clinilake.functions.metrics import from_cents, money_sum, month_start
 
 # Estimates below this bound are replaced by exact counts.  With a relative
 # standard deviation of 1% the estimate of a group holding fewer than 100
@@ -79,7 +79,7 @@ def region_monthly_visits_approx(claims_enriched: DataFrame) -> DataFrame:
         df, keys, "visit_id", "approx_visit_count",
         extra_aggs=[F.count(F.lit(1)).alias("claim_count"), money_sum("paid_amount").alias("_paid")],
     )
-    return out.select(*keys, "approx_visit_count", "claim_count", to_double("_paid").alias("total_paid"))
+    return out.select(*keys, "approx_visit_count", "claim_count", from_cents("_paid").alias("total_paid"))
 
 
 def frequent_diagnoses_approx(visits: DataFrame, support: float = 0.05) -> DataFrame:

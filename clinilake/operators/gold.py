@@ -1,7 +1,8 @@
 """Gold layer: provider and region revenue marts.
 
-Sums are exact: amounts are summed as two-place decimals and cast to
-double at the end (see :mod:`clinilake.functions.metrics`).  Distinct visit
+Sums are exact: amounts are summed as whole cents (longs, inside
+whole-stage codegen) and turned back into dollars at the end (see
+:mod:`clinilake.functions.metrics`).  Distinct visit
 counts are exact as well; Spark plans them as a two-level aggregation
 (first by group and visit_id, then by group), which spreads a hot group
 over many tasks.
@@ -15,13 +16,13 @@ from pyspark.sql import types as T
 
 from clinilake.functions.metrics import (
     EXCHANGE_RATE_TO_LOCAL,
+    from_cents,
     guarded_ratio,
     money_sum,
     month_start,
     net_revenue,
-    round_money,
+    rounded_quotient,
     tier_priority,
-    to_double,
 )
 
 VISIT_MEASURES = ["total_visits", "completed_visits", "no_show_visits", "cancelled_visits"]
@@ -43,7 +44,7 @@ def provider_visit_counts(visits_enriched: DataFrame) -> DataFrame:
     )
 
 
-def _claim_totals_decimal(claims_enriched: DataFrame) -> DataFrame:
+def _claim_totals_cents(claims_enriched: DataFrame) -> DataFrame:
     return claims_enriched.groupBy("provider_id").agg(
         F.count(F.lit(1)).alias("total_claims"),
         money_sum("billed_amount").alias("total_billed"),
@@ -56,11 +57,11 @@ def _claim_totals_decimal(claims_enriched: DataFrame) -> DataFrame:
 
 def provider_claim_totals(claims_enriched: DataFrame) -> DataFrame:
     """Per provider_id: claim rows, exact amount sums and denied claims."""
-    t = _claim_totals_decimal(claims_enriched)
+    t = _claim_totals_cents(claims_enriched)
     return t.select(
         "provider_id",
         "total_claims",
-        *[to_double(c).alias(c) for c in ("total_billed", "total_allowed", "total_paid", "total_discount")],
+        *[from_cents(c).alias(c) for c in ("total_billed", "total_allowed", "total_paid", "total_discount")],
         "denied_claims",
     )
 
@@ -83,7 +84,7 @@ def gold_provider_performance(
     if grain not in ("visit", "provider"):
         raise ValueError("grain must be 'visit' or 'provider'")
     visit_counts = provider_visit_counts(visits_enriched).alias("va")
-    claim_totals = _claim_totals_decimal(claims_enriched).alias("ca")
+    claim_totals = _claim_totals_cents(claims_enriched).alias("ca")
     v = visits_enriched.select(*PERFORMANCE_KEYS)
     if grain == "provider":
         v = v.distinct()
@@ -93,20 +94,19 @@ def gold_provider_performance(
         .join(claim_totals, F.col("v.provider_id") == F.col("ca.provider_id"), "left")
     )
     zero_long = F.lit(0).cast(T.LongType())
-    zero_money = F.lit(0).cast("decimal(30,2)")
     measures = [F.coalesce(F.col(f"va.{m}"), zero_long).alias(m) for m in VISIT_MEASURES]
     measures.append(F.coalesce(F.col("ca.total_claims"), zero_long).alias("total_claims"))
     measures += [
-        to_double(F.coalesce(F.col(f"ca.{m}"), zero_money)).alias(m)
+        from_cents(F.coalesce(F.col(f"ca.{m}"), zero_long)).alias(m)
         for m in ("total_billed", "total_allowed", "total_paid", "total_discount")
     ]
     measures.append(F.coalesce(F.col("ca.denied_claims"), zero_long).alias("denied_claims"))
     denial_rate = guarded_ratio(
-        F.col("ca.denied_claims"), F.col("ca.total_claims"), 4, null_den_is_zero=True, counts=True
+        F.col("ca.denied_claims"), F.col("ca.total_claims"), 4, null_den_is_zero=True
     )
     completed = F.coalesce(F.col("va.completed_visits"), zero_long)
     avg_rev = F.when(completed == 0, F.lit(0.0)).otherwise(
-        round_money(F.col("ca.total_paid").cast("decimal(20,2)") / completed.cast("decimal(20,0)"), 2)
+        from_cents(rounded_quotient(F.col("ca.total_paid"), completed, 0))
     )
     return joined.select(
         *[F.col(f"v.{k}").alias(k) for k in PERFORMANCE_KEYS],
@@ -129,9 +129,9 @@ def gold_provider_revenue(visit_claims: DataFrame, rate=EXCHANGE_RATE_TO_LOCAL,
         tier_priority("network_tier").alias("tier_priority"),
     ).agg(
         F.count_distinct("visit_id").alias("total_visits"),
-        round_money(paid).alias("total_paid"),
-        round_money(billed).alias("total_billed"),
-        round_money(discount).alias("total_discount"),
+        from_cents(paid).alias("total_paid"),
+        from_cents(billed).alias("total_billed"),
+        from_cents(discount).alias("total_discount"),
         net.alias("revenue_realized_in_cedis"),
     )
     return order_by_revenue(out, "revenue_realized_in_cedis") if ordered else out
@@ -144,9 +144,9 @@ def gold_region_revenue(visit_claims: DataFrame, rate=EXCHANGE_RATE_TO_LOCAL, or
         "region_id", "region_name", "state", tier_priority("network_tier").alias("tier_priority"),
     ).agg(
         F.count_distinct("visit_id").alias("total_visits"),
-        round_money(billed).alias("total_billed"),
-        round_money(paid).alias("total_paid"),
-        round_money(discount).alias("total_discount"),
+        from_cents(billed).alias("total_billed"),
+        from_cents(paid).alias("total_paid"),
+        from_cents(discount).alias("total_discount"),
         net.alias("net_revenue_realized_in_cedis"),
     )
     return order_by_revenue(out, "net_revenue_realized_in_cedis") if ordered else out
@@ -167,7 +167,7 @@ def gold_region_monthly(claims_enriched: DataFrame, ordered: bool = True) -> Dat
     )
     out = out.select(
         "region_id", "region_name", "network_tier", "revenue_month", "visit_count", "claim_count",
-        *[to_double(f"_{c}").alias(c) for c in sums],
+        *[from_cents(f"_{c}").alias(c) for c in sums],
         "denied_claims",
         guarded_ratio("_total_paid", "_total_billed", 4).alias("collection_rate"),
     )

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinilake.functions.metrics import as_date, money_sum, to_double
+from clinilake.functions.metrics import as_date, from_cents, money_sum
 from clinilake.schemas import HISTORY_COLUMNS, ROSTER_COLUMNS
 
 KEY = "provider_id"
@@ -300,7 +300,7 @@ def region_at_visit_time(claims: DataFrame, visits: DataFrame, history: DataFram
         money_sum(F.col("x.paid_amount")).alias("_paid"),
     )
     return g.select("region_id", "claim_count", "visit_count",
-                    to_double("_billed").alias("total_billed"), to_double("_paid").alias("total_paid"))
+                    from_cents("_billed").alias("total_billed"), from_cents("_paid").alias("total_paid"))
 
 
 def classify_changes(changes: DataFrame, providers: DataFrame) -> DataFrame:

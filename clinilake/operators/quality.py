@@ -264,6 +264,12 @@ def evaluate_rules(relations: dict[str, DataFrame], rules: list[Rule], as_of=Non
         if model not in relations:
             raise KeyError(f"no relation named {model}")
         df = relations[model]
+        # Both passes over a relation read the same projection, so Spark can
+        # reuse the exchanges of the relation's joins between them.
+        needed = {r.column for r in model_rules}
+        if any(r.check == "discount_within_billed" for r in model_rules):
+            needed |= {"billed_amount", "discount_amount"}
+        df = df.select(*[c for c in df.columns if c in needed])
         fused = [r for r in model_rules if r.check != "unique"]
         if fused:
             exprs, cols = [], []
@@ -277,7 +283,7 @@ def evaluate_rules(relations: dict[str, DataFrame], rules: list[Rule], as_of=Non
                 cols.append(name)
             parts.append(_labelled(df.agg(*exprs), fused, cols))
         for rule in (r for r in model_rules if r.check == "unique"):
-            dup = check_unique(df.select(rule.column), rule.column).agg(F.count(F.lit(1)).alias("_f"))
+            dup = check_unique(df, rule.column).agg(F.count(F.lit(1)).alias("_f"))
             parts.append(_labelled(dup, [rule], ["_f"]))
     out = parts[0]
     for p in parts[1:]:

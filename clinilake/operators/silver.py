@@ -10,10 +10,14 @@ key matters and differs between the relations:
 * ``silver_patient_visits`` and ``silver_claims`` use the provider's
   current home region; ``silver_visit_claims`` uses the visit's region.
 
-Small lookups are broadcast behind a row-count check
-(:func:`bounded_broadcast`); everything else is a shuffle join on the key,
-where adaptive execution splits skewed partitions (one practice holds a
-large share of all visits).
+The operators add no join hints: a lookup whose size has been checked
+arrives already marked for broadcast (see :func:`bounded_broadcast` and
+:class:`~clinilake.plans.model.ClinicModel`); any other side is left to
+Catalyst, which broadcasts it only when its estimated size is below
+``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a shuffle
+join, where adaptive execution turns small shuffled sides into broadcasts
+at run time and splits skewed partitions (one practice holds a large share
+of all visits).
 """
 
 from __future__ import annotations
@@ -22,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinilake.functions.metrics import is_denied, net_expected_amount
-from clinilake.operators.joins import bounded_broadcast
 
 SILVER_PROVIDERS_COLUMNS = [
     "provider_id", "provider_name", "specialty", "npi_number", "region_id",
@@ -33,7 +36,7 @@ SILVER_PROVIDERS_COLUMNS = [
 def silver_providers(providers: DataFrame, regions: DataFrame) -> DataFrame:
     """Providers with their home region's attributes; region_id is the provider's own."""
     p = providers.alias("p")
-    r = bounded_broadcast(regions).alias("r")
+    r = regions.alias("r")
     return p.join(r, F.col("p.region_id") == F.col("r.region_id"), "left").select(
         "p.provider_id", "p.provider_name", "p.specialty", "p.npi_number", "p.region_id",
         "r.region_name", "r.state", "r.timezone", "r.network_tier", "p.hire_date", "p.active_flag",
@@ -43,7 +46,7 @@ def silver_providers(providers: DataFrame, regions: DataFrame) -> DataFrame:
 def silver_provider_roster(providers: DataFrame, regions: DataFrame) -> DataFrame:
     """Providers with region attributes; region_id is the lookup's (NULL if unmatched)."""
     p = providers.alias("p")
-    r = bounded_broadcast(regions).alias("r")
+    r = regions.alias("r")
     return p.join(r, F.col("p.region_id") == F.col("r.region_id"), "left").select(
         "p.provider_id", "p.provider_name", "p.specialty", "r.region_id",
         "r.region_name", "r.state", "r.network_tier", "p.npi_number",
@@ -57,7 +60,7 @@ def silver_patient_visits(visits: DataFrame, providers_enriched: DataFrame) -> D
     region_id is replaced by the provider's.
     """
     v = visits.alias("v")
-    p = bounded_broadcast(providers_enriched).alias("p")
+    p = providers_enriched.alias("p")
     return v.join(p, F.col("v.provider_id") == F.col("p.provider_id"), "left").select(
         "v.visit_id", "v.patient_id", "v.provider_id", "p.provider_name", "p.specialty",
         "p.npi_number", "p.region_id", "p.region_name", "p.state", "p.timezone",
@@ -95,8 +98,8 @@ def silver_visit_claims(
     """
     c = claims.alias("c")
     v = visits.alias("v")
-    p = bounded_broadcast(providers).alias("p")
-    r = bounded_broadcast(regions).alias("r")
+    p = providers.alias("p")
+    r = regions.alias("r")
     return (
         c.join(v, F.col("c.visit_id") == F.col("v.visit_id"), "left")
         .join(p, F.col("v.provider_id") == F.col("p.provider_id"), "left")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from clinilake.functions.metrics import EXCHANGE_RATE_TO_LOCAL
 from clinilake.operators import bronze, gold, silver
+from clinilake.operators.joins import bounded_broadcast
 from clinilake.sources.tables import ClinicSources
 
 
@@ -36,6 +37,11 @@ class ClinicModel:
         self.bronze_region_lookup = bronze.bronze_region_lookup(region_lookup)
         self.rate = rate
 
+    @cached_property
+    def regions(self) -> DataFrame:
+        """The region lookup, marked for broadcast once its row count is checked."""
+        return bounded_broadcast(self.bronze_region_lookup)
+
     @classmethod
     def from_sources(cls, sources: ClinicSources, rate: Decimal = EXCHANGE_RATE_TO_LOCAL) -> "ClinicModel":
         return cls(sources.providers, sources.patient_visits, sources.insurance_claims, sources.region_lookup, rate)
@@ -43,11 +49,11 @@ class ClinicModel:
     # -- silver -------------------------------------------------------------
     @cached_property
     def silver_providers(self) -> DataFrame:
-        return silver.silver_providers(self.bronze_providers, self.bronze_region_lookup)
+        return silver.silver_providers(self.bronze_providers, self.regions)
 
     @cached_property
     def silver_provider_roster(self) -> DataFrame:
-        return silver.silver_provider_roster(self.bronze_providers, self.bronze_region_lookup)
+        return silver.silver_provider_roster(self.bronze_providers, self.regions)
 
     @cached_property
     def silver_patient_visits(self) -> DataFrame:
@@ -63,7 +69,7 @@ class ClinicModel:
             self.bronze_insurance_claims,
             self.bronze_patient_visits,
             self.bronze_providers,
-            self.bronze_region_lookup,
+            self.regions,
         )
 
     def silver_relations(self) -> dict[str, DataFrame]:
