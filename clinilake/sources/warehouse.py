@@ -88,7 +88,7 @@ class Warehouse:
     def _versions(self) -> dict[tuple[str, str], tuple[int, str]]:
         if self._current is None:
             current: dict[tuple[str, str], tuple[int, str]] = {}
-            m = _read_parquet_or_none(self.spark, self.manifest_path, _MANIFEST_SCHEMA)
+            m = _read_parquet_or_none(self.spark, f"{self.manifest_path}/*", _MANIFEST_SCHEMA)
             if m is not None:
                 latest = m.groupBy("schema_name", "table_name").agg(
                     F.max_by(F.struct("version", "path"), "version").alias("v")
@@ -122,7 +122,11 @@ class Warehouse:
         entry = self.spark.createDataFrame(
             [(schema, name, version, path, datetime.now().replace(microsecond=0))], _MANIFEST_SCHEMA
         )
-        entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        # Each entry is its own small folder: creating a new folder is cheaper
+        # than appending to a growing one, and a failed write publishes nothing.
+        entry.coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.manifest_path}/{schema}.{name}.v{version:06d}-{uuid.uuid4().hex[:8]}"
+        )
         versions[(schema, name)] = (version, path)
         stored = self.read(schema, name)
         stored.createOrReplaceTempView(self.view_name(schema, name))
@@ -156,7 +160,7 @@ class RunLog:
 
     def done(self) -> set[str]:
         if self._done is None:
-            log = _read_parquet_or_none(self.wh.spark, self.path, _RUNLOG_SCHEMA)
+            log = _read_parquet_or_none(self.wh.spark, f"{self.path}/*", _RUNLOG_SCHEMA)
             steps: set[str] = set()
             if log is not None:
                 rows = log.where(F.col("run_id") == self.run_id).select("step").distinct().collect()
@@ -171,5 +175,5 @@ class RunLog:
         """Record ``steps`` as finished, in one small append."""
         now = datetime.now().replace(microsecond=0)
         rows = self.wh.spark.createDataFrame([(self.run_id, s, now) for s in steps], _RUNLOG_SCHEMA)
-        rows.coalesce(1).write.mode("append").parquet(self.path)
+        rows.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/{uuid.uuid4().hex}")
         self.done().update(steps)
