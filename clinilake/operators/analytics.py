@@ -28,7 +28,7 @@ from clinilake.functions.metrics import (
     round_decimal,
 )
 from clinilake.operators.joins import bounded_broadcast
-from clinilake.schemas import VISIT_TYPES
+from clinilake.schemas import PAYER_NAMES, VISIT_TYPES
 
 AS_OF = dt.date(2026, 1, 1)
 
@@ -416,3 +416,46 @@ def revenue_reconciliation(claims: DataFrame, marts: dict[str, DataFrame]) -> Da
         from_cents("_paid").alias("total_paid"),
         F.coalesce(F.col("_paid") == claims_total, F.col("_paid").isNull() & claims_total.isNull()).alias("agrees"),
     )
+
+
+def payer_name_variants(claims: DataFrame, accepted=None) -> DataFrame:
+    """Recorded payer names grouped by a normal form (case and all whitespace removed).
+
+    One row per recorded non-NULL payer name with its normal form, claim
+    rows, billed and paid totals, whether the name is an accepted spelling,
+    and how many recorded spellings share its normal form.  It sizes how
+    much revenue the payer reports split off into spelling variants.
+    """
+    accepted = list(accepted or PAYER_NAMES)
+    key = F.lower(F.regexp_replace(F.col("payer_name"), r"\s", ""))
+    per_name = claims.where(F.col("payer_name").isNotNull()).groupBy("payer_name").agg(
+        F.count(F.lit(1)).alias("claims"),
+        money_sum("billed_amount").alias("_billed"),
+        money_sum("paid_amount").alias("_paid"),
+    ).withColumn("payer_key", key)
+    # One row per recorded spelling: a window over a normal form holds a handful of rows.
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("payer_key"))
+    return per_name.select(
+        "payer_key", "payer_name", "claims",
+        from_cents("_billed").alias("total_billed"),
+        from_cents("_paid").alias("total_paid"),
+        F.col("payer_name").isin(*accepted).alias("is_accepted"),
+        spellings.alias("spellings"),
+    )
+
+
+def visit_reexport_conflicts(visits: DataFrame) -> DataFrame:
+    """Visit ids exported as two or more different rows, with the latest version's status.
+
+    Exact re-sends count once.  The latest version is the one with the
+    greatest created_at (NULL oldest), ties broken by the greater status.
+    """
+    versions = visits.where(F.col("visit_id").isNotNull()).distinct()
+    order = F.struct(F.coalesce(F.col("created_at"), F.lit("")), F.coalesce(F.col("visit_status"), F.lit("")))
+    g = versions.groupBy("visit_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.sort_array(F.collect_set("visit_status")).alias("statuses"),
+        F.max_by("visit_status", order).alias("latest_status"),
+        F.max("created_at").alias("latest_created_at"),
+    )
+    return g.where(F.col("versions") >= 2)

@@ -309,3 +309,11 @@ def region_revenue_at_visit_time(spark: SparkSession, source_dir: str) -> DataFr
     return history.region_at_visit_time(
         m.bronze_insurance_claims, m.bronze_patient_visits, _replayed(spark, source_dir)
     )
+
+
+def payer_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.payer_name_variants(_model(spark, source_dir).bronze_insurance_claims)
+
+
+def visit_reexport_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.visit_reexport_conflicts(_model(spark, source_dir).bronze_patient_visits)
