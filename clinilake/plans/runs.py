@@ -23,9 +23,18 @@ from pyspark.sql import functions as F
 from clinilake.functions.metrics import EXCHANGE_RATE_TO_LOCAL
 from clinilake.operators import bronze, gold, history, quality
 from clinilake.plans.model import ClinicModel
-from clinilake.schemas import REGION_LOOKUP, ROSTER_CHANGES
-from clinilake.sources.tables import load_seed_csv, read_export
-from clinilake.sources.warehouse import RunLog, Warehouse, default_root
+from clinilake.schemas import RAW_TABLES, REGION_LOOKUP, ROSTER_CHANGES
+from clinilake.sources.tables import seed_csv_load, read_export
+from clinilake.sources.warehouse import (
+    RunLog,
+    Warehouse,
+    default_root,
+    load_row_counts,
+    materialize_table,
+    materialize_view,
+    raw_land,
+    source_scan,
+)
 
 AS_OF = "2026-01-01"
 RAW_EXPORTS = ("providers", "patient_visits", "insurance_claims")
@@ -43,15 +52,6 @@ MART_ORDER = {
 }
 
 
-def _counts(parts: list[tuple[str, DataFrame]], name_col: str) -> DataFrame:
-    """One (name, row_count) row per table, as a lazy union of global counts."""
-    out = None
-    for name, df in parts:
-        c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(name_col), "row_count")
-        out = c if out is None else out.unionByName(c)
-    return out
-
-
 class TargetRun:
     """The steps of the clinic jobs for one target."""
 
@@ -86,9 +86,9 @@ class TargetRun:
         """Replace the target's raw tables with the exports, read with their declared schemas."""
         def run():
             for name in RAW_EXPORTS:
-                self.wh.write(read_export(self.spark, self.source_dir, name), "raw", name)
+                raw_land(read_export(self.spark, self.source_dir, name), self.wh, name, RAW_TABLES[name])
         self._step("raw_landing", run)
-        return _counts([(n, self.wh.read("raw", n)) for n in RAW_EXPORTS], "table_name")
+        return load_row_counts([(n, source_scan(self.wh, n)) for n in RAW_EXPORTS], "table_name")
 
     def load_region_seed(self) -> DataFrame:
         """Load the region lookup with its five-column text schema into the bronze seed table.
@@ -98,7 +98,7 @@ class TargetRun:
         """
         def run():
             if self.seed_path.endswith(".csv"):
-                seed = load_seed_csv(self.spark, self.seed_path, REGION_LOOKUP)
+                seed = seed_csv_load(self.spark, self.seed_path, REGION_LOOKUP)
             else:
                 seed = self.spark.read.schema(REGION_LOOKUP).parquet(self.seed_path)
             self.wh.write(seed, "bronze", "region_lookup")
@@ -110,8 +110,8 @@ class TargetRun:
         """Full refresh of the bronze tables from the raw tables and the seed."""
         for name in tables:
             schema, src, op = BRONZE_TABLES[name]
-            self.wh.write(op(self.wh.read(schema, src)), "bronze", name)
-        return _counts([(n, self.wh.read("bronze", n)) for n in tables], "model")
+            materialize_table(op(self.wh.read(schema, src)), self.wh, name, "bronze")
+        return load_row_counts([(n, self.wh.read("bronze", n)) for n in tables], "model")
 
     def model(self) -> ClinicModel:
         return ClinicModel(
@@ -127,17 +127,17 @@ class TargetRun:
         model = self.model()
         views = []
         for name, df in model.silver_relations().items():
-            views.append((name, self.spark.table(self.wh.publish_view(df, "silver", name))))
-        return _counts(views, "view_name")
+            views.append((name, self.spark.table(materialize_view(df, self.wh, name))))
+        return load_row_counts(views, "view_name")
 
     def refresh_gold(self) -> DataFrame:
         """Build and store the four gold marts; the revenue and monthly marts are stored sorted."""
         def run():
             model = self.model()
             for name, df in model.gold_marts().items():
-                self.wh.write(df, "gold", name)
+                materialize_table(df, self.wh, name, "gold")
         self._step("gold_refresh", run)
-        return _counts([(n, self.wh.read("gold", n)) for n in MART_ORDER], "mart")
+        return load_row_counts([(n, self.wh.read("gold", n)) for n in MART_ORDER], "mart")
 
     def mart(self, name: str) -> DataFrame:
         stored = self.wh.read("gold", name)

@@ -25,7 +25,7 @@ def read_export(
     return spark.read.schema(schema).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def load_seed_csv(
+def seed_csv_load(
     spark: SparkSession,
     path: str,
     schema: T.StructType | None = REGION_LOOKUP,

@@ -177,3 +177,34 @@ class RunLog:
         rows = self.wh.spark.createDataFrame([(self.run_id, s, now) for s in steps], _RUNLOG_SCHEMA)
         rows.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/{uuid.uuid4().hex}")
         self.done().update(steps)
+
+
+# -- table operations of a target -------------------------------------------------
+def source_scan(warehouse: Warehouse, name: str) -> DataFrame:
+    """The current version of the raw table ``name`` in the warehouse's target."""
+    return warehouse.read("raw", name)
+
+
+def raw_land(df: DataFrame, warehouse: Warehouse, name: str, schema: T.StructType) -> DataFrame:
+    """Replace the raw table ``name`` with ``df`` cast to ``schema`` (columns in schema order)."""
+    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return warehouse.write(typed, "raw", name)
+
+
+def materialize_table(df: DataFrame, warehouse: Warehouse, name: str, schema: str) -> DataFrame:
+    """Full refresh of ``schema.name`` (bronze, gold, ...) in the warehouse's target."""
+    return warehouse.write(df, schema, name)
+
+
+def materialize_view(df: DataFrame, warehouse: Warehouse, name: str, schema: str = "silver") -> str:
+    """Publish ``df`` under the target's view name for ``schema.name`` without storing rows."""
+    return warehouse.publish_view(df, schema, name)
+
+
+def load_row_counts(tables: list[tuple[str, DataFrame]], name_column: str = "table_name") -> DataFrame:
+    """One (name, row_count) row per table, as a lazy union of global counts."""
+    out = None
+    for name, df in tables:
+        c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(name_column), "row_count")
+        out = c if out is None else out.unionByName(c)
+    return out

@@ -96,3 +96,33 @@ def test_repeated_provider_rows_multiply_visits(spark):
     m = ClinicModel(doubled, visits, claims, regions)
     counts = {r.provider_id: r.total_visits for r in m.provider_visit_counts.collect()}
     assert counts["D1"] == 6
+
+
+def test_paid_totals_agree_when_keys_are_unique(spark, model):
+    from clinilake.operators import analytics
+
+    rows = analytics.revenue_reconciliation(model.bronze_insurance_claims, {
+        "gold_provider_revenue": model.gold_provider_revenue,
+        "gold_region_revenue": model.gold_region_revenue,
+        "gold_region_monthly": model.gold_region_monthly,
+    }).collect()
+    assert {r.source: (r.total_paid, r.agrees) for r in rows} == {
+        "bronze_insurance_claims": (330.01, True),
+        "gold_provider_revenue": (330.01, True),
+        "gold_region_revenue": (330.01, True),
+        "gold_region_monthly": (330.01, True),
+    }
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from clinilake.plans import jobs
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(map(tuple, jobs.gold_region_monthly(spark, sf001).collect()), key=str))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

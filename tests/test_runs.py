@@ -97,13 +97,13 @@ def test_sorted_marts_come_back_sorted(spark, small_dir, tmp_path):
 
 
 def test_seed_csv_fails_on_malformed_rows(spark, tmp_path):
-    from clinilake.sources.tables import load_seed_csv
+    from clinilake.sources.tables import seed_csv_load
 
     good = tmp_path / "good.csv"
     good.write_text("region_id,region_name,state,timezone,network_tier\nR1,North,WA,UTC,tier 2\nR2,South,TX,UTC,\n")
-    rows = load_seed_csv(spark, str(good)).collect()
+    rows = seed_csv_load(spark, str(good)).collect()
     assert [(r.region_id, r.network_tier) for r in rows] == [("R1", "tier 2"), ("R2", None)]
     bad = tmp_path / "bad.csv"
     bad.write_text("region_id,region_name,state,timezone,network_tier\nR1,North,WA,UTC,Tier 1,extra,cols\n")
     with pytest.raises(Exception):
-        load_seed_csv(spark, str(bad)).collect()
+        seed_csv_load(spark, str(bad)).collect()
