@@ -245,13 +245,22 @@ def row_violation(rule: Rule, as_of: dt.date | str | None = None) -> Column:
 _REPORT_SCHEMA = "model string, column_name string, check_name string, severity string, failures bigint"
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _labelled(row: DataFrame, rules: list[Rule], cols: list[str]) -> DataFrame:
-    """Turn a one-row frame of failure counts into one report row per rule."""
-    args = [F.lit(len(rules))]
-    for rule, c in zip(rules, cols):
-        args += [F.lit(rule.model), F.lit(rule.column), F.lit(rule.check), F.lit(rule.severity),
-                 F.col(c).cast(T.LongType())]
-    return row.select(F.stack(*args).alias("model", "column_name", "check_name", "severity", "failures"))
+    """Turn a one-row frame of failure counts into one report row per rule.
+
+    The labels go into a single ``stack`` expression, which keeps the plan
+    small and costs one call into the JVM however many rules there are.
+    """
+    parts = ", ".join(
+        f"{_sql_text(r.model)}, {_sql_text(r.column)}, {_sql_text(r.check)}, {_sql_text(r.severity)}, "
+        f"CAST(`{c}` AS BIGINT)"
+        for r, c in zip(rules, cols)
+    )
+    return row.selectExpr(f"stack({len(rules)}, {parts}) AS (model, column_name, check_name, severity, failures)")
 
 
 def evaluate_rules(relations: dict[str, DataFrame], rules: list[Rule], as_of=None) -> DataFrame:
