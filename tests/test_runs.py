@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from clinilake.plans.runs import MART_ORDER, TargetRun
 from clinilake.sources.warehouse import Warehouse
