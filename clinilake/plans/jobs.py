@@ -1,8 +1,8 @@
 """Jobs over a folder of raw exports: ``job(spark, source_dir) -> DataFrame``.
 
 Each job reads the exports it needs from ``source_dir`` (one Parquet file
-per table) and returns the DataFrame it computes, unevaluated unless the
-job has to store tables on the way.
+per table) and returns the DataFrame it computes, unevaluated.  Jobs that
+store tables in a target are in :mod:`clinilake.plans.runs`.
 """
 
 from __future__ import annotations
@@ -13,6 +13,10 @@ from clinilake.operators import analytics, approx, history, quality
 from clinilake.plans.model import ClinicModel
 from clinilake.sources.tables import ClinicSources, read_export
 
+# As-of date of the date checks and reports, and instant of the point-in-time roster.
+AS_OF = analytics.AS_OF
+ROSTER_AS_OF = "2025-07-01 00:00:00"
+
 
 def _model(spark: SparkSession, source_dir: str) -> ClinicModel:
     return ClinicModel.from_sources(ClinicSources.load(spark, source_dir, with_changes=False))
@@ -87,9 +91,6 @@ def gold_region_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- reports over bronze, silver and gold -------------------------------------
 
-AS_OF = analytics.AS_OF
-ROSTER_AS_OF = "2025-07-01 00:00:00"
-
 
 def payer_denial_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.payer_denial_summary(_model(spark, source_dir).bronze_insurance_claims)
