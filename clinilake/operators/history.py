@@ -209,6 +209,72 @@ def replay_roster_changes(roster_clean: DataFrame, changes: DataFrame) -> DataFr
     return initial.unionByName(later_versions)
 
 
+def replay_days(history: DataFrame, roster_state: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replay the changes of some whole calendar days onto a history and a roster state.
+
+    ``roster_state`` is the clean roster after the days already replayed
+    (attributes and updated_at as the last applied day left them).  Returns
+    the new history and the new roster state, so a long feed can be replayed
+    in chunks of days with both persisted in between; replaying a chunk
+    again on its own output changes nothing.
+    """
+    state = roster_state.select(*ROSTER_COLUMNS).alias("b")
+    day_rows = usable_changes(changes).groupBy(KEY, F.to_date("updated_at").alias("_day")).agg(
+        *[_last_set(a).alias(f"_day_{a}") for a in ATTRIBUTES],
+        F.max("updated_at").alias("_day_ts"),
+    )
+    running = Window.partitionBy(KEY).orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = day_rows.select(
+        KEY, "_day", "_day_ts",
+        *[F.last(f"_day_{a}", ignorenulls=True).over(running).alias(f"_cur_{a}") for a in ATTRIBUTES],
+    ).alias("d")
+    open_ = history.where(F.col("dbt_valid_to").isNull()).select(
+        F.col(KEY).alias("_open_key"), F.col("dbt_updated_at").alias("_u_open")
+    ).alias("o")
+    j = carried.join(state, F.col(f"d.{KEY}") == F.col(f"b.{KEY}"), "inner").join(
+        open_, F.col(f"d.{KEY}") == F.col("o._open_key"), "left"
+    )
+    day_state = j.select(
+        *[
+            (F.coalesce(F.col(f"d._cur_{c}"), F.col(f"b.{c}")) if c in ATTRIBUTES
+             else F.col("d._day_ts") if c == "updated_at" else F.col(f"b.{c}")).alias(c)
+            for c in ROSTER_COLUMNS
+        ],
+        F.col("d._day").alias("_day"),
+        F.col("o._u_open").alias("_u_open"),
+    )
+    versions = day_state.where(F.col("_u_open").isNotNull() & (F.col("updated_at") > F.col("_u_open"))).select(
+        *ROSTER_COLUMNS
+    )
+    nxt = Window.partitionBy(KEY).orderBy("updated_at")
+    later_versions = versions.select(
+        *ROSTER_COLUMNS,
+        scd_id(KEY, "updated_at").alias("dbt_scd_id"),
+        F.col("updated_at").alias("dbt_updated_at"),
+        F.col("updated_at").alias("dbt_valid_from"),
+        F.lead("updated_at").over(nxt).alias("dbt_valid_to"),
+    )
+    first_open = versions.groupBy(KEY).agg(F.min("updated_at").alias("_closed_at")).alias("f")
+    closed = history.where(F.col("dbt_valid_to").isNotNull()).select(*HISTORY_COLUMNS)
+    still_open = history.where(F.col("dbt_valid_to").isNull()).alias("h").join(
+        first_open, F.col(f"h.{KEY}") == F.col(f"f.{KEY}"), "left"
+    ).select(
+        *[F.col(f"h.{c}").alias(c) for c in HISTORY_COLUMNS if c != "dbt_valid_to"],
+        F.col("f._closed_at").alias("dbt_valid_to"),
+    )
+    new_history = closed.unionByName(still_open).unionByName(later_versions)
+    others = [c for c in ROSTER_COLUMNS if c != KEY]
+    last = day_state.groupBy(KEY).agg(F.max_by(F.struct(*others), "_day").alias("_last")).alias("l")
+    new_state = state.join(last, F.col(f"b.{KEY}") == F.col(f"l.{KEY}"), "left").select(
+        *[
+            (F.col(f"b.{c}") if c == KEY or c not in ATTRIBUTES + ["updated_at"]
+             else F.when(F.col("l._last").isNotNull(), F.col(f"l._last.{c}")).otherwise(F.col(f"b.{c}"))).alias(c)
+            for c in ROSTER_COLUMNS
+        ]
+    )
+    return new_history, new_state
+
+
 def roster_as_of(history: DataFrame, instant: dt.datetime | str) -> DataFrame:
     """Versions valid at ``instant``: valid_from <= instant < valid_to (or open)."""
     t = F.lit(instant if isinstance(instant, dt.datetime) else dt.datetime.fromisoformat(instant)).cast(

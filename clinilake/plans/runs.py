@@ -37,6 +37,8 @@ from clinilake.sources.warehouse import (
 )
 
 AS_OF = "2026-01-01"
+# Calendar days of the roster change feed replayed between two stored history versions.
+REPLAY_DAYS_PER_CHUNK = 92
 RAW_EXPORTS = ("providers", "patient_visits", "insurance_claims")
 BRONZE_TABLES = {
     "bronze_providers": ("raw", "providers", bronze.bronze_providers),
@@ -211,6 +213,42 @@ class TargetRun:
         self._step("roster_snapshot_2", self.snapshot_merge)
         return self.wh.read("snapshots", "provider_roster")
 
+    def replay_roster_history(self, changes: DataFrame | None = None, days_per_chunk: int = REPLAY_DAYS_PER_CHUNK) -> DataFrame:
+        """Rebuild the roster history by replaying the change feed in chunks of calendar days.
+
+        After each chunk the history and the roster state are stored and the
+        chunk's last day is recorded, so a stopped replay resumes after the
+        last finished day; replaying a finished chunk again changes nothing.
+        """
+        if changes is None:
+            changes = read_export(self.spark, self.source_dir, "roster_changes")
+        if self.log is None:
+            self.log = RunLog(self.wh, "replay")
+        if not self.log.is_done("replay_start"):
+            roster = history.backfill_updated_at(read_export(self.spark, self.source_dir, "providers"))
+            clean, quarantined = history.split_snapshot_source(roster)
+            self.wh.write(quarantined, "quarantine", "provider_roster_source")
+            self.wh.write(history.scd2_initial(clean), "snapshots", "provider_roster")
+            self.wh.write(clean, "work", "replay_roster_state")
+            self.log.mark("replay_start")
+        day = F.to_date("updated_at")
+        # One row per calendar day of the feed: a list bounded by the calendar.
+        days = sorted(r.d for r in changes.where(F.col("updated_at").isNotNull()).select(day.alias("d")).distinct().collect())
+        finished = [step.split(":", 1)[1] for step in self.log.done() if step.startswith("replay_through:")]
+        last_done = max(finished) if finished else ""
+        pending = [d for d in days if d.isoformat() > last_done]
+        for i in range(0, len(pending), max(1, days_per_chunk)):
+            chunk = pending[i:i + days_per_chunk]
+            new_history, new_state = history.replay_days(
+                self.wh.read("snapshots", "provider_roster"),
+                self.wh.read("work", "replay_roster_state"),
+                changes.where(day.between(chunk[0], chunk[-1])),
+            )
+            self.wh.write(new_history, "snapshots", "provider_roster")
+            self.wh.write(new_state, "work", "replay_roster_state")
+            self.log.mark(f"replay_through:{chunk[-1].isoformat()}")
+        return self.wh.read("snapshots", "provider_roster")
+
     # -- the whole night ------------------------------------------------------
     def nightly(self, fail_on_error: bool = False) -> DataFrame:
         """Land, seed, bronze, silver, gold, checks, roster history; returns the check report."""
@@ -323,12 +361,8 @@ def roster_change_intake(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def roster_change_replay(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = fresh_run(spark, source_dir, "roster_change_replay")
-    roster = history.backfill_updated_at(read_export(spark, source_dir, "providers"))
-    clean, quarantined = history.split_snapshot_source(roster)
-    run.wh.write(quarantined, "quarantine", "provider_roster_source")
-    replayed = history.replay_roster_changes(clean, read_export(spark, source_dir, "roster_changes"))
-    return run.wh.write(replayed, "snapshots", "provider_roster")
+    run = fresh_run(spark, source_dir, "roster_change_replay", run_id="replay")
+    return run.replay_roster_history()
 
 
 def gold_provider_performance(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -223,3 +223,32 @@ def test_region_at_visit_time_uses_the_version_valid_on_the_visit_date(spark):
     got = {r.region_id: (r.claim_count, r.visit_count, r.total_billed, r.total_paid)
            for r in history.region_at_visit_time(claims, visits, h).collect()}
     assert got == {"G1": (1, 1, 10.0, 1.0), "G2": (2, 1, 50.0, 5.0), None: (2, 1, 90.0, 9.0)}
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_replay_in_chunks_equals_one_pass(spark, seed):
+    rnd = random.Random(seed)
+    # Made-up roster and feed, as in the day-by-day comparison above.
+    roster_rows = [_p(f"D{i}", hire=f"2024-01-{rnd.randint(1, 12):02d}") for i in range(1, 7)] + [_p("D7", hire=None)]
+    base = dt.datetime(2024, 1, 1)
+    change_rows = [
+        (seq, rnd.choice(["D1", "D2", "D3", "D4", "D5", "D6", "D7", "DX"]),
+         rnd.choice([None, "A", "B"]), rnd.choice([None, "G1", "G2"]), rnd.choice([None, True, False]),
+         base + dt.timedelta(days=rnd.randint(0, 20), seconds=rnd.choice([0, 60])))
+        for seq in range(1, 60)
+    ]
+    clean, _ = history.split_snapshot_source(_providers(spark, roster_rows))
+    changes = spark.createDataFrame(change_rows, ROSTER_CHANGES)
+    expected = sorted(map(tuple, history.replay_roster_changes(clean, changes).select(*HISTORY_COLUMNS).collect()), key=str)
+    from pyspark.sql import functions as F
+
+    h, state = history.scd2_initial(clean), clean
+    day = F.to_date("updated_at")
+    for lo, hi in ((0, 6), (7, 7), (8, 20)):
+        chunk = changes.where(day.between(base.date() + dt.timedelta(days=lo), base.date() + dt.timedelta(days=hi)))
+        h, state = history.replay_days(h, state, chunk)
+        h, state = spark.createDataFrame(h.collect(), h.schema), spark.createDataFrame(state.collect(), state.schema)
+    assert sorted(map(tuple, h.select(*HISTORY_COLUMNS).collect()), key=str) == expected
+    again, _ = history.replay_days(h, state, changes.where(day.between(base.date() + dt.timedelta(days=8),
+                                                                       base.date() + dt.timedelta(days=20))))
+    assert sorted(map(tuple, again.select(*HISTORY_COLUMNS).collect()), key=str) == expected

@@ -106,3 +106,20 @@ def test_seed_csv_fails_on_malformed_rows(spark, tmp_path):
     bad.write_text("region_id,region_name,state,timezone,network_tier\nR1,North,WA,UTC,Tier 1,extra,cols\n")
     with pytest.raises(Exception):
         seed_csv_load(spark, str(bad)).collect()
+
+
+def test_replay_resumes_after_the_last_finished_day(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from clinilake.operators import history
+    from clinilake.sources.tables import read_export
+
+    changes = read_export(spark, small_dir, "roster_changes")
+    roster = history.backfill_updated_at(read_export(spark, small_dir, "providers"))
+    expected = _bag(history.replay_roster_changes(history.split_snapshot_source(roster)[0], changes))
+    wh = Warehouse(spark, str(tmp_path / "s"), "dev")
+    # The first run stops after the days before 2025 have been replayed.
+    TargetRun(spark, small_dir, wh, run_id="replay").replay_roster_history(
+        changes.where(F.col("updated_at") < "2025-01-01"), days_per_chunk=60)
+    resumed = TargetRun(spark, small_dir, Warehouse(spark, str(tmp_path / "s"), "dev"), run_id="replay")
+    assert _bag(resumed.replay_roster_history(changes, days_per_chunk=60)) == expected
