@@ -26,6 +26,12 @@ def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.nd
         label = step
 
 
+def joined_labels(label: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``label`` (smallest reachable nodes so far) after more links."""
+    nodes = np.arange(len(label))
+    return smallest_reachable(len(label), np.concatenate((nodes, left)), np.concatenate((label, right)))
+
+
 def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         src, dst = (np.asarray(batch.column(i)) for i in (0, 1))

@@ -14,12 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinilake.llm.components import components, smallest_reachable
+from clinilake.llm.components import components, joined_labels
 from clinilake.llm.storage import stored
 
 COSINE = 0.98
 TILE = 2_048
 
+#: Rows of a tile that are compared at once.
+ROWS = 256
+
 #: Products of so many 8-bit numbers still add up exactly in single precision.
 _EXACT = 1_000
 
@@ -65,14 +68,17 @@ def _tile_links(least: float):
             a, b = rows[side[rows] != 1], rows[side[rows] != 0]  # side 2 is on both sides
             if not len(a) or not len(b):
                 continue
-            alike = similar_pairs(*(_units(np.array([vectors[i] for i in part])) for part in (a, b)), least)
-            if side[a[0]] == 2:
-                np.fill_diagonal(alike, False)
-                links[a] = alike @ copies[b]
-            else:
-                links[a], links[b] = alike @ copies[b], alike.T @ copies[a]
-            left, right = np.nonzero(alike)
-            label[rows] = np.minimum(label[rows], smallest_reachable(len(ids), a[left], b[right])[rows])
+            units_a, units_b = (_units(np.array([vectors[i] for i in part])) for part in (a, b))
+            for lo in range(0, len(a), ROWS):
+                own = a[lo : lo + ROWS]
+                alike = similar_pairs(units_a[lo : lo + ROWS], units_b, least)
+                if side[a[0]] == 2:
+                    alike[np.arange(len(own)), lo + np.arange(len(own))] = False
+                else:
+                    links[b] += alike.T @ copies[own]
+                links[own] += alike @ copies[b]
+                left, right = np.nonzero(alike)
+                label = joined_labels(label, own[left], b[right])
         return pa.table({"vec_id": ids, "links": links, "other": ids[label]})
 
     return link

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinilake.llm.text import byte_set, hashed_words, utf8
+from clinilake.llm.text import byte_set, hashed_words, slices, utf8
 
 #: Phrases that mark a licence wherever they stand, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -183,7 +183,7 @@ def license_report(docs: DataFrame, phrases: dict[str, str] | None = None, templ
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = LicenseScanner(phrases, templates)
-        for batch in batches:
+        for batch in slices(batches, 1):
             rows = [
                 (n, len(starts), starts[0] if starts else None, starts[-1] if starts else None, ",".join(sorted(marks)), ",".join(sorted(marks | labels)), score)
                 for n, starts, marks, labels, score in scanner.scan(batch.column(1))

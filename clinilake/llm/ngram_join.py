@@ -27,14 +27,14 @@ from pyspark.sql import functions as F
 
 from clinilake.llm.components import components, smallest_reachable
 from clinilake.llm.storage import stored
-from clinilake.llm.text import mixed, shingle_sets, utf8
+from clinilake.llm.text import mixed, shingle_sets, slices, utf8
 
 WIDTH = 5
 PERCENT = 80
 #: Part of the global order that is enough to rule out a set without partners:
 #: more than the part that two linked sets may differ in.
 FIRST_PART = 0.375
-FRAGMENT_NGRAMS = 1_000_000
+FRAGMENT_NGRAMS = 500_000
 TILE_SETS = 1_024
 TILE_COLUMNS = 4_096
 
@@ -51,7 +51,7 @@ def ngram_sets(docs: DataFrame, width: int) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``n_first`` (those in the first part) and the set's key."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1):
             rows = [
                 (len(own), int(np.searchsorted(own, _below(FIRST_PART))), _set_key(own))
                 for own in shingle_sets(*utf8(batch.column(1)), width)
@@ -73,7 +73,7 @@ def _fragments(docs: DataFrame, width: int, part: float, count: int) -> DataFram
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         limits = (np.arange(1, count + 1) * (part / count) * 2.0**64).clip(max=2.0**64 - 2048).astype(np.uint64)
         seen: set[int] = set()
-        for batch in batches:
+        for batch in slices(batches, 1):
             keys, ends, grams = [], [], []
             for own in shingle_sets(*utf8(batch.column(1)), width):
                 key = _set_key(own)

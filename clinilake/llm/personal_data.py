@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinilake.llm.storage import stored
+from clinilake.llm.text import slices
 
 KINDS = ("email", "ip", "card", "phone")
 LEARNED = "id"
@@ -110,7 +111,7 @@ def _cues(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct({"kind": pa.int32(), "start": pa.int32(), "end": pa.int32()})
     cue = pa.struct({"start": pa.int32(), "end": pa.int32(), "name": pa.int64(), "seed": pa.bool_(), "patterns": pa.list_(pa.string())})
-    for batch in batches:
+    for batch in slices(batches, 1):
         found, cues = [], []
         for value in batch.column(1):
             text = value.as_py() or ""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from clinilake.llm.text import SEGMENT_BYTES, WHITE_SPACE, byte_set, hashed_words, utf8
+from clinilake.llm.text import SEGMENT_BYTES, WHITE_SPACE, byte_set, hashed_words, slices, utf8
 
 #: Labelled texts used at most, spread evenly over the labels; this bounds what is broadcast.
 SAMPLE = 6_000
@@ -109,7 +109,7 @@ def train(sample: DataFrame) -> QualityModel:
     """The model of a labelled sample; its term counts, not its texts, come to the driver."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 0):
             for lo in range(0, batch.num_rows, 1000):
                 part = batch.slice(lo, 1000)
                 rows = [row.astype(np.float32).tobytes() for row in term_counts(part.column(0))]
@@ -135,7 +135,7 @@ def quality_scores(docs: DataFrame, model: QualityModel, *keep: str) -> DataFram
     schema = StructType([*source.schema[: len(columns)], StructField("_score", DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, len(columns)):
             for lo in range(0, batch.num_rows, 1000):
                 part = batch.slice(lo, 1000)
                 scores = shared.value.score(term_counts(part.column(len(columns))))

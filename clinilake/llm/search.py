@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinilake.llm.storage import stored
-from clinilake.llm.text import WHITE_SPACE, byte_set, hashed_words, utf8
+from clinilake.llm.text import WHITE_SPACE, byte_set, hashed_words, slices, utf8
 
 BEST = 10
 K1, B = 1.2, 0.75
 
-SHARD_DOCUMENTS = 8_192
+SHARD_DOCUMENTS = 4_096
 BLOCK = 64
 #: Terms, heaviest first, that give the first bound on the k-th score.
 FIRST_TERMS = 32
@@ -32,7 +32,7 @@ def term_vectors(docs: DataFrame) -> DataFrame:
     """``(doc_id, words, terms, counts)``: number of words, and packed distinct terms with their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1):
             words, bounds = hashed_words(*utf8(batch.column(1)), byte_set(WHITE_SPACE + b".,;:!?\"()"))
             pairs = [np.unique(words[lo:hi], return_counts=True) for lo, hi in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
@@ -54,7 +54,7 @@ def _frequencies(vectors: DataFrame) -> DataFrame:
     """``(term, n)``: in how many documents each term occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 0):
             terms, n = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(n)], ["term", "n"])
 
@@ -63,7 +63,7 @@ def _frequencies(vectors: DataFrame) -> DataFrame:
 
 def _exploded(queries: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1):
             terms = [np.frombuffer(t, np.int64) for t in batch.column(1).to_pylist()]
             counts = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.int32)
             ids = np.repeat(np.asarray(batch.column(0)), [len(t) for t in terms])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinilake.llm.personal_data import kind_counts, span_text
-from clinilake.llm.text import SEGMENT_BYTES, utf8
+from clinilake.llm.text import SEGMENT_BYTES, slices, utf8
 
 KINDS = ("assign", "access", "hex")
 LEARNED = "random"
@@ -63,7 +63,7 @@ def character_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random, every = np.zeros(N_STATES**2, np.int64), np.zeros(N_STATES**2, np.int64)
-        for batch in batches:
+        for batch in slices(batches, 0):
             every += _steps(utf8(batch.column(0))[1])
             samples = [text[start:end].rpartition("=")[2] for text in batch.column(0).to_pylist() if text for start, _, end in fixed_spans(text)]
             random += _steps(np.frombuffer(" ".join(samples).encode("utf-8", "replace"), np.uint8))
@@ -107,7 +107,7 @@ def secrets(docs: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct({"start": pa.int32(), "kind": pa.int32(), "end": pa.int32()})
-        for batch in batches:
+        for batch in slices(batches, 1):
             found = []
             for value in batch.column(1):
                 text = value.as_py() or ""

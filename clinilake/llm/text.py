@@ -12,8 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-SEGMENT_BYTES = 1 << 21
+SEGMENT_BYTES = 1 << 19
+
+#: Texts that are worked on at once have so many bytes, or are one text.
+SLICE_BYTES = 1 << 21
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
@@ -49,6 +53,18 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of bounded size, measured by a text column."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        lo = 0
+        while lo < batch.num_rows:
+            before = ends[lo - 1] if lo else 0
+            hi = max(lo + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            yield batch.slice(lo, hi - lo)
+            lo = hi
+
+
 def hashed_words(offsets: np.ndarray, data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and for each document the number of words before it.
 

@@ -9,9 +9,11 @@ ids of the pieces are joined.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Pieces whose ids a task keeps at most, and texts' bytes that it works on at once.
-KEPT_PIECES = 400_000
-CHUNK_BYTES = 4 << 20
+from clinilake.llm.text import slices
+
+#: Pieces whose ids a task keeps at most.
+KEPT_PIECES = 100_000
+
+#: New pieces that are encoded as one text.
+JOINT_PIECES = 500
+
+# A task has one core.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -31,6 +40,7 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@cache
 def token_bytes(vocabulary_file: str) -> tuple[list[bytes], set[str]]:
     """The bytes of each id, and the strings of the added tokens."""
     with open(vocabulary_file, encoding="utf-8") as file:
@@ -79,7 +89,9 @@ class PieceEncoder:
         """Encode new pieces: those with a cut at both ends as one text, the others one by one."""
         joint = [piece for piece in new if piece[0] == " " and piece[-1] in self.before]
         single = [piece for piece in new if not (piece[0] == " " and piece[-1] in self.before)]
-        ids = [np.array(self.tokenizer.encode("".join(joint), add_special_tokens=False).ids, np.int32)]
+        texts = ["".join(joint[lo : lo + JOINT_PIECES]) for lo in range(0, len(joint), JOINT_PIECES)]
+        parts = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = [np.concatenate([self.ids[:0], *parts])]
         stops = np.cumsum([len(piece.encode()) for piece in joint])
         ends = [np.searchsorted(np.cumsum(self.sizes[ids[0]]), stops) + 1]
         alone = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(single, add_special_tokens=False)]
@@ -107,17 +119,6 @@ class PieceEncoder:
         return ids, ends[np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))]
 
 
-def _chunks(texts: list[str]) -> Iterator[list[str]]:
-    chunk, size = [], 0
-    for text in texts:
-        chunk.append(text)
-        size += len(text)
-        if size >= CHUNK_BYTES:
-            yield chunk
-            chunk, size = [], 0
-    yield chunk
-
-
 def encode(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """``docs(doc_id, text, ...)`` as ``(doc_id, ids)``, one row for each, in any order.
 
@@ -128,26 +129,33 @@ def encode(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(vocabulary_file)
-        for batch in batches:
-            texts = batch.column(1).fill_null("")
-            done = 0
-            for chunk in _chunks(texts.to_pylist()):
-                if chunk:
-                    ids, ends = encoder.encode(chunk)
-                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(chunk)), lists], ["doc_id", "ids"])
-                    done += len(chunk)
+        encoder = _encoder(vocabulary_file)
+        for batch in slices(batches, 1):
+            ids, ends = encoder.encode(batch.column(1).fill_null("").to_pylist())
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids array<int>")
 
 
-@cache
-def _flat_tokens(vocabulary_file: str) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    """Number of ids; length and start of each one's bytes; all bytes."""
-    table, _ = token_bytes(vocabulary_file)
-    sizes = np.array([len(token) for token in table])
-    return len(table), sizes, np.cumsum(sizes) - sizes, np.frombuffer(b"".join(table), np.uint8)
+class Decoder:
+    """Turns ids back into text with one table of all tokens' bytes."""
+
+    def __init__(self, vocabulary_file: str):
+        table, _ = token_bytes(vocabulary_file)
+        self.sizes = np.array([len(token) for token in table])
+        self.starts, self.flat = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(table), np.uint8)
+
+    def text(self, ids: np.ndarray) -> str:
+        ids = ids[(ids >= 0) & (ids < len(self.sizes))]
+        lengths = self.sizes[ids]
+        ends = np.cumsum(lengths)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[ids] - ends + lengths, lengths)
+        return self.flat[at].tobytes().decode("utf-8", "replace")
+
+
+# One of each for all tasks of a worker.
+_encoder, _decoder = cache(PieceEncoder), cache(Decoder)
 
 
 def decode(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
@@ -159,28 +167,33 @@ def decode(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
-        table, sizes, starts, flat = _flat_tokens(vocabulary_file)
-        decoded = []
-        for own in ids:
-            if not own.is_valid:
-                decoded.append(None)
-                continue
-            own = own.values.to_numpy(zero_copy_only=False)
-            own = own[(own >= 0) & (own < table)]
-            lengths = sizes[own]
-            ends = np.cumsum(lengths)
-            at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[own] - ends + lengths, lengths)
-            decoded.append(flat[at].tobytes().decode("utf-8", "replace"))
-        return pa.array(decoded, pa.string())
+        decoder = _decoder(vocabulary_file)
+        texts = (decoder.text(own.values.drop_null().to_numpy(zero_copy_only=False)) if own.is_valid else None for own in ids)
+        return pa.array(texts, pa.string())
 
     return encoded.withColumn("decoded", text("ids"))
 
 
 def encoding_report(docs: DataFrame, vocabulary_file: str) -> DataFrame:
-    """Per document: number of ids, and digests of the ids and of the text decoded from them."""
-    return decode(encode(docs, vocabulary_file), vocabulary_file).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    """Per document: number of ids, and digests of the ids and of the text decoded from them.
+
+    Encodes and decodes in one pass, so that no list of ids leaves its task.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = _encoder(vocabulary_file), _decoder(vocabulary_file)
+        for batch in slices(batches, 1):
+            ids, ends = encoder.encode(batch.column(1).fill_null("").to_pylist())
+            lists = [ids[lo:hi] for lo, hi in zip(ends[:-1], ends[1:])]
+            digests = [[sha256(text).hexdigest() for text in texts] for texts in (
+                (",".join(map(str, own.tolist())).encode() for own in lists),
+                (decoder.text(own).encode() for own in lists),
+            )]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(np.diff(ends)), *(pa.array(d, pa.string()) for d in digests)],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            )
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )
