@@ -125,33 +125,43 @@ def _shared_counts(table: pa.Table) -> pa.Table:
     return pa.table({"set_key": names, "shared": shared.astype(np.int64)})
 
 
-def _shared_grams(table: pa.Table) -> pa.Table:
-    """Per set: its n-grams of this fragment that other sets have too, with their frequencies."""
-    grams, keys, frequency = _occurrences(table)
-    kept = frequency > 1
-    grams, keys, frequency = grams[kept], keys[kept], frequency[kept].astype(np.uint32)
+def _by_key(keys: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Distinct keys, the ends of their runs, and the other arrays in the order of keys."""
     order = np.argsort(keys, kind="stable")
-    grams, keys, frequency = grams[order], keys[order], frequency[order]
-    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, int)
-    ends = np.append(starts[1:], len(keys))
-    return pa.table(
-        {
-            "set_key": keys[starts],
-            "grams": pa.array([grams[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-            "frequencies": pa.array([frequency[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-        }
-    )
+    keys = keys[order]
+    ends = np.append(np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys))[: None if len(keys) else 0]
+    return keys[ends - 1], ends, [other[order] for other in others]
+
+
+def _shared_grams(buckets: int):
+    """The n-grams of a fragment that several sets have, with their frequencies, packed by buckets of sets."""
+
+    def share(table: pa.Table) -> pa.Table:
+        grams, keys, frequency = _occurrences(table)
+        kept = frequency > 1
+        bucket, ends, columns = _by_key(keys[kept] % buckets, keys[kept], grams[kept], frequency[kept].astype(np.uint32))
+        parts = [[column[lo:hi].tobytes() for lo, hi in zip(np.append(0, ends[:-1]), ends)] for column in columns]
+        return pa.table({"bucket": bucket, **{name: pa.array(part, pa.binary()) for name, part in zip(("keys", "grams", "frequencies"), parts)}})
+
+    return share
+
+
+def _joined_fragments(table: pa.Table) -> pa.Table:
+    """For each set of a bucket all its shared n-grams and their frequencies."""
+    kinds = {"keys": np.int64, "grams": np.uint64, "frequencies": np.uint32}
+    keys, ends, columns = _by_key(*(np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in kinds.items()))
+    parts = [[column[lo:hi].tobytes() for lo, hi in zip(np.append(0, ends[:-1]), ends)] for column in columns]
+    return pa.table({"set_key": keys, "grams": pa.array(parts[0], pa.binary()), "frequencies": pa.array(parts[1], pa.binary())})
 
 
 def _rarest(percent: int):
-    """Joins a set's fragments and picks the rarest n-grams, of which a partner must have one."""
+    """Picks a set's rarest n-grams, of which a partner must have one."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams, rare = [], []
             for size, own, often in zip(*(batch.column(name).to_pylist() for name in ("n_shingles", "grams", "frequencies"))):
-                own = np.frombuffer(b"".join(own), np.uint64)
-                often = np.frombuffer(b"".join(often), np.uint32)
+                own, often = np.frombuffer(own, np.uint64), np.frombuffer(often, np.uint32)
                 may_differ = size - -(-size * percent // 100)  # a partner has all but these at least
                 take = max(0, may_differ + 1 - (size - len(own)))
                 rare.append(own[np.lexsort((own, often))[:take]].view(np.int64))
@@ -253,13 +263,14 @@ def ngram_jaccard_groups(docs: DataFrame, width: int = WIDTH, percent: int = PER
     remaining = open_sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(open_sets.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi")
-    grams = _fragments(texts, width, 1, 1 + int(remaining) // FRAGMENT_NGRAMS).groupBy("fragment").applyInArrow(
-        _shared_grams, "set_key long, grams binary, frequencies binary"
+    count = 1 + int(remaining) // FRAGMENT_NGRAMS
+    shared_grams = _fragments(texts, width, 1, count).groupBy("fragment").applyInArrow(
+        _shared_grams(count), "bucket long, keys binary, grams binary, frequencies binary"
     )
-    whole = grams.groupBy("set_key").agg(F.collect_list(F.struct("grams", "frequencies")).alias("parts"))
+    whole = shared_grams.groupBy("bucket").applyInArrow(_joined_fragments, "set_key long, grams binary, frequencies binary")
     candidates = stored(
         open_sets.join(whole, "set_key")
-        .select("set_id", "n_shingles", F.col("parts.grams").alias("grams"), F.col("parts.frequencies").alias("frequencies"))
+        .select("set_id", "n_shingles", "grams", "frequencies")
         .mapInArrow(_rarest(percent), "set_id long, n_shingles long, grams binary, rare array<long>")
         .where(F.size("rare") > 0)
     )

@@ -154,8 +154,16 @@ class Decoder:
         return self.flat[at].tobytes().decode("utf-8", "replace")
 
 
-# One of each for all tasks of a worker.
-_encoder, _decoder = cache(PieceEncoder), cache(Decoder)
+@cache
+def _encoder(vocabulary_file: str) -> PieceEncoder:
+    """One encoder for all tasks of a worker."""
+    return PieceEncoder(vocabulary_file)
+
+
+@cache
+def _decoder(vocabulary_file: str) -> Decoder:
+    """One decoder for all tasks of a worker."""
+    return Decoder(vocabulary_file)
 
 
 def decode(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
