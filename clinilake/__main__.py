@@ -19,6 +19,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir", nargs="?")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--out")
+    parser.add_argument("--root", help="folder to store tables in; a stopped job called again with it goes on")
+    parser.add_argument("--target", help="target in that folder, such as dev or prod")
+    parser.add_argument("--run-id", help="name of the run to go on with")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
 
@@ -30,7 +33,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in JOBS or not args.source_dir:
         parser.error("give a job name (see --list) and a source folder")
     spark = SparkSession.builder.appName(f"clinilake-{args.job}").getOrCreate()
-    df = JOBS[args.job](spark, args.source_dir)
+    where = {name: value for name in ("root", "target", "run_id") if (value := getattr(args, name))}
+    df = JOBS[args.job](spark, args.source_dir, **where)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

@@ -75,6 +75,26 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def changes_in_force(changes: DataFrame) -> DataFrame:
+    """The changes that still count: per provider the last one to set each attribute, and the last of all.
+
+    Applying them gives the same roster as applying all ``changes``, and they
+    can be joined by later deliveries in any order.
+    """
+    rank = F.struct("updated_at", "change_seq")
+    columns = ["change_seq", KEY, *ATTRIBUTES, "updated_at"]
+
+    def only(kept: str | None) -> Column:
+        return F.struct(*[
+            F.when(F.lit(c == kept), F.col(c)).alias(c) if c in ATTRIBUTES else F.col(c) for c in columns
+        ])
+
+    last = [F.max_by(only(a), F.when(F.col(a).isNotNull(), rank)).alias(f"_{a}") for a in ATTRIBUTES]
+    kept = usable_changes(changes).groupBy(KEY).agg(*last, F.max_by(only(None), rank).alias("_last"))
+    each = F.explode(F.array(*[f"_{a}" for a in ATTRIBUTES], "_last")).alias("change")
+    return kept.select(each).where(F.col("change").isNotNull()).select("change.*")
+
+
 def apply_roster_changes(roster: DataFrame, changes: DataFrame) -> DataFrame:
     """Overwrite changed attributes and move updated_at, for known providers only.
 

@@ -24,7 +24,7 @@ from clinilake.functions.metrics import EXCHANGE_RATE_TO_LOCAL
 from clinilake.operators import bronze, gold, history, quality
 from clinilake.plans.model import ClinicModel
 from clinilake.schemas import RAW_TABLES, REGION_LOOKUP, ROSTER_CHANGES
-from clinilake.sources.tables import seed_csv_load, read_export
+from clinilake.sources.tables import read_export, seed_csv_load, seed_parquet_load
 from clinilake.sources.warehouse import (
     RunLog,
     Warehouse,
@@ -99,10 +99,8 @@ class TargetRun:
         load; a Parquet seed must match the schema or the read fails.
         """
         def run():
-            if self.seed_path.endswith(".csv"):
-                seed = seed_csv_load(self.spark, self.seed_path, REGION_LOOKUP)
-            else:
-                seed = self.spark.read.schema(REGION_LOOKUP).parquet(self.seed_path)
+            load = seed_csv_load if self.seed_path.endswith(".csv") else seed_parquet_load
+            seed = load(self.spark, self.seed_path, REGION_LOOKUP)
             self.wh.write(seed, "bronze", "region_lookup")
         self._step("region_seed_load", run)
         return self.wh.read("bronze", "region_lookup")
@@ -199,15 +197,19 @@ class TargetRun:
         merged = history.scd2_merge(self.wh.read("snapshots", "provider_roster"), clean)
         return self.wh.write(merged, "snapshots", "provider_roster")
 
+    def snapshot(self) -> DataFrame:
+        """The first snapshot if the target has no history yet, else the next one on top of it."""
+        return self.snapshot_merge() if self.wh.exists("snapshots", "provider_roster") else self.snapshot_initial()
+
     def snapshot_roster(self, changes: DataFrame | None = None) -> DataFrame:
-        """Backfill, bronze refresh, first snapshot, apply the feed, bronze refresh, merge."""
+        """Backfill, bronze refresh, snapshot, apply the feed, bronze refresh, snapshot; earlier history is kept."""
         if changes is None:
             changes = read_export(self.spark, self.source_dir, "roster_changes")
         if not self.wh.exists("raw", "providers"):
             self.wh.write(read_export(self.spark, self.source_dir, "providers"), "raw", "providers")
         self._step("roster_backfill", self.backfill_raw_providers)
         self._step("roster_bronze_1", lambda: self.refresh_bronze(("bronze_providers",)))
-        self._step("roster_snapshot_1", self.snapshot_initial)
+        self._step("roster_snapshot_1", self.snapshot)
         self._step("roster_apply_changes", lambda: self.apply_changes_to_raw(changes))
         self._step("roster_bronze_2", lambda: self.refresh_bronze(("bronze_providers",)))
         self._step("roster_snapshot_2", self.snapshot_merge)
@@ -264,30 +266,32 @@ class TargetRun:
         return report
 
 
-def fresh_run(spark: SparkSession, source_dir: str, purpose: str, target: str = "dev", **kw) -> TargetRun:
-    """A run in a new folder under the session's shared storage root."""
-    root = f"{default_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+def target_run(
+    spark: SparkSession, source_dir: str, purpose: str, root: str | None = None, target: str = "dev", **kw
+) -> TargetRun:
+    """A run on ``target`` in the folder ``root``, by default a new one under the session's shared storage root."""
+    root = root or f"{default_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
     return TargetRun(spark, source_dir, Warehouse(spark, root, target), **kw)
 
 
 # -- jobs -----------------------------------------------------------------------
 def raw_landing(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fresh_run(spark, source_dir, "raw_landing").land_raw()
+    return target_run(spark, source_dir, "raw_landing").land_raw()
 
 
 def region_seed_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fresh_run(spark, source_dir, "region_seed_load").load_region_seed()
+    return target_run(spark, source_dir, "region_seed_load").load_region_seed()
 
 
 def bronze_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = fresh_run(spark, source_dir, "bronze_refresh")
+    run = target_run(spark, source_dir, "bronze_refresh")
     run.land_raw()
     run.load_region_seed()
     return run.refresh_bronze()
 
 
 def silver_publish(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = fresh_run(spark, source_dir, "silver_publish")
+    run = target_run(spark, source_dir, "silver_publish")
     run.land_raw()
     run.load_region_seed()
     run.refresh_bronze()
@@ -295,7 +299,7 @@ def silver_publish(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _gold_run(spark: SparkSession, source_dir: str, purpose: str) -> TargetRun:
-    run = fresh_run(spark, source_dir, purpose)
+    run = target_run(spark, source_dir, purpose)
     run.land_raw()
     run.load_region_seed()
     run.refresh_bronze()
@@ -312,24 +316,24 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return run.check_quality()
 
 
-def nightly_full_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = fresh_run(spark, source_dir, "nightly", run_id="nightly")
+def nightly_full_run(spark: SparkSession, source_dir: str, run_id: str = "nightly", **where: str) -> DataFrame:
+    run = target_run(spark, source_dir, "nightly", run_id=run_id, **where)
     return run.nightly()
 
 
-def roster_snapshot_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = fresh_run(spark, source_dir, "roster_snapshot_run", run_id="roster")
+def roster_snapshot_run(spark: SparkSession, source_dir: str, run_id: str = "roster", **where: str) -> DataFrame:
+    run = target_run(spark, source_dir, "roster_snapshot_run", run_id=run_id, **where)
     return run.snapshot_roster()
 
 
 def backfill_updated_at(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = fresh_run(spark, source_dir, "backfill_updated_at")
+    run = target_run(spark, source_dir, "backfill_updated_at")
     run.land_raw()
     return run.backfill_raw_providers()
 
 
 def apply_roster_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = fresh_run(spark, source_dir, "apply_roster_changes")
+    run = target_run(spark, source_dir, "apply_roster_changes")
     run.land_raw()
     run.backfill_raw_providers()
     changes = read_export(spark, source_dir, "roster_changes")
@@ -337,7 +341,7 @@ def apply_roster_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def roster_snapshot_initial(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = fresh_run(spark, source_dir, "roster_snapshot_initial")
+    run = target_run(spark, source_dir, "roster_snapshot_initial")
     run.land_raw()
     run.backfill_raw_providers()
     run.refresh_bronze(("bronze_providers",))
@@ -345,12 +349,12 @@ def roster_snapshot_initial(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def roster_snapshot_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = fresh_run(spark, source_dir, "roster_snapshot_merge")
+    run = target_run(spark, source_dir, "roster_snapshot_merge")
     return run.snapshot_roster()
 
 
 def roster_change_intake(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = fresh_run(spark, source_dir, "roster_change_intake")
+    run = target_run(spark, source_dir, "roster_change_intake")
     changes = read_export(spark, source_dir, "roster_changes")
     providers = read_export(spark, source_dir, "providers")
     classified = history.classify_changes(changes, providers)
@@ -360,8 +364,8 @@ def roster_change_intake(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored
 
 
-def roster_change_replay(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = fresh_run(spark, source_dir, "roster_change_replay", run_id="replay")
+def roster_change_replay(spark: SparkSession, source_dir: str, run_id: str = "replay", **where: str) -> DataFrame:
+    run = target_run(spark, source_dir, "roster_change_replay", run_id=run_id, **where)
     return run.replay_roster_history()
 
 
@@ -383,7 +387,7 @@ def gold_region_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _stored_mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Compute one mart from the exports, store it in a target's gold schema, return it sorted."""
-    run = fresh_run(spark, source_dir, name)
+    run = target_run(spark, source_dir, name)
     model = ClinicModel(
         read_export(spark, source_dir, "providers"),
         read_export(spark, source_dir, "patient_visits"),

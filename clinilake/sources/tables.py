@@ -16,13 +16,17 @@ def read_export(
     name: str,
     schema: T.StructType | None = None,
 ) -> DataFrame:
-    """Read ``{source_dir}/{name}.parquet`` with the declared schema.
+    """Read ``{source_dir}/{name}.parquet``: all its columns in their order, the declared ones with their types.
 
-    A declared schema keeps the scan free of inference and lets Catalyst
-    prune columns and push filters into the Parquet reader.
+    A missing declared column fails the read; columns added to the export are kept.
     """
-    schema = schema if schema is not None else RAW_TABLES[name]
-    return spark.read.schema(schema).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    declared = {field.name: field for field in (schema if schema is not None else RAW_TABLES[name])}
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    found = spark.read.parquet(path).schema
+    missing = sorted(set(declared) - set(found.names))
+    if missing:
+        raise ValueError(f"{path} lacks {', '.join(missing)}")
+    return spark.read.schema(T.StructType([declared.get(field.name, field) for field in found])).parquet(path)
 
 
 def seed_csv_load(
@@ -30,11 +34,19 @@ def seed_csv_load(
     path: str,
     schema: T.StructType | None = REGION_LOOKUP,
 ) -> DataFrame:
-    """Load a headed CSV seed.  With a schema, malformed rows fail the load."""
+    """Load a headed CSV seed.  With a schema, malformed rows and other headers fail the load."""
     reader = spark.read.option("header", "true").option("encoding", "UTF-8")
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
-    return reader.schema(schema).option("mode", "FAILFAST").csv(path)
+    return reader.schema(schema).option("mode", "FAILFAST").option("enforceSchema", "false").csv(path)
+
+
+def seed_parquet_load(spark: SparkSession, path: str, schema: T.StructType = REGION_LOOKUP) -> DataFrame:
+    """Load a Parquet seed.  Its columns must be those of the schema, in any order."""
+    found = spark.read.parquet(path).schema.names
+    if sorted(found) != sorted(schema.names):
+        raise ValueError(f"{path} has the columns {', '.join(found)}, not {', '.join(schema.names)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)

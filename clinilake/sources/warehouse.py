@@ -144,6 +144,10 @@ class Warehouse:
         df.createOrReplaceTempView(view)
         return view
 
+    def progress_path(self, purpose: str) -> str:
+        """Where the stream of this purpose keeps its progress, the same for every run on the target."""
+        return f"{self.base}/work/progress-{purpose}"
+
     def scratch_path(self, purpose: str) -> str:
         """A fresh folder for a stream checkpoint or a staged table."""
         return f"{self.base}/_work/{purpose}/{uuid.uuid4().hex}"
@@ -186,8 +190,8 @@ def source_scan(warehouse: Warehouse, name: str) -> DataFrame:
 
 
 def raw_land(df: DataFrame, warehouse: Warehouse, name: str, schema: T.StructType) -> DataFrame:
-    """Replace the raw table ``name`` with ``df`` cast to ``schema`` (columns in schema order)."""
-    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Replace the raw table ``name`` with ``df``, the columns that ``schema`` declares cast to its types."""
+    typed = df.select(*[F.col(n).cast(schema[n].dataType).alias(n) if n in schema.names else F.col(n) for n in df.columns])
     return warehouse.write(typed, "raw", name)
 
 

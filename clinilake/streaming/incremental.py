@@ -9,13 +9,15 @@ stored mart; untouched groups are kept.  Late claims for old months thus
 revise their month, and the mart after the last batch equals the mart
 built from all claims at once.
 
-Writes are replay-safe: a batch's enriched claims overwrite the batch's
-own partitions (dynamic partition overwrite), and the ids of merged
-batches are recorded, so re-applying a merged batch is a no-op.
+Merges can be stopped and repeated: each writes its enriched claims under a
+name of its own, which counts only once it is recorded together with the
+ids of the merged batches.  What a stopped merge has left is never read,
+and re-applying a merged batch is a no-op.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -26,6 +28,8 @@ from clinilake.functions.metrics import month_start
 from clinilake.operators import gold, silver
 from clinilake.sources.warehouse import RunLog, Warehouse
 
+# Log entries with this prefix name the stored claims of finished merges.
+STORED = "stored:"
 MART_KEYS = ["region_id", "region_name", "network_tier", "revenue_month"]
 
 
@@ -56,17 +60,18 @@ class RegionMonthlyMerger:
         pending = [b for b in batch_ids if not self.is_merged(b)]
         if not pending:
             return None
-        tag = pending[0] if len(pending) == 1 else f"{pending[0]}..{pending[-1]}"
+        tag = uuid.uuid4().hex
         enriched = self.enrich(claims).withColumn("_batch", F.lit(tag))
         (
-            enriched.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            enriched.write.mode("append")
             .partitionBy("revenue_month", "_batch")
             .parquet(self.claims_path)
         )
         if self._schema is None:
             self._schema = enriched.schema
-        touched = enriched.select(*MART_KEYS).distinct()
+        # Read back what was stored, so that the joins of the enrichment run once.
+        own = self.spark.read.schema(self._schema).parquet(self.claims_path).where(F.col("_batch") == tag)
+        touched = own.select(*MART_KEYS).distinct()
         # The months a batch touches are few (bounded by the calendar), so
         # they are fetched to the driver to prune the store's partitions.
         months = [r.revenue_month for r in touched.select("revenue_month").distinct().collect()]
@@ -74,7 +79,9 @@ class RegionMonthlyMerger:
         month_filter = F.col("revenue_month").isin(dated) if dated else F.lit(False)
         if len(dated) < len(months):
             month_filter = month_filter | F.col("revenue_month").isNull()
+        complete = [step.removeprefix(STORED) for step in self.log.done() if step.startswith(STORED)]
         store = self.spark.read.schema(self._schema).parquet(self.claims_path).where(month_filter)
+        store = store.where(F.col("_batch").isin(tag, *complete))
         rows = store.join(touched, _null_safe(store, touched, MART_KEYS), "left_semi")
         recomputed = gold.gold_region_monthly(rows, ordered=False)
         if self.wh.exists("gold", self.name):
@@ -82,37 +89,27 @@ class RegionMonthlyMerger:
             kept = current.join(touched, _null_safe(current, touched, MART_KEYS), "left_anti")
             recomputed = kept.unionByName(recomputed)
         stored = self.wh.write(gold.order_by_month_region(recomputed), "gold", self.name)
-        self.log.mark(*pending)
+        self.log.mark(*pending, STORED + tag)
         return stored
 
     def current(self) -> DataFrame:
         return self.wh.read("gold", self.name)
 
 
-def merge_daily_batches(
-    merger: RegionMonthlyMerger,
-    claims: DataFrame,
-    days_per_merge: int = 1,
-    max_merges: int | None = None,
-) -> DataFrame:
-    """Merge claims batch by batch in ascending claim date, NULL dates last.
+def merge_daily_batches(merger: RegionMonthlyMerger, claims: DataFrame) -> DataFrame:
+    """Merge the claims of all claim dates that are not merged yet, then those without a date.
 
-    Each batch is one claim date.  ``days_per_merge`` merges that many
-    consecutive pending days in one pass, and ``max_merges`` raises it so
-    that a backlog of days is caught up in at most that many passes.  The
-    result is the same either way, because every merge recomputes its
-    groups from all claims received so far.
+    Run daily, this merges one claim date.  After a pause the dates that have
+    piled up go in one pass: the mart after it is the one that merging them
+    one by one leaves, because every merge recomputes its groups from all
+    claims received so far.
     """
     day = F.col("claim_date").try_cast("date")
     # One id per calendar day in the data: a list bounded by the calendar.
     days = sorted(r.d for r in claims.select(day.alias("d")).distinct().collect() if r.d is not None)
     pending = [d for d in days if not merger.is_merged(d.isoformat())]
-    step = max(1, days_per_merge)
-    if max_merges:
-        step = max(step, -(-len(pending) // max_merges))
-    for i in range(0, len(pending), step):
-        chunk = pending[i:i + step]
-        merger.merge(claims.where(day.isin(chunk)), [d.isoformat() for d in chunk])
+    if pending:
+        merger.merge(claims.where(day.isin(pending)), [d.isoformat() for d in pending])
     if not merger.is_merged("no-date"):
         merger.merge(claims.where(day.isNull()), ["no-date"])
     return merger.current()

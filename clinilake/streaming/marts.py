@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clinilake.operators import gold, history, quality
 from clinilake.operators.joins import bounded_broadcast
-from clinilake.schemas import CLAIM_STATUSES, PAYER_NAMES, ROSTER_COLUMNS
+from clinilake.schemas import CLAIM_STATUSES, PAYER_NAMES, ROSTER_CHANGES, ROSTER_COLUMNS
 from clinilake.sources.warehouse import RunLog, Warehouse
 from clinilake.streaming.incremental import RegionMonthlyMerger
 
@@ -170,6 +170,9 @@ class ClaimChecksStream:
 class RosterSnapshotStream:
     """Apply each micro-batch of roster changes, then snapshot the roster history.
 
+    The changes in force are stored beside the roster, so a change that arrives
+    after a later one doesn't undo it, whatever batches they come in.
+
     The roster and history tables are versioned in the warehouse; a batch
     id is recorded once both are written, so a replayed batch is skipped.
     """
@@ -190,8 +193,12 @@ class RosterSnapshotStream:
         tag = f"batch-{batch_id}"
         if self.log.is_done(tag):
             return
+        known = changes.select(*ROSTER_CHANGES.fieldNames())
+        if self.wh.exists("work", "roster_changes_in_force"):
+            known = known.unionByName(self.wh.read("work", "roster_changes_in_force"))
+        in_force = self.wh.write(history.changes_in_force(known), "work", "roster_changes_in_force")
         roster = self.wh.write(
-            history.apply_roster_changes(self.wh.read("raw", "providers"), changes), "raw", "providers"
+            history.apply_roster_changes(self.wh.read("raw", "providers"), in_force), "raw", "providers"
         )
         clean, _ = history.split_snapshot_source(roster.select(*ROSTER_COLUMNS))
         merged = history.scd2_merge(self.wh.read("snapshots", "provider_roster"), clean)

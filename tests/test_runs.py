@@ -7,6 +7,7 @@ import os
 import pytest
 
 from clinilake.plans.runs import MART_ORDER, TargetRun
+from clinilake.sources.tables import read_export, seed_csv_load, seed_parquet_load
 from clinilake.sources.warehouse import Warehouse
 
 
@@ -96,7 +97,7 @@ def test_sorted_marts_come_back_sorted(spark, small_dir, tmp_path):
 
 
 def test_seed_csv_fails_on_malformed_rows(spark, tmp_path):
-    from clinilake.sources.tables import seed_csv_load
+    from clinilake.sources.tables import read_export, seed_csv_load, seed_parquet_load
 
     good = tmp_path / "good.csv"
     good.write_text("region_id,region_name,state,timezone,network_tier\nR1,North,WA,UTC,tier 2\nR2,South,TX,UTC,\n")
@@ -123,3 +124,39 @@ def test_replay_resumes_after_the_last_finished_day(spark, small_dir, tmp_path):
         changes.where(F.col("updated_at") < "2025-01-01"), days_per_chunk=60)
     resumed = TargetRun(spark, small_dir, Warehouse(spark, str(tmp_path / "s"), "dev"), run_id="replay")
     assert _bag(resumed.replay_roster_history(changes, days_per_chunk=60)) == expected
+
+
+def test_roster_history_of_earlier_nights_is_kept(spark, small_dir, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    feed = spark.read.parquet(f"{small_dir}/roster_changes.parquet")
+    early = feed.where("updated_at < '2025-01-01'")
+    first = TargetRun(spark, small_dir, wh, run_id="night-1").snapshot_roster(early)
+    versions = {(r.provider_id, r.dbt_scd_id) for r in first.collect()}
+    second = TargetRun(spark, small_dir, wh, run_id="night-2").snapshot_roster(feed)
+    later = {(r.provider_id, r.dbt_scd_id) for r in second.collect()}
+    assert versions < later
+    again = TargetRun(spark, small_dir, wh, run_id="night-3").snapshot_roster(feed)
+    assert {(r.provider_id, r.dbt_scd_id) for r in again.collect()} == later
+
+
+def test_columns_added_to_an_export_are_kept_and_missing_ones_fail(spark, small_dir, tmp_path):
+    providers = spark.read.parquet(f"{small_dir}/providers.parquet")
+    added = providers.selectExpr("'x' as origin", "*", "timestamp_ntz'2025-05-05 00:00:00' as updated_at")
+    added.write.parquet(f"{tmp_path}/a/providers.parquet")
+    assert read_export(spark, f"{tmp_path}/a", "providers").columns == added.columns
+    providers.drop("specialty").write.parquet(f"{tmp_path}/b/providers.parquet")
+    with pytest.raises(ValueError, match="specialty"):
+        read_export(spark, f"{tmp_path}/b", "providers")
+
+
+def test_seed_columns_are_matched_by_name(spark, small_dir, tmp_path):
+    seed = spark.read.parquet(f"{small_dir}/region_lookup.parquet")
+    seed.select(*reversed(seed.columns)).write.parquet(f"{tmp_path}/reversed.parquet")
+    loaded = seed_parquet_load(spark, f"{tmp_path}/reversed.parquet")
+    assert _bag(loaded) == _bag(seed.select(*loaded.columns))
+    seed.drop("state").write.parquet(f"{tmp_path}/short.parquet")
+    with pytest.raises(ValueError, match="columns"):
+        seed_parquet_load(spark, f"{tmp_path}/short.parquet")
+    seed.select(*reversed(seed.columns)).coalesce(1).write.option("header", "true").csv(f"{tmp_path}/reversed.csv")
+    with pytest.raises(Exception, match="(?i)header|schema"):
+        seed_csv_load(spark, f"{tmp_path}/reversed.csv").collect()

@@ -82,11 +82,11 @@ def test_daily_merges_equal_batch_mart_and_rerun_is_a_no_op(spark, odd, tmp_path
     model = ClinicModel.from_sources(odd)
     wh = Warehouse(spark, str(tmp_path / "wh"))
     merger = RegionMonthlyMerger(wh, model.silver_patient_visits)
-    out = merge_daily_batches(merger, odd.insurance_claims, max_merges=4)
+    out = merge_daily_batches(merger, odd.insurance_claims)
     expected = _bag(model.gold_region_monthly)
     assert _bag(out) == expected
     path = wh.current_path("gold", "gold_region_monthly")
-    again = merge_daily_batches(merger, odd.insurance_claims, max_merges=4)
+    again = merge_daily_batches(merger, odd.insurance_claims)
     assert wh.current_path("gold", "gold_region_monthly") == path
     assert _bag(again) == expected
 
@@ -131,3 +131,30 @@ def test_roster_stream_with_one_batch_equals_snapshot_merge(spark, odd, tmp_path
     applied = history.apply_roster_changes(roster, changes)
     expected = history.scd2_merge(initial, history.split_snapshot_source(applied)[0])
     assert _bag(job.history()) == _bag(expected)
+
+
+def test_a_merge_stopped_before_its_record_is_not_counted_twice(spark, odd, tmp_path, monkeypatch):
+    model = ClinicModel.from_sources(odd)
+    merger = RegionMonthlyMerger(Warehouse(spark, str(tmp_path / "wh")), model.silver_patient_visits)
+    early = odd.insurance_claims.where("claim_date < '2024-09-01'")
+
+    def stop(*steps):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(merger.log, "mark", stop)
+        merge_daily_batches(merger, early)
+    again = RegionMonthlyMerger(Warehouse(spark, str(tmp_path / "wh")), model.silver_patient_visits)
+    assert _bag(merge_daily_batches(again, odd.insurance_claims)) == _bag(model.gold_region_monthly)
+
+
+def test_roster_stream_gives_one_roster_whatever_the_batches(spark, odd, tmp_path):
+    changes = odd.roster_changes
+    rosters = []
+    for name, parts in (("whole", [changes]), ("late", [changes.where("change_seq % 3 = 1"), changes.where("change_seq % 3 = 0"), changes.where("change_seq % 3 = 2")])):
+        job = RosterSnapshotStream(Warehouse(spark, str(tmp_path / name)))
+        job.initialise(odd.providers)
+        for number, part in enumerate(parts):
+            job.apply_batch(part, number)
+        rosters.append(_bag(job.wh.read("raw", "providers")))
+    assert rosters[0] == rosters[1]
