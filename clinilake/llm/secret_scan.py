@@ -81,11 +81,13 @@ def log_ratios(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     """Per pair of states, the log of how much likelier the step is in random strings.
 
     Random strings are few, so an even spread over letters and digits counts as one more
-    step for each of their pairs.
+    step for each of their pairs. Ordinary steps from a character that is rare in ordinary
+    text lean on how common the next one is there.
     """
     unlikely = np.ones((N_STATES, N_STATES))
     unlikely[:, 62] = 0.01
-    first, second = random + unlikely, ordinary + 0.5
+    common = (ordinary.sum(0) + 0.5) / (ordinary.sum() + 0.5 * N_STATES)
+    first, second = random + unlikely, ordinary + 5 * common
     return np.log(first / first.sum(1, keepdims=True)) - np.log(second / second.sum(1, keepdims=True))
 
 
