@@ -26,6 +26,10 @@ LEARNED = "random"
 LEAST_LENGTH = 16
 LEAST_RATIO = 1.0
 
+#: Steps from a character below which ordinary ones lean on how common the next character is,
+#: so that a few secrets without a label do not make their own steps ordinary.
+RARE_STEPS = 500
+
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
@@ -87,7 +91,7 @@ def log_ratios(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     unlikely = np.ones((N_STATES, N_STATES))
     unlikely[:, 62] = 0.01
     common = (ordinary.sum(0) + 0.5) / (ordinary.sum() + 0.5 * N_STATES)
-    first, second = random + unlikely, ordinary + 5 * common
+    first, second = random + unlikely, ordinary + RARE_STEPS * common
     return np.log(first / first.sum(1, keepdims=True)) - np.log(second / second.sum(1, keepdims=True))
 
 
