@@ -122,7 +122,7 @@ def orphan_claims(claims: DataFrame, visits: DataFrame) -> DataFrame:
 
 def visits_unknown_provider(visits: DataFrame, providers: DataFrame) -> DataFrame:
     """Distinct visits whose provider_id is NULL or absent from the roster."""
-    known = bounded_broadcast(providers.select("provider_id"))
+    known = providers.select("provider_id")
     return (
         visits.join(known, "provider_id", "left_anti")
         .select("visit_id", "provider_id", "visit_date", "visit_status")
@@ -143,9 +143,7 @@ def providers_unknown_region(providers: DataFrame, regions: DataFrame) -> DataFr
 def cross_region_visits(visits: DataFrame, providers: DataFrame) -> DataFrame:
     """Distinct (visit, provider row) pairs whose visit region differs from the provider's home."""
     v = visits.where(F.col("region_id").isNotNull() & F.col("provider_id").isNotNull()).alias("v")
-    p = bounded_broadcast(
-        providers.where(F.col("region_id").isNotNull()).select("provider_id", "region_id")
-    ).alias("p")
+    p = providers.where(F.col("region_id").isNotNull()).select("provider_id", "region_id").alias("p")
     pairs = v.join(
         p,
         (F.col("v.provider_id") == F.col("p.provider_id")) & (F.col("v.region_id") != F.col("p.region_id")),
@@ -359,9 +357,10 @@ def denial_recovery(claims: DataFrame) -> DataFrame:
     The earliest denial date per (payer, visit) is joined to the latest paid
     or partially paid claim date per visit; a visit is recovered when the
     latter is on or after the former.  Both sides are aggregates keyed by
-    visit, so the join never meets a hot key.
+    visit, so the join never meets a hot key, and re-sent claims change
+    neither date.
     """
-    base = claims.where(F.col("visit_id").isNotNull()).distinct()
+    base = claims.where(F.col("visit_id").isNotNull())
     cd = as_date("claim_date")
     denied = base.where((F.col("claim_status") == "Denied") & cd.isNotNull()).groupBy("payer_name", "visit_id").agg(
         F.min(cd).alias("denied_on")

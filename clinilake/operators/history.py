@@ -352,15 +352,16 @@ def region_at_visit_time(claims: DataFrame, visits: DataFrame, history: DataFram
     provider key, and the result is joined back to the claim rows by an
     equi-join on both columns.  A provider with a large share of visits is
     thus spread over its visit dates instead of meeting every version in
-    one task.
+    one task.  ``visit_count`` counts the visit ids on the claims, those
+    without a visit included.
     """
     c = claims.select("visit_id", "billed_amount", "paid_amount").alias("c")
     v = visits.select("visit_id", KEY, "visit_date").alias("v")
     cv = c.join(v, F.col("c.visit_id") == F.col("v.visit_id"), "left").select(
-        F.col("v.visit_id").alias("visit_id"), F.col(f"v.{KEY}").alias(KEY),
+        F.col("c.visit_id").alias("visit_id"), F.col(f"v.{KEY}").alias(KEY),
         F.col("v.visit_date").alias("visit_date"), "c.billed_amount", "c.paid_amount",
     )
-    pairs = cv.where(F.col(KEY).isNotNull() & as_date("visit_date").isNotNull()).select(KEY, "visit_date").distinct()
+    pairs = visits.where(F.col(KEY).isNotNull() & as_date("visit_date").isNotNull()).select(KEY, "visit_date").distinct()
     pairs = pairs.withColumn("_instant", as_date("visit_date").cast(T.TimestampNTZType())).alias("k")
     h = history.where(F.col("dbt_valid_from").isNotNull()).select(
         KEY, "region_id", "dbt_valid_from", "dbt_valid_to"

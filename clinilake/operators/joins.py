@@ -12,13 +12,11 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
+    """Mark ``df``, a curated lookup, for broadcast if it holds at most ``max_rows`` rows.
 
-    The check runs a ``limit(max_rows + 1)`` count, which stops reading as
-    soon as the bound is passed, so it stays cheap however large ``df`` is.
+    Each task counts its own rows, so the check moves one number a task.
     Beyond the bound the DataFrame is returned unhinted: the join then uses
     Spark's own size estimate (``autoBroadcastJoinThreshold``) or a
     sort-merge join, with adaptive skew splitting.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -12,10 +12,21 @@ from __future__ import annotations
 
 from importlib import resources
 
+#: Jobs that reach the result of another job by storing, streaming or merging.
+SAME_RESULT = {
+    "nightly_full_run": "quality_report",
+    "region_seed_load": "bronze_region_lookup",
+    "roster_snapshot_run": "roster_snapshot_merge",
+    "streaming_claims_landing": "bronze_insurance_claims",
+    "streaming_provider_visit_counts": "provider_visit_counts",
+    "streaming_region_monthly": "incremental_region_monthly_upsert",
+}
+
 
 def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    files = [p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
+    return sorted([*files, *SAME_RESULT])
 
 
 def load(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return resources.files(__package__).joinpath(f"{SAME_RESULT.get(name, name)}.sql").read_text(encoding="utf-8")

@@ -42,7 +42,7 @@ history AS (
     FROM versions
 )
 , cv AS (
-    SELECT v.visit_id, v.provider_id, v.visit_date, c.billed_amount, c.paid_amount
+    SELECT c.visit_id, v.provider_id, v.visit_date, c.billed_amount, c.paid_amount
     FROM insurance_claims c LEFT JOIN patient_visits v ON c.visit_id = v.visit_id
 ),
 tagged AS (

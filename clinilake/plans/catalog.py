@@ -5,12 +5,13 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from clinilake.plans import jobs, runs
 from clinilake.streaming import jobs as streaming_jobs
 
-Job = Callable[[SparkSession, str], DataFrame]
+#: ``job(spark, source_dir)``; jobs that store tables also take root, target, run_id and rate by name.
+Job = Callable[..., DataFrame]
 
 
 def _public_jobs(module) -> dict[str, Job]:
@@ -18,8 +19,9 @@ def _public_jobs(module) -> dict[str, Job]:
     for name, fn in vars(module).items():
         if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "source_dir"] and len(params) == 2:
+        params = list(inspect.signature(fn).parameters.values())
+        needed = [p.name for p in params if p.default is p.empty and p.kind is not p.VAR_KEYWORD]
+        if needed == ["spark", "source_dir"]:
             out[name] = fn
     return out
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from clinilake.functions.metrics import EXCHANGE_RATE_TO_LOCAL
 from clinilake.operators import bronze, gold, history, quality
 from clinilake.plans.model import ClinicModel
+from clinilake.plans.silver_views import SILVER_VIEWS
 from clinilake.schemas import RAW_TABLES, REGION_LOOKUP, ROSTER_CHANGES
 from clinilake.sources.tables import read_export, seed_csv_load, seed_parquet_load
 from clinilake.sources.warehouse import (
@@ -123,11 +124,14 @@ class TargetRun:
         )
 
     def publish_silver(self) -> DataFrame:
-        """Publish the five silver relations as session views over the current bronze tables."""
-        model = self.model()
+        """Publish the five silver relations as session views; later bronze refreshes show through them."""
+        names = {name: self.wh.view_name("silver", name) for name in SILVER_VIEWS}
+        for name in BRONZE_TABLES:
+            names[name] = self.wh.view_name("bronze", name)
+            self.wh.read("bronze", name).createOrReplaceTempView(names[name])
         views = []
-        for name, df in model.silver_relations().items():
-            views.append((name, self.spark.table(materialize_view(df, self.wh, name))))
+        for name, statement in SILVER_VIEWS.items():
+            views.append((name, self.spark.table(materialize_view(statement.format(**names), self.wh, name))))
         return load_row_counts(views, "view_name")
 
     def refresh_gold(self) -> DataFrame:
@@ -298,20 +302,20 @@ def silver_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     return run.publish_silver()
 
 
-def _gold_run(spark: SparkSession, source_dir: str, purpose: str) -> TargetRun:
-    run = target_run(spark, source_dir, purpose)
+def _gold_run(spark: SparkSession, source_dir: str, purpose: str, **where: str) -> TargetRun:
+    run = target_run(spark, source_dir, purpose, **where)
     run.land_raw()
     run.load_region_seed()
     run.refresh_bronze()
     return run
 
 
-def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _gold_run(spark, source_dir, "gold_refresh").refresh_gold()
+def gold_refresh(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:
+    return _gold_run(spark, source_dir, "gold_refresh", **where).refresh_gold()
 
 
-def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = _gold_run(spark, source_dir, "quality_report")
+def quality_report(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:
+    run = _gold_run(spark, source_dir, "quality_report", **where)
     run.refresh_gold()
     return run.check_quality()
 
@@ -369,30 +373,31 @@ def roster_change_replay(spark: SparkSession, source_dir: str, run_id: str = "re
     return run.replay_roster_history()
 
 
-def gold_provider_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored_mart(spark, source_dir, "gold_provider_performance")
+def gold_provider_performance(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:
+    return _stored_mart(spark, source_dir, "gold_provider_performance", **where)
 
 
-def gold_provider_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored_mart(spark, source_dir, "gold_provider_revenue")
+def gold_provider_revenue(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:
+    return _stored_mart(spark, source_dir, "gold_provider_revenue", **where)
 
 
-def gold_region_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored_mart(spark, source_dir, "gold_region_revenue")
+def gold_region_revenue(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:
+    return _stored_mart(spark, source_dir, "gold_region_revenue", **where)
 
 
-def gold_region_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored_mart(spark, source_dir, "gold_region_monthly")
+def gold_region_monthly(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:
+    return _stored_mart(spark, source_dir, "gold_region_monthly", **where)
 
 
-def _stored_mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def _stored_mart(spark: SparkSession, source_dir: str, name: str, **where: str) -> DataFrame:
     """Compute one mart from the exports, store it in a target's gold schema, return it sorted."""
-    run = target_run(spark, source_dir, name)
+    run = target_run(spark, source_dir, name, **where)
     model = ClinicModel(
         read_export(spark, source_dir, "providers"),
         read_export(spark, source_dir, "patient_visits"),
         read_export(spark, source_dir, "insurance_claims"),
         read_export(spark, source_dir, "region_lookup"),
+        run.rate,
     )
     run.wh.write(model.gold_marts()[name], "gold", name)
     return run.mart(name)

@@ -62,19 +62,20 @@ def _read_parquet_or_none(spark: SparkSession, path: str, schema: T.StructType)
 
 
 class Warehouse:
-    """Versioned Parquet tables for one target under ``root``."""
+    """Versioned Parquet tables for one target under ``root``, in the target's own database or a named one."""
 
-    def __init__(self, spark: SparkSession, root: str, target: str = "dev") -> None:
+    def __init__(self, spark: SparkSession, root: str, target: str = "dev", database: str | None = None) -> None:
         if target not in TARGETS:
             raise ValueError(f"target must be one of {TARGETS}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.target = target
+        self.database = database
         self._current: dict[tuple[str, str], tuple[int, str]] | None = None
 
     @property
     def base(self) -> str:
-        return f"{self.root}/{self.target}"
+        return f"{self.root}/{self.database}/{self.target}" if self.database else f"{self.root}/{self.target}"
 
     @property
     def manifest_path(self) -> str:
@@ -82,7 +83,8 @@ class Warehouse:
 
     def view_name(self, schema: str, name: str) -> str:
         """Session view name; the target is part of it so both targets can coexist."""
-        return f"{self.target}_{schema}_{name}"
+        view = f"{self.target}_{schema}_{name}"
+        return f"{self.database}_{view}" if self.database else view
 
     # -- manifest ---------------------------------------------------------
     def _versions(self) -> dict[tuple[str, str], tuple[int, str]]:
@@ -138,10 +140,10 @@ class Warehouse:
             raise KeyError(f"{self.target}: no table {schema}.{name}")
         return self.spark.read.parquet(path)
 
-    def publish_view(self, df: DataFrame, schema: str, name: str) -> str:
-        """Publish ``df`` under the target's view name without storing rows."""
+    def publish_view(self, statement: str, schema: str, name: str) -> str:
+        """Publish a SELECT statement under the target's view name without storing rows."""
         view = self.view_name(schema, name)
-        df.createOrReplaceTempView(view)
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {statement}")
         return view
 
     def progress_path(self, purpose: str) -> str:
@@ -195,14 +197,21 @@ def raw_land(df: DataFrame, warehouse: Warehouse, name: str, schema: T.StructTyp
     return warehouse.write(typed, "raw", name)
 
 
-def materialize_table(df: DataFrame, warehouse: Warehouse, name: str, schema: str) -> DataFrame:
-    """Full refresh of ``schema.name`` (bronze, gold, ...) in the warehouse's target."""
+def materialize_table(
+    df: DataFrame, warehouse: Warehouse, name: str, schema: str, database: str | None = None
+) -> DataFrame:
+    """Full refresh of ``schema.name`` (bronze, gold, ...) in the warehouse's target, or in another ``database``."""
+    if database is not None:
+        warehouse = Warehouse(warehouse.spark, warehouse.root, warehouse.target, database)
     return warehouse.write(df, schema, name)
 
 
-def materialize_view(df: DataFrame, warehouse: Warehouse, name: str, schema: str = "silver") -> str:
-    """Publish ``df`` under the target's view name for ``schema.name`` without storing rows."""
-    return warehouse.publish_view(df, schema, name)
+def materialize_view(statement: str, warehouse: Warehouse, name: str, schema: str = "silver") -> str:
+    """Publish a SELECT statement under the target's view name for ``schema.name`` without storing rows.
+
+    The view looks up the tables that it names whenever it is queried, so their refreshes show through.
+    """
+    return warehouse.publish_view(statement, schema, name)
 
 
 def load_row_counts(tables: list[tuple[str, DataFrame]], name_column: str = "table_name") -> DataFrame:

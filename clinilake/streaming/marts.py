@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clinilake.operators import gold, history, quality
-from clinilake.operators.joins import bounded_broadcast
 from clinilake.schemas import CLAIM_STATUSES, PAYER_NAMES, ROSTER_CHANGES, ROSTER_COLUMNS
 from clinilake.sources.warehouse import RunLog, Warehouse
 from clinilake.streaming.incremental import RegionMonthlyMerger
@@ -36,12 +35,11 @@ def provider_visit_counts_stream(
     """Running visit counts per provider over streamed visits.
 
     The stream is enriched by a stream-static left join with the provider
-    roster (broadcast behind a size check) and aggregated by Spark's
-    stateful streaming aggregation; every micro-batch stores the complete
+    roster and aggregated by Spark's stateful streaming aggregation; every micro-batch stores the complete
     result (one row per provider) as a new version of
     ``gold.provider_visit_counts``.
     """
-    p = bounded_broadcast(providers_enriched.select("provider_id")).alias("p")
+    p = providers_enriched.select("provider_id").alias("p")
     v = visits.alias("v")
     enriched = v.join(p, F.col("v.provider_id") == F.col("p.provider_id"), "left").select(
         F.col("v.provider_id").alias("provider_id"), F.col("v.visit_status").alias("visit_status")

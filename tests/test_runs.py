@@ -8,7 +8,7 @@ import pytest
 
 from clinilake.plans.runs import MART_ORDER, TargetRun
 from clinilake.sources.tables import read_export, seed_csv_load, seed_parquet_load
-from clinilake.sources.warehouse import Warehouse
+from clinilake.sources.warehouse import Warehouse, materialize_table
 
 
 def _bag(df):
@@ -81,6 +81,30 @@ def test_landing_reports_rows_and_passes_new_columns_to_bronze(spark, small_dir,
         "region_id", "region_name", "state", "timezone", "network_tier"]
 
 
+def test_published_views_follow_a_bronze_refresh(spark, small_dir, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "s"), "dev")
+    run = TargetRun(spark, small_dir, wh)
+    run.land_raw()
+    run.load_region_seed()
+    run.refresh_bronze()
+    run.publish_silver()
+    for name, relation in run.model().silver_relations().items():
+        view = spark.table(wh.view_name("silver", name))
+        assert view.columns == relation.columns and _bag(view) == _bag(relation)
+    denied = wh.read("bronze", "bronze_insurance_claims").where("claim_status = 'Denied'")
+    wh.write(denied, "bronze", "bronze_insurance_claims")
+    for name in ("silver_claims", "silver_visit_claims"):
+        statuses = spark.table(wh.view_name("silver", name)).select("claim_status").distinct()
+        assert _bag(statuses) == [("Denied",)]
+
+
+def test_a_table_can_go_to_another_database(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "s"), "prod")
+    materialize_table(spark.range(3), wh, "numbers", "gold", database="finance")
+    assert not wh.exists("gold", "numbers")
+    assert Warehouse(spark, wh.root, "prod", "finance").read("gold", "numbers").count() == 3
+
+
 def test_sorted_marts_come_back_sorted(spark, small_dir, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "s"), "dev")
     run = TargetRun(spark, small_dir, wh)
