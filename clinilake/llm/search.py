@@ -9,6 +9,7 @@ statistics are those of all documents, so the best results of the shards can be
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ BEST = 10
 K1, B = 1.2, 0.75
 
 SHARD_DOCUMENTS = 4_096
+#: Queries that one task puts to a shard; more of them go to further tasks, each with its own copy of the shard.
+TASK_QUERIES = 1_024
 BLOCK = 64
 #: Terms, heaviest first, that give the first bound on the k-th score.
 FIRST_TERMS = 32
@@ -144,8 +147,9 @@ def _search(mean_words: float, k: int):
         if docs.num_rows and queries.num_rows:
             terms, counts = ([np.frombuffer(x, kind) for x in docs[name].to_pylist()] for name, kind in (("terms", np.int64), ("counts", np.int32)))
             shard = Shard(docs["doc_id"].to_numpy(), docs["words"].to_numpy(), terms, counts, mean_words)
-            for query, own, weights in zip(*(queries[name].to_pylist() for name in ("query_id", "terms", "weights"))):
-                ids, scores = shard.best(np.array(own), np.array(weights), k)
+            for query, own, weights in zip(*(queries[name] for name in ("query_id", "terms", "weights"))):
+                query = query.as_py()
+                ids, scores = shard.best(own.values.to_numpy(), weights.values.to_numpy(), k)
                 for name, values in (("query_id", np.full(len(ids), query)), ("doc_id", ids), ("score", scores)):
                     out[name].append(values)
         return pa.table({name: np.concatenate(values) for name, values in out.items()})
@@ -160,12 +164,15 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = BEST) -> DataFra
     its text count, as often as they occur. Words are separated by white space and common
     punctuation; A-Z count as a-z. Equal scores rank by doc_id. Null and empty texts find
     nothing and are not found, nor are rows without a doc_id; rows that repeat a doc_id are
-    ranked each. Other columns are ignored.
+    ranked each. Queries that repeat a doc_id are one query, in which a word counts as often
+    as in the row that has it most. Other columns are ignored.
     """
     vectors = stored(term_vectors(docs.where("doc_id is not null")).where("words > 0"))
     total, words = vectors.agg(F.count("*"), F.coalesce(F.avg("words"), F.lit(1.0))).first()
     shards = max(1, round(total / SHARD_DOCUMENTS))
-    asked = stored(_exploded(term_vectors(queries.where("doc_id is not null")).where("words > 0").withColumnRenamed("doc_id", "query_id")))
+    asked = term_vectors(queries.where("doc_id is not null")).where("words > 0").withColumnRenamed("doc_id", "query_id")
+    asked = stored(_exploded(asked).groupBy("query_id", "term").agg(F.max("count").alias("count")))
+    parts = max(1, math.ceil(asked.select("query_id").distinct().count() / TASK_QUERIES))
     frequencies = _frequencies(vectors).join(asked.select("term").distinct(), "term")
     weight = F.col("count") * F.log(1 + (total - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weighted = (
@@ -173,9 +180,12 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = BEST) -> DataFra
         .groupBy("query_id")
         .agg(F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("found"))
         .select("query_id", F.col("found.term").alias("terms"), F.col("found.weight").alias("weights"))
+        .withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int"))
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     )
-    placed = vectors.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
-    found = placed.groupBy("shard").cogroup(weighted.groupBy("shard")).applyInArrow(_search(words, k), "query_id long, doc_id long, score double")
+    placed = vectors.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    )
+    found = placed.groupBy("shard", "part").cogroup(weighted.groupBy("shard", "part")).applyInArrow(_search(words, k), "query_id long, doc_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")

@@ -1,6 +1,7 @@
 """Operators on documents, against plain versions of what they compute."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -141,6 +142,34 @@ def test_search_equals_scoring_every_document(make_docs, odd_texts):
     assert [(r.query_id, r["rank"], r.doc_id) for r in sorted(got)] == [(1, 1, 1), (1, 2, 2), (1, 3, 2), (7, 1, 7), (7, 2, 8), (7, 3, 13)]
 
 
+def test_search_over_many_shards_finds_the_best_by_bm25(make_docs, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_DOCUMENTS", 200)
+    monkeypatch.setattr(search, "TASK_QUERIES", 8)
+    rng = random.Random(4)
+    texts = {i: [f"w{int(rng.paretovariate(0.6)) % 3000}" for _ in range(rng.choice([5, 40, 300]))] for i in range(900)}
+    n, mean = len(texts), sum(map(len, texts.values())) / len(texts)
+    counts = {i: Counter(text) for i, text in texts.items()}
+    found_in = Counter(w for c in counts.values() for w in c)
+
+    def bm25(query, doc):
+        long = search.K1 * (1 - search.B + search.B * len(texts[doc]) / mean)
+        return sum(
+            times * math.log(1 + (n - found_in[w] + 0.5) / (found_in[w] + 0.5)) * counts[doc][w] * (search.K1 + 1) / (counts[doc][w] + long)
+            for w, times in counts[query].items() if w in counts[doc]
+        )
+
+    docs = make_docs([(i, " ".join(text)) for i, text in texts.items()])
+    queries = docs.where("doc_id % 30 = 0")
+    got = {}
+    for r in sorted(search.top_documents(docs, queries.union(queries)).collect()):
+        got.setdefault(r.query_id, []).append((r.doc_id, r.score))
+    assert sorted(got) == list(range(0, 900, 30))
+    for query, best in got.items():
+        scores = {doc: bm25(query, doc) for doc in texts}
+        assert [score for _, score in best] == pytest.approx(sorted(scores.values(), reverse=True)[: len(best)])
+        assert len(best) == search.BEST and all(scores[doc] == pytest.approx(score) for doc, score in best)
+
+
 @pytest.mark.parametrize("operator", [
     ngram_join.ngram_jaccard_groups, personal_data.personal_data_report, personal_data.mask_personal_data, secret_scan.secrets_report,
     license_scan.license_report, source_mix.mix_report, source_mix.mixed_documents, lambda docs: search.top_documents(docs, docs),
