@@ -23,6 +23,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--target", help="target in that folder, such as dev or prod")
     parser.add_argument("--run-id", help="name of the run to go on with")
     parser.add_argument("--rate", help="exchange rate from dollars to local currency")
+    parser.add_argument("--trial-rate", help="exchange rate tried out in dev")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
 
@@ -34,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in JOBS or not args.source_dir:
         parser.error("give a job name (see --list) and a source folder")
     spark = SparkSession.builder.appName(f"clinilake-{args.job}").getOrCreate()
-    where = {name: value for name in ("root", "target", "run_id", "rate") if (value := getattr(args, name))}
+    where = {name: value for name in ("root", "target", "run_id", "rate", "trial_rate") if (value := getattr(args, name))}
     df = JOBS[args.job](spark, args.source_dir, **where)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

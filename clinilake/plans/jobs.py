@@ -7,15 +7,19 @@ store tables in a target are in :mod:`clinilake.plans.runs`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clinilake.operators import analytics, approx, history, quality
+from clinilake.operators import analytics, approx, billing, cleaning, history, quality
 from clinilake.plans.model import ClinicModel
 from clinilake.sources.tables import ClinicSources, read_export
 
 # As-of date of the date checks and reports, and instant of the point-in-time roster.
 AS_OF = analytics.AS_OF
 ROSTER_AS_OF = "2025-07-01 00:00:00"
+# Last day whose visits and claims the run-off triangle counts.
+VALUED_ON = dt.date(2025, 12, 31)
 
 
 def _model(spark: SparkSession, source_dir: str) -> ClinicModel:
@@ -222,6 +226,34 @@ def frequent_diagnoses_approx(spark: SparkSession, source_dir: str) -> DataFrame
     return approx.frequent_diagnoses_approx(_model(spark, source_dir).bronze_patient_visits, 0.05)
 
 
+# -- cleaned tables and month-end billing ---------------------------------------
+def clean_insurance_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.clean_insurance_claims(_model(spark, source_dir).bronze_insurance_claims)
+
+
+def clean_patient_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.clean_patient_visits(_model(spark, source_dir).bronze_patient_visits)
+
+
+def provider_specialty_cleanup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.provider_specialty_cleanup(_model(spark, source_dir).bronze_providers)
+
+
+def claim_reversal_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    adjustments = read_export(spark, source_dir, "claim_adjustments")
+    return billing.claim_reversal_pairs(_model(spark, source_dir).bronze_insurance_claims, adjustments)
+
+
+def claims_run_off_triangle(spark: SparkSession, source_dir: str) -> DataFrame:
+    claims, visits = clean_insurance_claims(spark, source_dir), clean_patient_visits(spark, source_dir)
+    return billing.claims_run_off_triangle(claims, visits, VALUED_ON)
+
+
+def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    claims, visits = clean_insurance_claims(spark, source_dir), clean_patient_visits(spark, source_dir)
+    return billing.revenue_restatement(_model(spark, source_dir).silver_visit_claims, claims, visits)
+
+
 # -- data checks ------------------------------------------------------------
 def _relations(m: ClinicModel) -> dict[str, DataFrame]:
     rel = {

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinilake.functions.metrics import EXCHANGE_RATE_TO_LOCAL
-from clinilake.operators import bronze, gold, history, quality
+from clinilake.operators import billing, bronze, gold, history, quality
 from clinilake.plans.model import ClinicModel
 from clinilake.plans.silver_views import SILVER_VIEWS
 from clinilake.schemas import RAW_TABLES, REGION_LOOKUP, ROSTER_CHANGES
@@ -38,6 +38,8 @@ from clinilake.sources.warehouse import (
 )
 
 AS_OF = "2026-01-01"
+# Exchange rate tried out in dev before a release.
+TRIAL_RATE = Decimal("11.50")
 # Calendar days of the roster change feed replayed between two stored history versions.
 REPLAY_DAYS_PER_CHUNK = 92
 RAW_EXPORTS = ("providers", "patient_visits", "insurance_claims")
@@ -134,14 +136,15 @@ class TargetRun:
             views.append((name, self.spark.table(materialize_view(statement.format(**names), self.wh, name))))
         return load_row_counts(views, "view_name")
 
-    def refresh_gold(self) -> DataFrame:
-        """Build and store the four gold marts; the revenue and monthly marts are stored sorted."""
+    def refresh_gold(self, database: str | None = None) -> DataFrame:
+        """Build and store the four gold marts, in ``database`` if one is named; all but the first are stored sorted."""
         def run():
             model = self.model()
             for name, df in model.gold_marts().items():
-                materialize_table(df, self.wh, name, "gold")
+                materialize_table(df, self.wh, name, "gold", database)
         self._step("gold_refresh", run)
-        return load_row_counts([(n, self.wh.read("gold", n)) for n in MART_ORDER], "mart")
+        place = Warehouse(self.spark, self.wh.root, self.wh.target, database) if database else self.wh
+        return load_row_counts([(n, place.read("gold", n)) for n in MART_ORDER], "mart")
 
     def mart(self, name: str) -> DataFrame:
         stored = self.wh.read("gold", name)
@@ -255,6 +258,33 @@ class TargetRun:
             self.log.mark(f"replay_through:{chunk[-1].isoformat()}")
         return self.wh.read("snapshots", "provider_roster")
 
+    def follow_deliveries(self, changes: DataFrame, deliveries: DataFrame) -> DataFrame:
+        """Carry the roster history on by one run for each delivery of changes that is new to this target.
+
+        A run applies all changes delivered so far, so a late one never replaces a later value,
+        and merges the roster into the stored history.  Finished deliveries are recorded;
+        repeating one that was stored but not recorded changes nothing.  The quarantine holds
+        the rows that the latest run refused.
+        """
+        log = self.log or RunLog(self.wh, "deliveries")
+        roster = history.backfill_updated_at(read_export(self.spark, self.source_dir, "providers"))
+        if not self.wh.exists("snapshots", "provider_roster"):
+            self.wh.write(history.scd2_initial(history.split_snapshot_source(roster)[0]), "snapshots", "provider_roster")
+        # One row per file of the feed.
+        files = sorted(r.delivered_at for r in deliveries.select("delivered_at").distinct().collect())
+        pending = [at for at in files if not log.is_done(f"delivery:{at.isoformat()}")]
+        if pending:
+            delivered = self.wh.write(changes.join(deliveries, "change_seq"), "work", "delivered_changes")
+        for at in pending:
+            so_far = delivered.where(F.col("delivered_at") <= F.lit(at).cast("timestamp_ntz")).select(*changes.columns)
+            clean, refused = history.split_snapshot_source(history.apply_roster_changes(roster, so_far))
+            if at == pending[-1]:
+                self.wh.write(refused, "quarantine", "provider_roster_source")
+            merged = history.scd2_merge(self.wh.read("snapshots", "provider_roster"), clean)
+            self.wh.write(merged, "snapshots", "provider_roster")
+            log.mark(f"delivery:{at.isoformat()}")
+        return self.wh.read("snapshots", "provider_roster")
+
     # -- the whole night ------------------------------------------------------
     def nightly(self, fail_on_error: bool = False) -> DataFrame:
         """Land, seed, bronze, silver, gold, checks, roster history; returns the check report."""
@@ -373,6 +403,44 @@ def roster_change_replay(spark: SparkSession, source_dir: str, run_id: str = "re
     return run.replay_roster_history()
 
 
+def roster_history_across_runs(spark: SparkSession, source_dir: str, run_id: str = "deliveries", **where: str) -> DataFrame:
+    run = target_run(spark, source_dir, "roster_history_across_runs", run_id=run_id, **where)
+    return run.follow_deliveries(*(read_export(spark, source_dir, name) for name in ("roster_changes", "roster_deliveries")))
+
+
+def dev_prod_revenue_comparison(
+    spark: SparkSession, source_dir: str, root: str | None = None, rate: Decimal = EXCHANGE_RATE_TO_LOCAL, trial_rate: Decimal = TRIAL_RATE
+) -> DataFrame:
+    """The region revenue mart stored in prod with the current rate and in dev with a trial rate, side by side."""
+    root = root or f"{default_root(spark)}/rates-{uuid.uuid4().hex[:12]}"
+    prod, dev = (
+        _stored_mart(spark, source_dir, "gold_region_revenue", root=root, target=target, rate=r)
+        for target, r in (("prod", rate), ("dev", trial_rate))
+    )
+    return billing.compare_region_revenue(prod, dev)
+
+
+def reporting_database_build(spark: SparkSession, source_dir: str, root: str | None = None, database: str = "reporting") -> DataFrame:
+    """All models of prod, its gold marts in a database of their own; one row per model says where it went."""
+    run = target_run(spark, source_dir, "reporting_database_build", root, "prod")
+    run.land_raw()
+    run.load_region_seed()
+    own = run.wh.target
+    built = [
+        (run.refresh_bronze(), own, "bronze", "table"),
+        (run.publish_silver(), own, "silver", "view"),
+        (run.refresh_gold(database), database, "gold", "table"),
+    ]
+    parts = [
+        counts.select(
+            F.col(counts.columns[0]).alias("model"), F.lit(place).alias("database_name"),
+            F.lit(schema).alias("schema_name"), F.lit(kind).alias("kind"), "row_count",
+        )
+        for counts, place, schema, kind in built
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def gold_provider_performance(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:
     return _stored_mart(spark, source_dir, "gold_provider_performance", **where)
 

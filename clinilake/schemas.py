@@ -65,12 +65,21 @@ ROSTER_CHANGES = T.StructType(
     ]
 )
 
+ROSTER_DELIVERIES = T.StructType(
+    [
+        T.StructField("change_seq", T.LongType()),
+        T.StructField("delivered_at", T.TimestampNTZType()),
+    ]
+)
+
 RAW_TABLES = {
     "providers": PROVIDERS,
     "patient_visits": PATIENT_VISITS,
     "insurance_claims": INSURANCE_CLAIMS,
     "region_lookup": REGION_LOOKUP,
     "roster_changes": ROSTER_CHANGES,
+    "roster_deliveries": ROSTER_DELIVERIES,
+    "claim_adjustments": INSURANCE_CLAIMS,
 }
 
 # Columns of a roster history version: the eight roster columns and the

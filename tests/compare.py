@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("providers", "patient_visits", "insurance_claims", "region_lookup", "roster_changes")
+TABLES = ("providers", "patient_visits", "insurance_claims", "region_lookup", "roster_changes", "roster_deliveries", "claim_adjustments")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
