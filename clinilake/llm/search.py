@@ -1,16 +1,19 @@
 """Exact top-k search by BM25 over an inverted index in shards.
 
-Each shard holds the postings of its documents, with the largest contribution of every
-term to any document of a block. A query first scores the documents that share its
-heaviest terms, which gives a score that the k-th best result has at least. Documents
-whose bound, from block maxima, stays below it are never scored in full. Term and length
-statistics are those of all documents, so the best results of the shards can be merged.
+Each task reads its documents in shards. A shard holds the postings of its documents, with
+the largest contribution of every term to any document of a block. A query first scores the
+documents that share its heaviest terms, which, with the best results of earlier shards,
+gives a score that the k-th best result has at least. Documents whose bound, from block
+maxima, stays below it are never scored in full. Term and length statistics are those of
+all documents, so the best results of the tasks can be merged. Queries go to the documents
+in blocks of bounded size; the documents are not moved.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +26,9 @@ from clinilake.llm.text import WHITE_SPACE, byte_set, hashed_words, slices, utf8
 BEST = 10
 K1, B = 1.2, 0.75
 
-SHARD_DOCUMENTS = 4_096
-#: Queries that one task puts to a shard; more of them go to further tasks, each with its own copy of the shard.
-TASK_QUERIES = 1_024
+#: Distinct terms, summed over its documents, after which a shard is full, and over the queries of a block.
+SHARD_TERMS = 1_000_000
+QUERY_TERMS = 500_000
 BLOCK = 64
 #: Terms, heaviest first, that give the first bound on the k-th score.
 FIRST_TERMS = 32
@@ -54,14 +57,19 @@ def term_vectors(docs: DataFrame) -> DataFrame:
 
 
 def _frequencies(vectors: DataFrame) -> DataFrame:
-    """``(term, n)``: in how many documents each term occurs."""
+    """``(term, n, words)``: in how many documents each term occurs; a null term counts all documents and words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 0):
-            terms, n = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(n)], ["term", "n"])
+        for batch in slices(batches, 1):
+            terms, n = np.unique(np.frombuffer(b"".join(batch.column(1).to_pylist()), np.int64), return_counts=True)
+            every = np.append(np.zeros(len(terms), bool), True)
+            words = np.where(every, np.asarray(batch.column(0)).sum(), 0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(terms, 0), mask=every), pa.array(np.append(n, batch.num_rows)), pa.array(words)], ["term", "n", "words"]
+            )
 
-    return vectors.select("terms").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    counted = vectors.select("words", "terms").mapInArrow(run, "term long, n long, words long")
+    return counted.groupBy("term").agg(F.sum("n").alias("n"), F.sum("words").alias("words"))
 
 
 def _exploded(queries: DataFrame) -> DataFrame:
@@ -113,19 +121,20 @@ class Shard:
         at, sizes = self._rows(self.doc_ends, docs)
         return np.bincount(np.repeat(np.arange(len(docs)), sizes), self.weights[self.doc_terms[at]] * self.doc_parts[at], len(docs))
 
-    def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best documents (those of equal score by id)."""
+    def best(self, terms: np.ndarray, weights: np.ndarray, k: int, found: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best documents of this shard and those ``found`` before (equal scores by id)."""
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         known = self.terms[at] == terms
         at, weights = at[known], weights[known]
         if not len(at):
-            return self.ids[:0], np.zeros(0)
+            return found
         self.weights[at] = weights
         heavy = np.argsort(-weights * self.most[at], kind="stable")
         at, weights = at[heavy], weights[heavy]
         partial = self._sum(at[:FIRST_TERMS], weights[:FIRST_TERMS])
         first = np.argpartition(-partial, min(k, len(partial)) - 1)[:k]
-        least = self._full(first).min() * (1 - 1e-9) if len(first) == k else 0.0
+        least = found[1][-1] if len(found[1]) == k else 0.0
+        least = max(least, self._full(first).min() if len(first) == k else 0.0) * (1 - 1e-9)
         # The lightest terms that together can't reach the bound need no postings.
         rest = np.cumsum((weights * self.most[at])[::-1])[::-1]
         light = max(FIRST_TERMS, int(np.searchsorted(-rest, -least, "right")))
@@ -134,25 +143,47 @@ class Shard:
         entries, sizes = self._rows(self.block_ends, at[light:])
         bound = np.bincount(self.block[entries], self.block_most[entries] * np.repeat(weights[light:], sizes), len(self.ids) // BLOCK + 1)
         chosen = np.flatnonzero(partial + bound[np.arange(len(partial)) // BLOCK] >= least)
-        scores = self._full(chosen)
+        if (self.doc_ends[chosen + 1] - self.doc_ends[chosen]).sum() > (self.ends[at[light:] + 1] - self.ends[at[light:]]).sum():
+            # So many are left that the postings of the light terms are the shorter way.
+            partial += self._sum(at[light:], weights[light:])
+            if len(partial) > k:
+                least = max(least, np.partition(partial, -k)[-k] * (1 - 1e-9))
+            chosen = np.flatnonzero(partial >= least)
+        ids, scores = np.concatenate((found[0], self.ids[chosen])), np.concatenate((found[1], self._full(chosen)))
         self.weights[at] = 0
-        order = np.lexsort((self.ids[chosen], -scores))[:k]
+        order = np.lexsort((ids, -scores))[:k]
         order = order[scores[order] > 0]
-        return self.ids[chosen[order]], scores[order]
-
-
-def _search(mean_words: float, k: int):
-    def run(docs: pa.Table, queries: pa.Table) -> pa.Table:
-        out: dict[str, list] = {"query_id": [np.zeros(0, np.int64)], "doc_id": [np.zeros(0, np.int64)], "score": [np.zeros(0)]}
-        if docs.num_rows and queries.num_rows:
-            terms, counts = ([np.frombuffer(x, kind) for x in docs[name].to_pylist()] for name, kind in (("terms", np.int64), ("counts", np.int32)))
-            shard = Shard(docs["doc_id"].to_numpy(), docs["words"].to_numpy(), terms, counts, mean_words)
-            for query, own, weights in zip(*(queries[name] for name in ("query_id", "terms", "weights"))):
-                query = query.as_py()
-                ids, scores = shard.best(own.values.to_numpy(), weights.values.to_numpy(), k)
-                for name, values in (("query_id", np.full(len(ids), query)), ("doc_id", ids), ("score", scores)):
-                    out[name].append(values)
-        return pa.table({name: np.concatenate(values) for name, values in out.items()})
+        return ids[order], scores[order]
+
+
+def _shards(batches: Iterator[pa.RecordBatch], mean_words: float) -> Iterator[Shard]:
+    """The documents of term vectors in shards."""
+    ids, words, terms, counts, size = [], [], [], [], 0
+    for batch in batches:
+        for doc, length, own, times in zip(*(column.to_pylist() for column in batch.columns)):
+            ids.append(doc)
+            words.append(length)
+            terms.append(np.frombuffer(own, np.int64))
+            counts.append(np.frombuffer(times, np.int32))
+            size += len(terms[-1])
+            if size >= SHARD_TERMS:
+                yield Shard(np.array(ids), np.array(words), terms, counts, mean_words)
+                ids, words, terms, counts, size = [], [], [], [], 0
+    if ids:
+        yield Shard(np.array(ids), np.array(words), terms, counts, mean_words)
+
+
+def _search(queries: pa.Table, mean_words: float, k: int):
+    """A task's search for the best ``k`` of its documents for each query."""
+    names = queries["query_id"].to_pylist()
+    asked = [(own.values.to_numpy(), weights.values.to_numpy()) for own, weights in zip(queries["terms"], queries["weights"])]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = [(np.zeros(0, np.int64), np.zeros(0))] * len(asked)
+        for shard in _shards(batches, mean_words):
+            best = [shard.best(*query, k, found) for query, found in zip(asked, best)]
+        for name, (ids, scores) in zip(names, best):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), name)), pa.array(ids), pa.array(scores)], ["query_id", "doc_id", "score"])
 
     return run
 
@@ -167,25 +198,23 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = BEST) -> DataFra
     ranked each. Queries that repeat a doc_id are one query, in which a word counts as often
     as in the row that has it most. Other columns are ignored.
     """
-    vectors = stored(term_vectors(docs.where("doc_id is not null")).where("words > 0"))
-    total, words = vectors.agg(F.count("*"), F.coalesce(F.avg("words"), F.lit(1.0))).first()
-    shards = max(1, round(total / SHARD_DOCUMENTS))
+    vectors = term_vectors(docs.where("doc_id is not null")).where("words > 0")
+    frequencies = stored(_frequencies(vectors))
+    total, words = frequencies.where("term is null").agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
     asked = term_vectors(queries.where("doc_id is not null")).where("words > 0").withColumnRenamed("doc_id", "query_id")
     asked = stored(_exploded(asked).groupBy("query_id", "term").agg(F.max("count").alias("count")))
-    parts = max(1, math.ceil(asked.select("query_id").distinct().count() / TASK_QUERIES))
-    frequencies = _frequencies(vectors).join(asked.select("term").distinct(), "term")
+    blocks = max(1, math.ceil(asked.count() / QUERY_TERMS))
     weight = F.col("count") * F.log(1 + (total - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    weighted = (
+    weighted = stored(
         asked.join(frequencies, "term")
         .groupBy("query_id")
         .agg(F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("found"))
         .select("query_id", F.col("found.term").alias("terms"), F.col("found.weight").alias("weights"))
-        .withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    )
-    placed = vectors.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")).withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     )
-    found = placed.groupBy("shard", "part").cogroup(weighted.groupBy("shard", "part")).applyInArrow(_search(words, k), "query_id long, doc_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    found = []
+    for block in range(blocks):  # the driver holds one block of queries at a time
+        some = weighted.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow()
+        best = vectors.mapInArrow(_search(some, words / max(total, 1), k), "query_id long, doc_id long, score double")
+        found.append(stored(best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)))
+    return reduce(DataFrame.unionByName, found).select("query_id", "rank", "doc_id", "score")

@@ -143,8 +143,8 @@ def test_search_equals_scoring_every_document(make_docs, odd_texts):
 
 
 def test_search_over_many_shards_finds_the_best_by_bm25(make_docs, monkeypatch):
-    monkeypatch.setattr(search, "SHARD_DOCUMENTS", 200)
-    monkeypatch.setattr(search, "TASK_QUERIES", 8)
+    monkeypatch.setattr(search, "SHARD_TERMS", 5_000)
+    monkeypatch.setattr(search, "QUERY_TERMS", 1_000)
     rng = random.Random(4)
     texts = {i: [f"w{int(rng.paretovariate(0.6)) % 3000}" for _ in range(rng.choice([5, 40, 300]))] for i in range(900)}
     n, mean = len(texts), sum(map(len, texts.values())) / len(texts)
