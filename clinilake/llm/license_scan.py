@@ -8,7 +8,11 @@ phrases that mark a licence by themselves.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
+from functools import cache, lru_cache
+from importlib import resources
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,23 +24,71 @@ from clinilake.llm.text import byte_set, hashed_words, slices, utf8
 #: Phrases that mark a licence wherever they stand, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Opening sentences of common licence notices, with their labels.
-TEMPLATES = {
-    "apache-2.0": "Licensed under the Apache License, Version 2.0.",
+#: Opening sentences of licences and of their notices, with their labels.
+OPENINGS = {
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "gpl-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+    "lgpl": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+    "agpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     "unlicense": "This is free and unencumbered software released into the public domain.",
-    "cc-by-nc": "Licensed under CC BY-NC 4.0.",
 }
 
-#: Words that a run must have to count, words of a template that a chain may skip, and the
-#: part of a template that must be covered.
+#: Names that mark a licence wherever they stand, with their labels.
+NAMES = {
+    "apache-2.0": ("Apache License Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0 License", "Apache Software License 2.0"),
+    "apache-1.1": ("Apache License Version 1.1", "Apache License 1.1", "Apache Software License Version 1.1"),
+    "mit": ("MIT License", "MIT Licence", "MIT/X11 License", "MIT-style License", "Expat License"),
+    "bsd": ("BSD License", "BSD Licence", "BSD-style License", "BSD 2-Clause", "BSD 3-Clause", "2-Clause BSD", "3-Clause BSD"),
+    "lgpl": ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL"),
+    "agpl": ("GNU Affero General Public License", "GNU AGPL"),
+    "gpl-notice": ("GNU GPL",),
+    "mpl-2.0": ("Mozilla Public License Version 2.0", "Mozilla Public License v. 2.0", "Mozilla Public License 2.0"),
+    "isc": ("ISC License", "ISC Licence"),
+    "unlicense": ("The Unlicense", "free and unencumbered software"),
+    "cc0": ("CC0 1.0", "Creative Commons Zero"),
+    "cc-by": ("Creative Commons Attribution",),
+    "cc-by-sa": ("CC BY-SA", "Creative Commons Attribution-ShareAlike"),
+    "cc-by-nd": ("CC BY-ND", "Creative Commons Attribution-NoDerivatives", "Creative Commons Attribution-NoDerivs"),
+    "cc-by-nc": ("CC BY-NC", "Creative Commons Attribution-NonCommercial"),
+    "cc-by-nc-sa": ("CC BY-NC-SA", "Creative Commons Attribution-NonCommercial-ShareAlike"),
+    "cc-by-nc-nd": ("CC BY-NC-ND", "Creative Commons Attribution-NonCommercial-NoDerivatives", "Creative Commons Attribution-NonCommercial-NoDerivs"),
+}
+
+#: Short names that mark a licence only after one of the ``LEADS``, with their labels.
+SHORT_NAMES = {
+    "apache-2.0": ("Apache License", "Apache 2.0", "Apache-2"),
+    "apache-1.1": ("Apache License Version 1.1", "Apache License 1.1", "Apache 1.1"),
+    "mit": ("MIT",),
+    "bsd": ("BSD",),
+    "gpl-notice": ("GPL", "GPLv2", "GPLv3"),
+    "lgpl": ("LGPL", "LGPLv2", "LGPLv3"),
+    "agpl": ("AGPL", "AGPLv3"),
+    "mpl-2.0": ("MPL 2.0", "MPLv2", "Mozilla Public License"),
+    "mpl-1.1": ("MPL 1.1", "Mozilla Public License Version 1.1", "Mozilla Public License 1.1"),
+    "isc": ("ISC",),
+    "unlicense": ("Unlicense",),
+    "cc0": ("CC0",),
+}
+LEADS = ("under", "under the", "terms of the", "license", "licence", "license identifier")
+
+#: Files with full licence texts, with their labels.
+FULL_TEXTS = {
+    "apache-2.0": ("apache-2.0",), "mit": ("mit",), "bsd": ("bsd",), "gpl": ("gpl-2", "gpl-3"), "lgpl": ("lgpl-2.1", "lgpl-3"),
+    "mpl-2.0": ("mpl-2.0",), "isc": ("isc",), "unlicense": ("unlicense",), "cc0": ("cc0",), "artistic": ("artistic",), "gfdl": ("gfdl",),
+}
+
+#: Words that a run must have to count, words of a text that a chain may skip, and the part
+#: of a template that must be covered. Templates of fewer than ``SHORT`` words must be covered
+#: whole, since any of their words may name the licence. In others, one run must have
+#: ``TELLING`` words that follow each other in no other licence.
 LEAST_RUN = 3
 GAP = 5
 COVERED = 0.4
+SHORT = 10
+TELLING = 6
 
 #: All ASCII characters but letters and digits separate words.
 _BREAKS = byte_set(bytes(b for b in range(128) if not chr(b).isalnum()))
@@ -46,6 +98,31 @@ def _words(text: str) -> list[int]:
     return hashed_words(*utf8(pa.array([text])), _BREAKS)[0].tolist()
 
 
+def _paragraphs(text: str) -> Iterator[str]:
+    """Paragraphs and numbered items of a text; headings and other short ones go with the next."""
+    held = ""
+    for part in re.split(r"\n\s*\n|\n(?=\s*[0-9]+\. )", text):
+        held = f"{held} {part}"
+        if len(_words(held)) >= SHORT:
+            yield held
+            held = ""
+
+
+@cache
+def common_templates() -> dict[str, tuple[str, ...]]:
+    """Names, opening sentences and all paragraphs of common licences, by label."""
+    found: dict[str, dict[str, None]] = {label: {text: None} for label, text in OPENINGS.items()}
+    for label, names in NAMES.items():
+        found.setdefault(label, {}).update(dict.fromkeys(f"{lead} {name}" for name in names for lead in ("", *LEADS)))
+    for label, names in SHORT_NAMES.items():
+        found.setdefault(label, {}).update(dict.fromkeys(f"{lead} {name}" for name in names for lead in LEADS))
+    for label, files in FULL_TEXTS.items():
+        for file in files:
+            text = resources.files("clinilake.llm").joinpath("licenses", f"{file}.txt").read_text("utf-8")
+            found.setdefault(label, {}).update(dict.fromkeys(_paragraphs(text)))
+    return {label: tuple(texts) for label, texts in found.items()}
+
+
 class Automaton:
     """Generalised suffix automaton of word sequences."""
 
@@ -110,22 +187,45 @@ class Automaton:
             yield state, length
 
 
+class Span(NamedTuple):
+    """Words ``first`` to ``last`` of a text, of which ``words`` are the part ``covered`` of a template."""
+
+    first: int
+    last: int
+    words: int
+    covered: float
+    label: str
+
+
+class _Chain(NamedTuple):
+    first: int
+    last: int
+    end: int
+    words: int
+    telling: bool
+
+
 class LicenseScanner:
     """Finds phrases and covered templates in batches of texts."""
 
-    def __init__(self, phrases: dict[str, str], templates: dict[str, str]):
-        self.labels = [*phrases.values(), *templates]
-        self.sequences = [_words(text) for text in (*phrases, *templates.values())]
+    def __init__(self, phrases: dict[str, str], templates: dict[str, Sequence[str]]):
+        self.labels = [*phrases.values(), *(label for label, texts in templates.items() for _ in texts)]
+        self.sequences = [_words(text) for text in (*phrases, *(text for texts in templates.values() for text in texts))]
         self.phrases = len(phrases)
         self.automaton = Automaton(self.sequences)
+        #: For each state whether its words stand in templates of one licence only.
+        self.telling = [len({self.labels[number] for number, _ in places if number >= self.phrases}) == 1 for places in self.automaton.places]
         pairs = {pair for words in self.sequences for pair in zip(words, words[1:])}
-        self.known = np.array(sorted({w for pair in pairs for w in pair}), np.uint64)
+        self.known = np.array(sorted({w for words in self.sequences for w in words}), np.uint64)
         self.pairs = np.zeros((len(self.known) + 1, len(self.known) + 1), bool)
-        for pair in pairs:
-            self.pairs[tuple(np.searchsorted(self.known, np.array(pair, np.uint64)))] = True
+        self.pairs[tuple(np.searchsorted(self.known, np.array(sorted(pairs), np.uint64)).T)] = True
+        self.whole_pairs = np.array([self._pair(np.searchsorted(self.known, np.array(words, np.uint64))) for words in self.sequences if len(words) == 2], np.int64)
+
+    def _pair(self, at: np.ndarray) -> np.ndarray:
+        return at[0] * len(self.pairs) + at[1]
 
-    def scan(self, column: pa.Array) -> Iterator[tuple[int, list[int], set[str], set[str], float]]:
-        """Per text: words, starts of phrases, their labels, the templates' labels, and the score."""
+    def scan(self, column: pa.Array) -> Iterator[tuple[int, list[int], set[str], list[Span], float]]:
+        """Per text: words, starts of phrases, their labels, the covered spans, and the score."""
         words, bounds = hashed_words(*utf8(column), _BREAKS)
         at = np.minimum(np.searchsorted(self.known, words), len(self.known) - 1)
         at[self.known[at] != words] = len(self.known)
@@ -134,59 +234,96 @@ class LicenseScanner:
         inside[bounds[(bounds < len(words))]] = False
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         runs = edges.reshape(-1, 2)  # first word of a run, and the last one
+        runs = runs[(runs[:, 1] - runs[:, 0] + 1 >= LEAST_RUN) | np.isin(self._pair(at[runs].T), self.whole_pairs)]
         first_run = np.searchsorted(runs[:, 0], bounds)
         for text in range(len(bounds) - 1):
             own = runs[first_run[text] : first_run[text + 1]].tolist()
             yield (int(bounds[text + 1] - bounds[text]), *self._text(words, int(bounds[text]), own))
 
-    def _text(self, words: np.ndarray, offset: int, runs: list[list[int]]) -> tuple[list[int], set[str], set[str], float]:
-        starts, marks, found = [], set(), []
+    def _text(self, words: np.ndarray, offset: int, runs: list[list[int]]) -> tuple[list[int], set[str], list[Span], float]:
+        starts, marks, found, spans = [], set(), [], []
         for lo, hi in runs:
             previous = (0, 0)
             for place, (state, length) in enumerate([*self.automaton.matches(words[lo : hi + 1].tolist()), (0, 0)], lo - offset):
                 for number in self.automaton.whole[state]:
                     size = len(self.sequences[number])
-                    if number < self.phrases and size <= length:
+                    if size > length:
+                        continue
+                    if number < self.phrases:
                         starts.append(place - size + 1)
                         marks.add(self.labels[number])
+                    else:
+                        spans.append(Span(place - size + 1, place, size, 1.0, self.labels[number]))
                 if length <= previous[1] and previous[1] >= LEAST_RUN:  # the longest match of a run ended one word before
-                    found += [(number, place - 1, end, previous[1]) for number, end in self.automaton.places[previous[0]] if number >= self.phrases]
+                    telling = previous[1] >= TELLING and self.telling[previous[0]]
+                    found += [
+                        (number, _Chain(place - previous[1], place - 1, end, previous[1], telling))
+                        for number, end in self.automaton.places[previous[0]]
+                        if number >= self.phrases and len(self.sequences[number]) >= SHORT
+                    ]
                 previous = state, length
-        covered = self._chains(found)
-        labels = {self.labels[number] for number, part in covered.items() if part >= COVERED}
-        return sorted(starts), marks, labels, 1.0 if starts else max([0.0, *covered.values()])
-
-    def _chains(self, found: list[tuple[int, int, int, int]]) -> dict[int, float]:
-        """For each template the largest part that a chain of its matches covers, in the same order in both."""
-        best: dict[int, float] = {}
-        chains: dict[int, tuple[int, int, int]] = {}
-        for number, place, end, length in sorted(found):
-            last_place, last_end, covered = chains.get(number, (-1, 0, 0))
-            follows = end > last_end and place - length - last_place <= GAP and covered
-            total = covered + min(length, end - last_end) if follows else length
-            chains[number] = place, end, total
-            best[number] = max(best.get(number, 0.0), min(1.0, total / len(self.sequences[number])))
-        return best
-
-
-def license_report(docs: DataFrame, phrases: dict[str, str] | None = None, templates: dict[str, str] | None = None) -> DataFrame:
+        spans += self._chains(found)
+        score = 1.0 if starts else max((span.covered for span in spans), default=0.0)
+        return sorted(starts), marks, _set_apart([span for span in spans if span.covered >= COVERED]), score
+
+    def _chains(self, found: list[tuple[int, _Chain]]) -> Iterator[Span]:
+        """The parts of templates that chains of matches cover, in the same order in both."""
+        chains: dict[int, list[_Chain]] = {}
+        for number, match in sorted(found, key=lambda f: (f[1].last, f[1].end)):
+            near = [c for c in chains.get(number, ()) if match.first - c.last - 1 <= GAP]
+            best = match
+            for chain in near:
+                more = min(match.words, match.last - chain.last, match.end - chain.end)
+                if more > 0 and chain.words + more > best.words:
+                    best = _Chain(chain.first, match.last, match.end, chain.words + more, chain.telling or match.telling)
+            chains[number] = [*near, best]
+            if best.telling:
+                yield Span(best.first, best.last, best.words, best.words / len(self.sequences[number]), self.labels[number])
+
+
+def _set_apart(spans: list[Span]) -> list[Span]:
+    """The spans without those that lie in one that explains as many words or more.
+
+    Of equal words, those that are the larger part of a template count. Words that two
+    licences explain equally well tell neither.
+    """
+    places: dict[tuple[int, int], list[Span]] = {}
+    for span in spans:
+        places.setdefault((span.first, span.last), []).append(span)
+    kept, around = [], []
+    for first, last in sorted(places, key=lambda p: (p[0], -p[1])):
+        best = max(places[first, last], key=lambda s: (s.words, s.covered))
+        around = [s for s in around if s.last >= first]
+        if not any(s.last >= last and (s.words, s.covered) >= (best.words, best.covered) for s in around):
+            around.append(best)
+            if len({s.label for s in places[first, last] if (s.words, s.covered) == (best.words, best.covered)}) == 1:
+                kept.append(best)
+    return kept
+
+
+@lru_cache(maxsize=2)
+def _scanner(phrases: tuple[tuple[str, str], ...], templates: tuple[tuple[str, tuple[str, ...]], ...]) -> LicenseScanner:
+    return LicenseScanner(dict(phrases), dict(templates))
+
+
+def license_report(docs: DataFrame, phrases: dict[str, str] | None = None, templates: dict[str, Sequence[str]] | None = None) -> DataFrame:
     """Licence marks of each row of ``docs(doc_id, text, ...)``.
 
     ``n_words`` counts words of letters and digits (A-Z as a-z; characters beyond ASCII belong
     to words); ``n_base`` the places of phrases, ``first_word`` and ``last_word`` their first
     and last start; ``base_labels`` their labels, ``labels`` also those of templates of which
-    enough is covered, both sorted and joined by commas; ``score`` is 1 with a phrase, else
-    the largest part of a template covered. Null and empty texts have no words. Repeated rows
+    enough is covered by words that set the licence apart from others, both sorted and joined
+    by commas; ``score`` is 1 with a phrase, else the largest part of a template so covered. Null and empty texts have no words. Repeated rows
     and rows without a doc_id are kept; other columns are ignored.
     """
-    phrases, templates = phrases or PHRASES, templates or TEMPLATES
+    known = tuple((phrases or PHRASES).items()), tuple((label, tuple(texts)) for label, texts in (templates or common_templates()).items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = LicenseScanner(phrases, templates)
+        scanner = _scanner(*known)
         for batch in slices(batches, 1):
             rows = [
-                (n, len(starts), starts[0] if starts else None, starts[-1] if starts else None, ",".join(sorted(marks)), ",".join(sorted(marks | labels)), score)
-                for n, starts, marks, labels, score in scanner.scan(batch.column(1))
+                (n, len(starts), starts[0] if starts else None, starts[-1] if starts else None, ",".join(sorted(marks)), ",".join(sorted(marks | {span.label for span in spans})), score)
+                for n, starts, marks, spans, score in scanner.scan(batch.column(1))
             ]
             columns = list(zip(*rows)) or [()] * 7
             kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]

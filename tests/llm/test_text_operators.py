@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -97,6 +98,23 @@ def test_licence_phrases_and_templates(make_docs, odd_texts):
     assert got[4].n_words == 0 and got[11].n_words == 120_000
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Released under the MIT License.", "mit"),
+    ("SPDX-License-Identifier: MIT", "mit"),
+    ("Licensed under CC BY 4.0", "cc-by"),
+    ("Licensed under CC BY-NC 4.0.", "cc-by,cc-by-nc"),
+    ("Licensed under CC BY-NC-SA 4.0.", "cc-by,cc-by-nc-sa"),
+    ("The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.", "mit"),
+    ("Neither the name of the University nor the names of its contributors may be used to endorse or promote products", "bsd"),
+    ("made available under the terms of the Eclipse Public License v. 2.0", ""),
+    ("We permit you to use the terms of the software", ""),
+])
+def test_each_licence_is_told_from_the_others(text, labels):
+    scanner = license_scan.LicenseScanner(license_scan.PHRASES, license_scan.common_templates())
+    [(_, _, marks, spans, _)] = scanner.scan(pa.array([text]))
+    assert ",".join(sorted(marks | {span.label for span in spans})) == labels
+
+
 def test_token_ids_equal_those_of_the_library(make_docs, odd_texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
