@@ -224,8 +224,8 @@ class LicenseScanner:
     def _pair(self, at: np.ndarray) -> np.ndarray:
         return at[0] * len(self.pairs) + at[1]
 
-    def scan(self, column: pa.Array) -> Iterator[tuple[int, list[int], set[str], list[Span], float]]:
-        """Per text: words, starts of phrases, their labels, the covered spans, and the score."""
+    def scan(self, column: pa.Array) -> Iterator[tuple[int, list[dict], float]]:
+        """Per text: words, the spans of phrases and covered templates, and the score."""
         words, bounds = hashed_words(*utf8(column), _BREAKS)
         at = np.minimum(np.searchsorted(self.known, words), len(self.known) - 1)
         at[self.known[at] != words] = len(self.known)
@@ -240,8 +240,8 @@ class LicenseScanner:
             own = runs[first_run[text] : first_run[text + 1]].tolist()
             yield (int(bounds[text + 1] - bounds[text]), *self._text(words, int(bounds[text]), own))
 
-    def _text(self, words: np.ndarray, offset: int, runs: list[list[int]]) -> tuple[list[int], set[str], list[Span], float]:
-        starts, marks, found, spans = [], set(), [], []
+    def _text(self, words: np.ndarray, offset: int, runs: list[list[int]]) -> tuple[list[dict], float]:
+        marks, found, spans = [], [], []
         for lo, hi in runs:
             previous = (0, 0)
             for place, (state, length) in enumerate([*self.automaton.matches(words[lo : hi + 1].tolist()), (0, 0)], lo - offset):
@@ -249,11 +249,7 @@ class LicenseScanner:
                     size = len(self.sequences[number])
                     if size > length:
                         continue
-                    if number < self.phrases:
-                        starts.append(place - size + 1)
-                        marks.add(self.labels[number])
-                    else:
-                        spans.append(Span(place - size + 1, place, size, 1.0, self.labels[number]))
+                    (marks if number < self.phrases else spans).append(Span(place - size + 1, place, size, 1.0, self.labels[number]))
                 if length <= previous[1] and previous[1] >= LEAST_RUN:  # the longest match of a run ended one word before
                     telling = previous[1] >= TELLING and self.telling[previous[0]]
                     found += [
@@ -263,8 +259,10 @@ class LicenseScanner:
                     ]
                 previous = state, length
         spans += self._chains(found)
-        score = 1.0 if starts else max((span.covered for span in spans), default=0.0)
-        return sorted(starts), marks, _set_apart([span for span in spans if span.covered >= COVERED]), score
+        score = 1.0 if marks else max((span.covered for span in spans), default=0.0)
+        apart = _set_apart([span for span in spans if span.covered >= COVERED])
+        rows = sorted([(s.first, s.last, s.label, s.covered, True) for s in marks] + [(s.first, s.last, s.label, s.covered, False) for s in apart])
+        return [dict(zip(("first_word", "last_word", "label", "covered", "phrase"), row)) for row in rows], score
 
     def _chains(self, found: list[tuple[int, _Chain]]) -> Iterator[Span]:
         """The parts of templates that chains of matches cover, in the same order in both."""
@@ -306,30 +304,42 @@ def _scanner(phrases: tuple[tuple[str, str], ...], templates: tuple[tuple[str, t
     return LicenseScanner(dict(phrases), dict(templates))
 
 
-def license_report(docs: DataFrame, phrases: dict[str, str] | None = None, templates: dict[str, Sequence[str]] | None = None) -> DataFrame:
-    """Licence marks of each row of ``docs(doc_id, text, ...)``.
+def license_spans(docs: DataFrame, phrases: dict[str, str] | None = None, templates: dict[str, Sequence[str]] | None = None) -> DataFrame:
+    """Where each row of ``docs(doc_id, text, ...)`` names, quotes or carries a licence.
 
     ``n_words`` counts words of letters and digits (A-Z as a-z; characters beyond ASCII belong
-    to words); ``n_base`` the places of phrases, ``first_word`` and ``last_word`` their first
-    and last start; ``base_labels`` their labels, ``labels`` also those of templates of which
-    enough is covered by words that set the licence apart from others, both sorted and joined
-    by commas; ``score`` is 1 with a phrase, else the largest part of a template so covered. Null and empty texts have no words. Repeated rows
-    and rows without a doc_id are kept; other columns are ignored.
+    to words). ``spans`` has the label, the first and the last word (from 0) and the covered
+    share of every phrase (``phrase`` is true, the share 1) and of every template of which
+    enough is covered by words that set the licence apart from others, in the order of the
+    text. ``score`` is 1 with a phrase, else the largest part of a template so covered. Null
+    and empty texts have no words. Repeated rows and rows without a doc_id are kept; other
+    columns are ignored.
     """
     known = tuple((phrases or PHRASES).items()), tuple((label, tuple(texts)) for label, texts in (templates or common_templates()).items())
+    span = pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("covered", pa.float64()), ("phrase", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = _scanner(*known)
         for batch in slices(batches, 1):
-            rows = [
-                (n, len(starts), starts[0] if starts else None, starts[-1] if starts else None, ",".join(sorted(marks)), ",".join(sorted(marks | {span.label for span in spans})), score)
-                for n, starts, marks, spans, score in scanner.scan(batch.column(1))
-            ]
-            columns = list(zip(*rows)) or [()] * 7
-            kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, kinds)], names)
-
-    names = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
+            columns = list(zip(*scanner.scan(batch.column(1)))) or [()] * 3
+            kinds = [pa.int64(), pa.list_(span), pa.float64()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, kinds)], ["doc_id", "n_words", "spans", "score"])
+
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
+        run, "doc_id long, n_words long, spans array<struct<label string, first_word long, last_word long, covered double, phrase boolean>>, score double"
+    )
+
+
+def license_report(docs: DataFrame, phrases: dict[str, str] | None = None, templates: dict[str, Sequence[str]] | None = None) -> DataFrame:
+    """Licence marks of each row of ``docs(doc_id, text, ...)``, summed up from its ``license_spans``.
+
+    ``n_base`` counts the places of phrases, ``first_word`` and ``last_word`` are their first
+    and last start; ``base_labels`` are their labels, ``labels`` also those of templates, both
+    sorted and joined by commas. ``n_words`` and ``score`` are those of the spans.
+    """
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(spans["label"])), ",")
+    base = F.col("base")
+    return license_spans(docs, phrases, templates).withColumn("base", F.filter("spans", lambda span: span["phrase"])).select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"), labels(base).alias("base_labels"), labels(F.col("spans")).alias("labels"), "score",
     )

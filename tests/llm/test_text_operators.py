@@ -111,8 +111,14 @@ def test_licence_phrases_and_templates(make_docs, odd_texts):
 ])
 def test_each_licence_is_told_from_the_others(text, labels):
     scanner = license_scan.LicenseScanner(license_scan.PHRASES, license_scan.common_templates())
-    [(_, _, marks, spans, _)] = scanner.scan(pa.array([text]))
-    assert ",".join(sorted(marks | {span.label for span in spans})) == labels
+    [(_, spans, _)] = scanner.scan(pa.array([text]))
+    assert ",".join(sorted({span["label"] for span in spans})) == labels
+
+
+def test_licence_spans_give_the_places_of_each_label(make_docs):
+    texts = [(1, "Some code. Released under the MIT License. All rights reserved."), (None, "Plain words"), (2, None)]
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in license_scan.license_spans(make_docs(texts)).collect()}
+    assert got == {1: [("mit", 3, 6, 1.0, False), ("reserved", 7, 9, 1.0, True)], None: [], 2: []}
 
 
 def test_token_ids_equal_those_of_the_library(make_docs, odd_texts):
