@@ -13,6 +13,9 @@ Merges can be stopped and repeated: each writes its enriched claims under a
 name of its own, which counts only once it is recorded together with the
 ids of the merged batches.  What a stopped merge has left is never read,
 and re-applying a merged batch is a no-op.
+
+The claims of a claim date can be replaced: the record of such a merge has a
+digest of them, and rows of that date from earlier merges no longer count.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,9 +33,17 @@ from clinilake.sources.warehouse import RunLog, Warehouse
 
 # Log entries with this prefix name the stored claims of finished merges.
 STORED = "stored:"
+# Entries with this prefix name a claim date, the digest of its claims and the merge that stored them.
+REPLACED = "replaced:"
+# The date of claims without one.
+NO_DATE = "no-date"
 MART_KEYS = ["region_id", "region_name", "network_tier", "revenue_month"]
 
 
+def _claim_day() -> Column:
+    return F.coalesce(F.col("claim_date").try_cast("date").cast("string"), F.lit(NO_DATE))
+
+
 def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
@@ -58,9 +69,37 @@ class RegionMonthlyMerger:
     def merge(self, claims: DataFrame, batch_ids: list[str]) -> DataFrame | None:
         """Merge the claims of ``batch_ids`` (already merged ids are skipped by the caller)."""
         pending = [b for b in batch_ids if not self.is_merged(b)]
-        if not pending:
-            return None
-        tag = uuid.uuid4().hex
+        return self._merge(claims, pending, {}) if pending else None
+
+    def stored_days(self) -> dict[str, tuple[str, str]]:
+        """For each claim date that was replaced, the last merge that did so and the digest of its claims."""
+        days: dict[str, tuple[str, str]] = {}
+        for step in self.log.done():
+            if step.startswith(REPLACED):
+                day, digest, tag = step.removeprefix(REPLACED).split(":")
+                days[day] = max(days.get(day, ("", "")), (tag, digest))
+        return days
+
+    def replace_days(self, claims: DataFrame, digests: dict[str, str]) -> DataFrame:
+        """Let ``claims`` be all claims of the claim dates that ``digests`` names."""
+        return self._merge(claims, [], digests)
+
+    def _counting(self, store: DataFrame) -> DataFrame:
+        """The stored claims of finished merges whose claim date no later merge has replaced."""
+        complete = [step.removeprefix(STORED) for step in self.log.done() if step.startswith(STORED)]
+        store = store.where(F.col("_batch").isin(complete))
+        days = [(day, tag) for day, (tag, _) in self.stored_days().items()]
+        if not days:
+            return store
+        # One row per calendar day in the data.
+        since = F.broadcast(self.spark.createDataFrame(days, "_day string, _since string"))
+        current = store.withColumn("_day", _claim_day()).join(since, "_day", "left")
+        return current.where(F.col("_since").isNull() | (F.col("_batch") >= F.col("_since"))).select(store.columns)
+
+    def _merge(self, claims: DataFrame, batch_ids: list[str], digests: dict[str, str]) -> DataFrame:
+        finished = sum(step.startswith(STORED) for step in self.log.done())
+        # Names sort in the order of the merges, and after names of hexadecimal digits only.
+        tag = f"m{finished:09d}-{uuid.uuid4().hex}"
         enriched = self.enrich(claims).withColumn("_batch", F.lit(tag))
         (
             enriched.write.mode("append")
@@ -71,7 +110,11 @@ class RegionMonthlyMerger:
             self._schema = enriched.schema
         # Read back what was stored, so that the joins of the enrichment run once.
         own = self.spark.read.schema(self._schema).parquet(self.claims_path).where(F.col("_batch") == tag)
-        touched = own.select(*MART_KEYS).distinct()
+        earlier = self._counting(self.spark.read.schema(self._schema).parquet(self.claims_path))
+        groups = own.select(*MART_KEYS)
+        if digests and finished:
+            groups = groups.unionByName(earlier.where(_claim_day().isin(list(digests))).select(*MART_KEYS))
+        touched = groups.distinct()
         # The months a batch touches are few (bounded by the calendar), so
         # they are fetched to the driver to prune the store's partitions.
         months = [r.revenue_month for r in touched.select("revenue_month").distinct().collect()]
@@ -79,37 +122,48 @@ class RegionMonthlyMerger:
         month_filter = F.col("revenue_month").isin(dated) if dated else F.lit(False)
         if len(dated) < len(months):
             month_filter = month_filter | F.col("revenue_month").isNull()
-        complete = [step.removeprefix(STORED) for step in self.log.done() if step.startswith(STORED)]
-        store = self.spark.read.schema(self._schema).parquet(self.claims_path).where(month_filter)
-        store = store.where(F.col("_batch").isin(tag, *complete))
+        kept = earlier.where(~_claim_day().isin(list(digests))) if digests else earlier
+        store = kept.unionByName(own).where(month_filter)
         rows = store.join(touched, _null_safe(store, touched, MART_KEYS), "left_semi")
         recomputed = gold.gold_region_monthly(rows, ordered=False)
         if self.wh.exists("gold", self.name):
             current = self.wh.read("gold", self.name)
-            kept = current.join(touched, _null_safe(current, touched, MART_KEYS), "left_anti")
-            recomputed = kept.unionByName(recomputed)
+            untouched = current.join(touched, _null_safe(current, touched, MART_KEYS), "left_anti")
+            recomputed = untouched.unionByName(recomputed)
         stored = self.wh.write(gold.order_by_month_region(recomputed), "gold", self.name)
-        self.log.mark(*pending, STORED + tag)
+        self.log.mark(*batch_ids, *(f"{REPLACED}{day}:{digest}:{tag}" for day, digest in digests.items()), STORED + tag)
         return stored
 
     def current(self) -> DataFrame:
         return self.wh.read("gold", self.name)
 
 
-def merge_daily_batches(merger: RegionMonthlyMerger, claims: DataFrame) -> DataFrame:
-    """Merge the claims of all claim dates that are not merged yet, then those without a date.
+def _digests(claims: DataFrame) -> dict[str, str]:
+    """For each claim date a digest of its claims, whatever their order."""
+    row = F.xxhash64(F.to_json(F.struct(*sorted(claims.columns)))).cast("decimal(20,0)")
+    days = claims.groupBy(_claim_day().alias("day")).agg(F.count(F.lit(1)).alias("n"), F.sum(row).alias("total"))
+    # One row per calendar day in the data: a list bounded by the calendar.
+    return {r.day: f"{r.n}/{r.total}" for r in days.collect()}
+
+
+def merge_daily_batches(merger: RegionMonthlyMerger, claims: DataFrame, whole: bool = False) -> DataFrame:
+    """Merge the claims of all claim dates that are new or have changed, then those without a date.
 
-    Run daily, this merges one claim date.  After a pause the dates that have
-    piled up go in one pass: the mart after it is the one that merging them
-    one by one leaves, because every merge recomputes its groups from all
-    claims received so far.
+    Run daily, this merges one claim date and the dates of late or corrected claims, whose
+    stored claims are replaced.  After a pause the dates that have piled up go in one pass:
+    the mart after it is the one that merging them one by one leaves, because every merge
+    recomputes its groups from all claims received so far.  Dates without any claims in
+    ``claims`` stay as they are, unless ``claims`` is the ``whole`` export: then they have none.
     """
-    day = F.col("claim_date").try_cast("date")
-    # One id per calendar day in the data: a list bounded by the calendar.
-    days = sorted(r.d for r in claims.select(day.alias("d")).distinct().collect() if r.d is not None)
-    pending = [d for d in days if not merger.is_merged(d.isoformat())]
-    if pending:
-        merger.merge(claims.where(day.isin(pending)), [d.isoformat() for d in pending])
-    if not merger.is_merged("no-date"):
-        merger.merge(claims.where(day.isNull()), ["no-date"])
+    stored = {day: digest for day, (_, digest) in merger.stored_days().items()}
+    now = _digests(claims)
+    if whole:
+        now = dict.fromkeys(stored, "0") | now
+    if not stored and not now:
+        now = {NO_DATE: "0"}  # an empty export gives an empty mart
+    pending = {day: digest for day, digest in sorted(now.items()) if stored.get(day) != digest}
+    undated = {day: pending.pop(day) for day in [NO_DATE] if day in pending}
+    for digests in (pending, undated):
+        if digests:
+            merger.replace_days(claims.where(_claim_day().isin(list(digests))), digests)
     return merger.current()

@@ -71,7 +71,7 @@ def streaming_region_monthly(spark: SparkSession, source_dir: str, **where: str)
 def incremental_region_monthly_upsert(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:
     run = target_run(spark, source_dir, "incremental_region_monthly_upsert", **where)
     merger = RegionMonthlyMerger(run.wh, _visits_enriched(spark, source_dir))
-    return merge_daily_batches(merger, read_export(spark, source_dir, "insurance_claims"))
+    return merge_daily_batches(merger, read_export(spark, source_dir, "insurance_claims"), whole=True)
 
 
 def streaming_claim_checks(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:

@@ -91,6 +91,18 @@ def test_daily_merges_equal_batch_mart_and_rerun_is_a_no_op(spark, odd, tmp_path
     assert _bag(again) == expected
 
 
+def test_late_corrected_and_withdrawn_claims_enter_merged_dates(spark, odd, tmp_path):
+    model = ClinicModel.from_sources(odd)
+    merger = RegionMonthlyMerger(Warehouse(spark, str(tmp_path / "wh")), model.silver_patient_visits)
+    claims = odd.insurance_claims
+    late = F.coalesce(F.xxhash64("claim_id") % 3 == 0, F.lit(False))
+    withdrawn = claims.limit(3).withColumn("claim_date", F.lit("2031-01-01"))
+    first = claims.where(~late).withColumn("paid_amount", F.col("paid_amount") + 1).unionByName(withdrawn)
+    merge_daily_batches(merger, first, whole=True)
+    again = RegionMonthlyMerger(Warehouse(spark, str(tmp_path / "wh")), model.silver_patient_visits)
+    assert _bag(merge_daily_batches(again, claims, whole=True)) == _bag(model.gold_region_monthly)
+
+
 def test_visit_counts_stream_equals_batch(spark, odd, tmp_path):
     model = ClinicModel.from_sources(odd)
     _split_into_files(odd.patient_visits, str(tmp_path / "v"), 2)
