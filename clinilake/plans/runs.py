@@ -33,6 +33,7 @@ from clinilake.sources.warehouse import (
     load_row_counts,
     materialize_table,
     materialize_view,
+    open_run,
     raw_land,
     source_scan,
 )
@@ -42,6 +43,8 @@ AS_OF = "2026-01-01"
 TRIAL_RATE = Decimal("11.50")
 # Calendar days of the roster change feed replayed between two stored history versions.
 REPLAY_DAYS_PER_CHUNK = 92
+# The step that ends a roster snapshot, and with it a night.
+LAST_STEP = "roster_snapshot_2"
 RAW_EXPORTS = ("providers", "patient_visits", "insurance_claims")
 BRONZE_TABLES = {
     "bronze_providers": ("raw", "providers", bronze.bronze_providers),
@@ -219,7 +222,7 @@ class TargetRun:
         self._step("roster_snapshot_1", self.snapshot)
         self._step("roster_apply_changes", lambda: self.apply_changes_to_raw(changes))
         self._step("roster_bronze_2", lambda: self.refresh_bronze(("bronze_providers",)))
-        self._step("roster_snapshot_2", self.snapshot_merge)
+        self._step(LAST_STEP, self.snapshot_merge)
         return self.wh.read("snapshots", "provider_roster")
 
     def replay_roster_history(self, changes: DataFrame | None = None, days_per_chunk: int = REPLAY_DAYS_PER_CHUNK) -> DataFrame:
@@ -350,14 +353,19 @@ def quality_report(spark: SparkSession, source_dir: str, **where: str) -> DataFr
     return run.check_quality()
 
 
-def nightly_full_run(spark: SparkSession, source_dir: str, run_id: str = "nightly", **where: str) -> DataFrame:
-    run = target_run(spark, source_dir, "nightly", run_id=run_id, **where)
-    return run.nightly()
+def _next_run(spark: SparkSession, source_dir: str, purpose: str, name: str, run_id: str | None, **where: str) -> TargetRun:
+    """The run ``run_id``; without one, the unfinished run called ``name``, or else a new one."""
+    run = target_run(spark, source_dir, purpose, **where)
+    run.log = RunLog(run.wh, run_id or open_run(run.wh, name, LAST_STEP))
+    return run
 
 
-def roster_snapshot_run(spark: SparkSession, source_dir: str, run_id: str = "roster", **where: str) -> DataFrame:
-    run = target_run(spark, source_dir, "roster_snapshot_run", run_id=run_id, **where)
-    return run.snapshot_roster()
+def nightly_full_run(spark: SparkSession, source_dir: str, run_id: str | None = None, **where: str) -> DataFrame:
+    return _next_run(spark, source_dir, "nightly", "nightly", run_id, **where).nightly()
+
+
+def roster_snapshot_run(spark: SparkSession, source_dir: str, run_id: str | None = None, **where: str) -> DataFrame:
+    return _next_run(spark, source_dir, "roster_snapshot_run", "roster", run_id, **where).snapshot_roster()
 
 
 def backfill_updated_at(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -185,6 +185,16 @@ class RunLog:
         self.done().update(steps)
 
 
+def open_run(warehouse: Warehouse, name: str, last_step: str) -> str:
+    """The id of the unfinished run called ``name``, or of a new one if all of them have done ``last_step``."""
+    log = _read_parquet_or_none(warehouse.spark, f"{warehouse.base}/_runs/*", _RUNLOG_SCHEMA)
+    if log is None:
+        return name
+    own = (F.col("run_id") == name) | F.col("run_id").startswith(f"{name}#")
+    finished = log.where(own & (F.col("step") == last_step)).select("run_id").distinct().count()
+    return f"{name}#{finished + 1}" if finished else name
+
+
 # -- table operations of a target -------------------------------------------------
 def source_scan(warehouse: Warehouse, name: str) -> DataFrame:
     """The current version of the raw table ``name`` in the warehouse's target."""

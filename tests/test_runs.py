@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from clinilake.plans import runs
 from clinilake.plans.runs import MART_ORDER, TargetRun
 from clinilake.sources.tables import read_export, seed_csv_load, seed_parquet_load
 from clinilake.sources.warehouse import Warehouse, materialize_table
@@ -184,3 +185,22 @@ def test_seed_columns_are_matched_by_name(spark, small_dir, tmp_path):
     seed.select(*reversed(seed.columns)).coalesce(1).write.option("header", "true").csv(f"{tmp_path}/reversed.csv")
     with pytest.raises(Exception, match="(?i)header|schema"):
         seed_csv_load(spark, f"{tmp_path}/reversed.csv").collect()
+
+
+@pytest.mark.parametrize("job, step", [(runs.nightly_full_run, "nightly"), (runs.roster_snapshot_run, "snapshot_roster")])
+def test_a_finished_run_is_followed_by_a_new_one_and_a_stopped_one_resumed(spark, small_dir, tmp_path, monkeypatch, job, step):
+    seen = []
+
+    def first_part(run):
+        seen.append((run.log.run_id, run.log.is_done("landed")))
+        run.log.mark("landed")
+
+    def whole(run):
+        first_part(run)
+        run.log.mark("roster_snapshot_2")
+
+    for steps in (first_part, whole, first_part, whole, whole):
+        monkeypatch.setattr(runs.TargetRun, step, steps)
+        job(spark, small_dir, root=str(tmp_path))
+    assert [done for _, done in seen] == [False, True, False, True, False]
+    assert len({run_id for run_id, _ in seen}) == 3
