@@ -238,7 +238,8 @@ def archive_pages(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     The payload is the html in UTF-8 (null: empty). Of pages with equal payloads of at least
     ``least_bytes`` bytes the one with the smallest page_id is written as response, the others
     as revisits without a payload; smaller payloads are always written. Pages have the target
-    ``urn:page:ID``. Rows without a page_id are left out, since nothing could refer to them.
+    ``urn:page:ID``. Those without a page_id are always responses, each with a target
+    ``urn:unnamed-page:UUID`` of its own, since nothing could refer to them.
     """
     register(pages.sparkSession)
 
@@ -247,16 +248,16 @@ def archive_pages(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
         return pa.array([payload_digest(p.as_py()) for p in payload])
 
     payload = F.encode(F.coalesce("html", F.lit("")), "utf-8")
-    rows = pages.where("page_id is not null").select(F.col("page_id").cast("long"), payload.alias("payload"))
+    rows = pages.select(F.col("page_id").cast("long"), payload.alias("payload"))
     rows = rows.withColumn("payload_digest", digest("payload")).withColumn("payload_length", F.length("payload").cast("long"))
     first = rows.groupBy("payload_digest").agg(F.min("page_id").alias("first"))
-    revisit = (F.col("page_id") != F.col("first")) & (F.col("payload_length") >= least_bytes)
+    revisit = F.coalesce(F.col("page_id") != F.col("first"), F.lit(False)) & (F.col("payload_length") >= least_bytes)
     (
         rows.join(first, "payload_digest")
         .select(
             F.when(revisit, "revisit").otherwise("response").alias("record_type"),
             F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")).alias("record_id"),
-            F.concat(F.lit("urn:page:"), "page_id").alias("target_uri"),
+            F.coalesce(F.concat(F.lit("urn:page:"), "page_id"), F.concat(F.lit("urn:unnamed-page:"), F.uuid())).alias("target_uri"),
             F.when(revisit, F.concat(F.lit("urn:page:"), "first")).alias("refers_to_uri"),
             "payload_digest",
             F.lit(None).cast("long").alias("content_length"),
@@ -273,7 +274,7 @@ def archive_report(pages: DataFrame) -> DataFrame:
     """Archive ``pages`` in a new shared folder, and list what the archives hold for each page.
 
     For responses, length and digest are taken from the payload as read back; revisits have
-    those that their headers state.
+    those that their headers state. Pages without a page_id have a null one here, too.
     """
     spark = pages.sparkSession
     root = shared_folder(spark)
@@ -285,7 +286,7 @@ def archive_report(pages: DataFrame) -> DataFrame:
         return pa.array([payload_digest(p.as_py()) for p in payload])
 
     def page(uri: str):
-        return F.regexp_extract(uri, "([0-9-]+)$", 1).cast("long")
+        return F.regexp_extract(uri, "^urn:page:(-?[0-9]+)$", 1).try_cast("long")
 
     common = [page("target_uri").alias("page_id")]
     full = read_archives(spark, folder, "record_type", "target_uri", "payload").where("record_type = 'response'")

@@ -37,6 +37,13 @@ def test_archives_give_back_every_page(spark):
         1: ("response", None), 2: ("response", None), 3: ("revisit", 1), 4: ("response", None), 5: ("revisit", 2)}
 
 
+def test_pages_without_an_id_are_archived_as_responses(spark):
+    rows = [(None, "u", "same"), (None, "v", "same"), (7, "u", "same"), (8, "u", "same"), (None, "u", None)]
+    got = archive_report(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted(((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in got), key=str) == sorted(
+        [(None, 4, "response", None), (None, 4, "response", None), (7, 4, "response", None), (8, 4, "revisit", 7), (None, 0, "response", None)], key=str)
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(300)] + [(1000, 1000 + i) for i in range(1, 400)] + [(5000, 5000)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "src long, dst long").repartition(16)).collect()))
