@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinilake.llm import embedding_links, license_scan, ngram_join, personal_data, quality, search, secret_scan, source_mix, tokens, warc
+from clinilake.llm import (
+    centroids, embedding_links, license_scan, merkle, ngram_join, personal_data, quality, quality_rules, search, secret_scan, source_mix, tokens, warc,
+)
 
 #: One document of so many is a query of the search job.
 QUERY_STEP = 100
@@ -70,3 +72,18 @@ def related_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Secrets in every document."""
     return secret_scan.secrets_report(_table(spark, source_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A digest tree over all documents, with every document's proof."""
+    return merkle.manifest_report(_table(spark, source_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clusters of all embeddings."""
+    return centroids.cluster_report(_table(spark, source_dir, "embeddings"))
+
+
+def document_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of every document, and whether the quality rules keep it."""
+    return quality_rules.rule_report(_table(spark, source_dir, "documents"))
