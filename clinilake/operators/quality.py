@@ -311,6 +311,11 @@ def quality_report(relations: dict[str, DataFrame], rules: list[Rule] | None = N
     return counts.withColumn("status", status)
 
 
+def has_failed_checks(report: DataFrame) -> bool:
+    """Whether ``report`` is one of :func:`quality_report` in which an error check failed."""
+    return {"check_name", "status"} <= set(report.columns) and not report.where(F.col("status") == "fail").isEmpty()
+
+
 class QualityCheckFailed(RuntimeError):
     """Raised when an error-severity check has failures."""
 

@@ -78,9 +78,25 @@ def silver_claims(claims: DataFrame, visits_enriched: DataFrame) -> DataFrame:
     """
     c = claims.alias("c")
     v = visits_enriched.alias("v")
-    return c.join(v, F.col("c.visit_id") == F.col("v.visit_id"), "left").select(
-        "c.claim_id", "c.visit_id", "v.provider_id", "v.provider_name", "v.specialty",
-        "v.region_id", "v.region_name", "v.network_tier", "v.visit_date", "c.payer_name",
+    return _claim_columns(c.join(v, F.col("c.visit_id") == F.col("v.visit_id"), "left"), provider="v")
+
+
+def silver_claims_by_visit(claims: DataFrame, visits: DataFrame, providers_enriched: DataFrame) -> DataFrame:
+    """The rows of :func:`silver_claims`, from plain visits and :func:`silver_providers`.
+
+    Claims meet their visits first, so that no shuffle is needed where both are bucketed by
+    visit_id, however many providers there are.
+    """
+    c, v, p = claims.alias("c"), visits.alias("v"), providers_enriched.alias("p")
+    visited = c.join(v, F.col("c.visit_id") == F.col("v.visit_id"), "left")
+    return _claim_columns(visited.join(p, F.col("v.provider_id") == F.col("p.provider_id"), "left"), provider="p")
+
+
+def _claim_columns(joined: DataFrame, provider: str) -> DataFrame:
+    return joined.select(
+        "c.claim_id", "c.visit_id", "v.provider_id",
+        *[f"{provider}.{name}" for name in ("provider_name", "specialty", "region_id", "region_name", "network_tier")],
+        "v.visit_date", "c.payer_name",
         "c.billed_amount", "c.allowed_amount", "c.paid_amount", "c.discount_amount",
         "c.claim_status", "c.claim_date",
         is_denied("c.claim_status").alias("is_denied"),

@@ -61,7 +61,7 @@ class ClinicModel:
 
     @cached_property
     def silver_claims(self) -> DataFrame:
-        return silver.silver_claims(self.bronze_insurance_claims, self.silver_patient_visits)
+        return silver.silver_claims_by_visit(self.bronze_insurance_claims, self.bronze_patient_visits, self.silver_providers)
 
     @cached_property
     def silver_visit_claims(self) -> DataFrame:

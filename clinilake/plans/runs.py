@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,9 @@ from clinilake.sources.tables import read_export, seed_csv_load, seed_parquet_lo
 from clinilake.sources.warehouse import (
     RunLog,
     Warehouse,
+    bucket_count,
     default_root,
+    describe_columns,
     load_row_counts,
     materialize_table,
     materialize_view,
@@ -52,6 +55,7 @@ BRONZE_TABLES = {
     "bronze_insurance_claims": ("raw", "insurance_claims", bronze.bronze_insurance_claims),
     "bronze_region_lookup": ("bronze", "region_lookup", bronze.bronze_region_lookup),
 }
+BY_VISIT = {"bronze_patient_visits", "bronze_insurance_claims"}
 MART_ORDER = {
     "gold_provider_performance": None,
     "gold_provider_revenue": lambda df: gold.order_by_revenue(df, "revenue_realized_in_cedis"),
@@ -113,10 +117,17 @@ class TargetRun:
 
     # -- bronze, silver, gold --------------------------------------------
     def refresh_bronze(self, tables: tuple[str, ...] = tuple(BRONZE_TABLES)) -> DataFrame:
-        """Full refresh of the bronze tables from the raw tables and the seed."""
+        """Full refresh of the bronze tables from the raw tables and the seed.
+
+        Claims and visits are stored in the same number of buckets by visit_id, so all that
+        joins them later needs no shuffle for it.
+        """
+        buckets = bucket_count(max(self.wh.read("raw", src).count() for src in ("patient_visits", "insurance_claims"))) if BY_VISIT & set(tables) else 0
         for name in tables:
             schema, src, op = BRONZE_TABLES[name]
-            materialize_table(op(self.wh.read(schema, src)), self.wh, name, "bronze")
+            materialize_table(
+                op(self.wh.read(schema, src)), self.wh, name, "bronze", bucket_by=("visit_id", buckets) if name in BY_VISIT else None
+            )
         return load_row_counts([(n, self.wh.read("bronze", n)) for n in tables], "model")
 
     def model(self) -> ClinicModel:
@@ -129,14 +140,10 @@ class TargetRun:
         )
 
     def publish_silver(self) -> DataFrame:
-        """Publish the five silver relations as session views; later bronze refreshes show through them."""
+        """Publish the five silver relations as views of the target's database; later bronze refreshes show through them."""
         names = {name: self.wh.view_name("silver", name) for name in SILVER_VIEWS}
-        for name in BRONZE_TABLES:
-            names[name] = self.wh.view_name("bronze", name)
-            self.wh.read("bronze", name).createOrReplaceTempView(names[name])
-        views = []
-        for name, statement in SILVER_VIEWS.items():
-            views.append((name, self.spark.table(materialize_view(statement.format(**names), self.wh, name))))
+        names |= {name: self.wh.view_name("bronze", name) for name in BRONZE_TABLES}
+        views = [(name, self.spark.table(materialize_view(text.format(**names), self.wh, name))) for name, text in SILVER_VIEWS.items()]
         return load_row_counts(views, "view_name")
 
     def refresh_gold(self, database: str | None = None) -> DataFrame:
@@ -312,43 +319,42 @@ def target_run(
 
 
 # -- jobs -----------------------------------------------------------------------
-def raw_landing(spark: SparkSession, source_dir: str) -> DataFrame:
-    return target_run(spark, source_dir, "raw_landing").land_raw()
+def raw_landing(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:
+    return target_run(spark, source_dir, "raw_landing", **where).land_raw()
 
 
-def region_seed_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return target_run(spark, source_dir, "region_seed_load").load_region_seed()
+def region_seed_load(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:
+    return target_run(spark, source_dir, "region_seed_load", **where).load_region_seed()
 
 
-def bronze_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = target_run(spark, source_dir, "bronze_refresh")
+def _landed(spark: SparkSession, source_dir: str, purpose: str, **where: str) -> TargetRun:
+    run = target_run(spark, source_dir, purpose, **where)
     run.land_raw()
     run.load_region_seed()
-    return run.refresh_bronze()
+    return run
 
 
-def silver_publish(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = target_run(spark, source_dir, "silver_publish")
-    run.land_raw()
-    run.load_region_seed()
-    run.refresh_bronze()
-    return run.publish_silver()
+def bronze_refresh(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:
+    return _landed(spark, source_dir, "bronze_refresh", **where).refresh_bronze()
 
 
-def _gold_run(spark: SparkSession, source_dir: str, purpose: str, **where: str) -> TargetRun:
-    run = target_run(spark, source_dir, purpose, **where)
-    run.land_raw()
-    run.load_region_seed()
+def silver_publish(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:
+    return _refreshed(spark, source_dir, "silver_publish", **where).publish_silver()
+
+
+def _refreshed(spark: SparkSession, source_dir: str, purpose: str, **where: str) -> TargetRun:
+    run = _landed(spark, source_dir, purpose, **where)
     run.refresh_bronze()
     return run
 
 
 def gold_refresh(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:
-    return _gold_run(spark, source_dir, "gold_refresh", **where).refresh_gold()
+    return _refreshed(spark, source_dir, "gold_refresh", **where).refresh_gold()
 
 
-def quality_report(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:
-    run = _gold_run(spark, source_dir, "quality_report", **where)
+def quality_report(spark: SparkSession, source_dir: str, run_id: str | None = None, **where: str) -> DataFrame:
+    """The report of all declared checks; the run's log says whether an error check failed it."""
+    run = _refreshed(spark, source_dir, "quality_report", run_id=run_id or f"checks-{uuid.uuid4().hex}", **where)
     run.refresh_gold()
     return run.check_quality()
 
@@ -368,35 +374,35 @@ def roster_snapshot_run(spark: SparkSession, source_dir: str, run_id: str | None
     return _next_run(spark, source_dir, "roster_snapshot_run", "roster", run_id, **where).snapshot_roster()
 
 
-def backfill_updated_at(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = target_run(spark, source_dir, "backfill_updated_at")
+def backfill_updated_at(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:
+    run = target_run(spark, source_dir, "backfill_updated_at", **where)
     run.land_raw()
     return run.backfill_raw_providers()
 
 
-def apply_roster_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = target_run(spark, source_dir, "apply_roster_changes")
+def apply_roster_changes(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:
+    run = target_run(spark, source_dir, "apply_roster_changes", **where)
     run.land_raw()
     run.backfill_raw_providers()
     changes = read_export(spark, source_dir, "roster_changes")
     return run.apply_changes_to_raw(changes)
 
 
-def roster_snapshot_initial(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = target_run(spark, source_dir, "roster_snapshot_initial")
+def roster_snapshot_initial(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:
+    run = target_run(spark, source_dir, "roster_snapshot_initial", **where)
     run.land_raw()
     run.backfill_raw_providers()
     run.refresh_bronze(("bronze_providers",))
     return run.snapshot_initial()
 
 
-def roster_snapshot_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = target_run(spark, source_dir, "roster_snapshot_merge")
+def roster_snapshot_merge(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:
+    run = target_run(spark, source_dir, "roster_snapshot_merge", **where)
     return run.snapshot_roster()
 
 
-def roster_change_intake(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = target_run(spark, source_dir, "roster_change_intake")
+def roster_change_intake(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:
+    run = target_run(spark, source_dir, "roster_change_intake", **where)
     changes = read_export(spark, source_dir, "roster_changes")
     providers = read_export(spark, source_dir, "providers")
     classified = history.classify_changes(changes, providers)
@@ -430,9 +436,7 @@ def dev_prod_revenue_comparison(
 
 def reporting_database_build(spark: SparkSession, source_dir: str, root: str | None = None, database: str = "reporting") -> DataFrame:
     """All models of prod, its gold marts in a database of their own; one row per model says where it went."""
-    run = target_run(spark, source_dir, "reporting_database_build", root, "prod")
-    run.land_raw()
-    run.load_region_seed()
+    run = _landed(spark, source_dir, "reporting_database_build", root=root, target="prod")
     own = run.wh.target
     built = [
         (run.refresh_bronze(), own, "bronze", "table"),
@@ -449,6 +453,20 @@ def reporting_database_build(spark: SparkSession, source_dir: str, root: str | N
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def warehouse_catalog(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """What analysts find by name in prod once it is built: a row per column of every model.
+
+    The models are read by a session of their own, which knows no more than where the tables lie.
+    """
+    run = _refreshed(spark, source_dir, "warehouse_catalog", root=root, target="prod")
+    run.publish_silver()
+    run.refresh_gold()
+    found = Warehouse(spark.newSession(), run.wh.root, "prod").open()
+    listed = [describe_columns(found, schema, name) for schema, name in found.entries() if schema in ("bronze", "silver", "gold") and name.startswith(schema)]
+    found.write(reduce(DataFrame.unionByName, listed), "audit", "catalog")
+    return Warehouse(spark, run.wh.root, "prod").read("audit", "catalog")
+
+
 def gold_provider_performance(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:
     return _stored_mart(spark, source_dir, "gold_provider_performance", **where)
 

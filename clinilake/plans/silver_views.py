@@ -23,14 +23,15 @@ SILVER_VIEWS = {
         FROM {bronze_patient_visits} v
         LEFT JOIN {silver_providers} p ON v.provider_id = p.provider_id""",
     "silver_claims": """
-        SELECT c.claim_id, c.visit_id, v.provider_id, v.provider_name, v.specialty, v.region_id,
-               v.region_name, v.network_tier, v.visit_date, c.payer_name, c.billed_amount,
+        SELECT c.claim_id, c.visit_id, v.provider_id, p.provider_name, p.specialty, p.region_id,
+               p.region_name, p.network_tier, v.visit_date, c.payer_name, c.billed_amount,
                c.allowed_amount, c.paid_amount, c.discount_amount, c.claim_status, c.claim_date,
                c.claim_status = 'Denied' AS is_denied,
                (floor(c.billed_amount * 100D + 0.5D) - floor(c.discount_amount * 100D + 0.5D)) / 100D
                    AS net_expected_amount
         FROM {bronze_insurance_claims} c
-        LEFT JOIN {silver_patient_visits} v ON c.visit_id = v.visit_id""",
+        LEFT JOIN {bronze_patient_visits} v ON c.visit_id = v.visit_id
+        LEFT JOIN {silver_providers} p ON v.provider_id = p.provider_id""",
     "silver_visit_claims": """
         SELECT v.visit_id, v.patient_id, p.provider_id, p.provider_name, p.specialty,
                v.region_id, r.region_name, r.state, r.timezone, r.network_tier,

@@ -29,7 +29,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="clinilake-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clinilake-ckpt-"))
     yield session
     session.stop()
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
 from clinilake.plans import runs
+from clinilake.plans.model import ClinicModel
 from clinilake.plans.runs import MART_ORDER, TargetRun
-from clinilake.sources.tables import read_export, seed_csv_load, seed_parquet_load
+from clinilake.sources.tables import ClinicSources, read_export, seed_csv_load, seed_parquet_load
 from clinilake.sources.warehouse import Warehouse, materialize_table
+from tests.test_plans import plan_text
 
 
 def _bag(df):
@@ -204,3 +207,65 @@ def test_a_finished_run_is_followed_by_a_new_one_and_a_stopped_one_resumed(spark
         job(spark, small_dir, root=str(tmp_path))
     assert [done for _, done in seen] == [False, True, False, True, False]
     assert len({run_id for run_id, _ in seen}) == 3
+
+
+@pytest.fixture(scope="module")
+def built(spark, small_dir, tmp_path_factory):
+    """A prod target with bronze tables, silver views and gold marts, these in a reporting database too."""
+    root = str(tmp_path_factory.mktemp("built"))
+    runs.reporting_database_build(spark, small_dir, root=root)
+    return TargetRun(spark, small_dir, Warehouse(spark, root, "prod"))
+
+
+def test_marts_join_bucketed_claims_and_visits_without_a_shuffle(spark, built):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for marts, shuffles in ((built.model(), False), (ClinicModel.from_sources(ClinicSources.load(spark, built.source_dir)), True)):
+            for name, mart in marts.gold_marts().items():
+                by_visit = re.search(r"hashpartitioning\(visit_id#\d+, \d+\)", plan_text(mart, "simple"))
+                assert bool(by_visit) == shuffles, name
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_another_session_finds_tables_and_views_by_name(spark, built):
+    other = spark.newSession()
+    for table in ("reporting.gold_region_revenue", "prod.bronze_patient_visits", "prod.silver_claims"):
+        for database in ("prod", "reporting"):
+            other.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+        assert not other.catalog.tableExists(table)
+        Warehouse(other, built.wh.root, "prod").open()
+        Warehouse(other, built.wh.root, "prod", "reporting").open()
+        assert other.table(table).count() > 0
+    # A refresh by the first session shows through the views of the other.
+    claims = built.wh.read("bronze", "bronze_insurance_claims")
+    built.wh.write(claims.limit(5), "bronze", "bronze_insurance_claims")
+    assert other.table("prod.silver_claims").count() >= 5
+    assert other.table("prod.silver_visit_claims").select("claim_id").distinct().count() <= 5
+    built.wh.write(claims, "bronze", "bronze_insurance_claims", bucket_by=("visit_id", 8))
+
+
+def test_catalog_lists_every_column_with_its_missing_values(spark, small_dir, tmp_path):
+    listed = runs.warehouse_catalog(spark, small_dir, root=str(tmp_path)).collect()
+    assert len({row.model for row in listed}) == 13
+    visits = {row.column_name: row for row in listed if row.model == "bronze_patient_visits"}
+    export = read_export(spark, small_dir, "patient_visits")
+    assert [visits[name].position for name in export.columns] == list(range(1, 10))
+    for name in ("visit_id", "provider_id"):
+        assert visits[name].null_count == export.where(f"{name} is null").count()
+    assert {row.kind for row in listed if row.schema_name == "silver"} == {"view"}
+
+
+def test_single_steps_take_a_target_and_checks_fail_the_command(spark, small_dir, tmp_path, monkeypatch):
+    from clinilake import __main__ as command
+    from clinilake.plans import catalog
+
+    where = {"root": str(tmp_path), "target": "prod"}
+    for job in (runs.raw_landing, runs.region_seed_load):
+        job(spark, small_dir, **where)
+    assert os.listdir(tmp_path) == ["prod"]
+    report = spark.createDataFrame([("m", "c", "unique", "error", 2, "fail")], "model string, column_name string, check_name string, severity string, failures long, status string")
+    for rows, status in ((report, 1), (report.where("false"), 0)):
+        monkeypatch.setitem(catalog.JOBS, "quality_report", lambda spark, source_dir, rows=rows: rows)
+        assert command.main(["quality_report", small_dir]) == status
