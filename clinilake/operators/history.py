@@ -150,6 +150,29 @@ def scd2_initial(source_clean: DataFrame) -> DataFrame:
     return _new_versions(source_clean)
 
 
+def _met(open_versions: DataFrame, source_clean: DataFrame) -> tuple[DataFrame, Column]:
+    """Open versions (``o``) joined with the source rows (``s``) of their providers, and whether a source row is later."""
+    o = open_versions.select(*HISTORY_COLUMNS).alias("o")
+    s = source_clean.select(*ROSTER_COLUMNS).alias("s")
+    later = F.coalesce(F.col("s.updated_at") > F.col("o.dbt_updated_at"), F.lit(False))
+    return o.join(s, F.col(f"o.{KEY}") == F.col(f"s.{KEY}"), "full_outer"), later
+
+
+def _changed_versions(met: DataFrame, later: Column) -> DataFrame:
+    has_open, has_source = F.col(f"o.{KEY}").isNotNull(), F.col(f"s.{KEY}").isNotNull()
+    closing = met.where(has_open & has_source & later).select(
+        *[F.col(f"o.{c}").alias(c) for c in HISTORY_COLUMNS if c != "dbt_valid_to"],
+        F.col("s.updated_at").alias("dbt_valid_to"),
+    )
+    opened = met.where(has_source & (~has_open | later)).select(*[F.col(f"s.{c}").alias(c) for c in ROSTER_COLUMNS])
+    return closing.unionByName(_new_versions(opened))
+
+
+def scd2_changes(history: DataFrame, source_clean: DataFrame) -> DataFrame:
+    """What the next snapshot adds to a log of versions: those that it closes, and those that it opens."""
+    return _changed_versions(*_met(history.where(F.col("dbt_valid_to").isNull()), source_clean))
+
+
 def scd2_merge(history: DataFrame, source_clean: DataFrame) -> DataFrame:
     """Next snapshot of ``history`` from ``source_clean`` by the timestamp rule.
 
@@ -158,21 +181,9 @@ def scd2_merge(history: DataFrame, source_clean: DataFrame) -> DataFrame:
     one row per key.
     """
     closed = history.where(F.col("dbt_valid_to").isNotNull()).select(*HISTORY_COLUMNS)
-    open_ = history.where(F.col("dbt_valid_to").isNull()).select(*HISTORY_COLUMNS).alias("o")
-    s = source_clean.select(*ROSTER_COLUMNS).alias("s")
-    j = open_.join(s, F.col(f"o.{KEY}") == F.col(f"s.{KEY}"), "full_outer")
-    has_open = F.col(f"o.{KEY}").isNotNull()
-    has_src = F.col(f"s.{KEY}").isNotNull()
-    later = F.coalesce(F.col("s.updated_at") > F.col("o.dbt_updated_at"), F.lit(False))
-    kept = j.where(has_open & ~later).select(*[F.col(f"o.{c}").alias(c) for c in HISTORY_COLUMNS])
-    closing = j.where(has_open & has_src & later).select(
-        *[F.col(f"o.{c}").alias(c) for c in HISTORY_COLUMNS if c != "dbt_valid_to"],
-        F.col("s.updated_at").alias("dbt_valid_to"),
-    )
-    opened = _new_versions(
-        j.where(has_src & (~has_open | later)).select(*[F.col(f"s.{c}").alias(c) for c in ROSTER_COLUMNS])
-    )
-    return closed.unionByName(kept).unionByName(closing).unionByName(opened)
+    met, later = _met(history.where(F.col("dbt_valid_to").isNull()), source_clean)
+    kept = met.where(F.col(f"o.{KEY}").isNotNull() & ~later).select(*[F.col(f"o.{c}").alias(c) for c in HISTORY_COLUMNS])
+    return closed.unionByName(kept).unionByName(_changed_versions(met, later))
 
 
 def replay_roster_changes(roster_clean: DataFrame, changes: DataFrame) -> DataFrame:
@@ -232,10 +243,19 @@ def replay_roster_changes(roster_clean: DataFrame, changes: DataFrame) -> DataFr
 def replay_days(history: DataFrame, roster_state: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Replay the changes of some whole calendar days onto a history and a roster state.
 
+    Returns the new history and the new roster state; see :func:`replay_changes`.
+    """
+    added, new_state = replay_changes(history, roster_state, changes)
+    ended = added.select(F.col(KEY), F.col("dbt_scd_id"))
+    return history.select(*HISTORY_COLUMNS).join(ended, [KEY, "dbt_scd_id"], "left_anti").unionByName(added), new_state
+
+
+def replay_changes(history: DataFrame, roster_state: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What replaying the changes of some whole calendar days adds to a log of versions, and the new roster state.
+
     ``roster_state`` is the clean roster after the days already replayed
-    (attributes and updated_at as the last applied day left them).  Returns
-    the new history and the new roster state, so a long feed can be replayed
-    in chunks of days with both persisted in between; replaying a chunk
+    (attributes and updated_at as the last applied day left them), so a long feed can be
+    replayed in chunks of days with history and state persisted in between; replaying a chunk
     again on its own output changes nothing.
     """
     state = roster_state.select(*ROSTER_COLUMNS).alias("b")
@@ -275,14 +295,12 @@ def replay_days(history: DataFrame, roster_state: DataFrame, changes: DataFrame)
         F.lead("updated_at").over(nxt).alias("dbt_valid_to"),
     )
     first_open = versions.groupBy(KEY).agg(F.min("updated_at").alias("_closed_at")).alias("f")
-    closed = history.where(F.col("dbt_valid_to").isNotNull()).select(*HISTORY_COLUMNS)
-    still_open = history.where(F.col("dbt_valid_to").isNull()).alias("h").join(
-        first_open, F.col(f"h.{KEY}") == F.col(f"f.{KEY}"), "left"
+    closing = history.where(F.col("dbt_valid_to").isNull()).alias("h").join(
+        first_open, F.col(f"h.{KEY}") == F.col(f"f.{KEY}")
     ).select(
         *[F.col(f"h.{c}").alias(c) for c in HISTORY_COLUMNS if c != "dbt_valid_to"],
         F.col("f._closed_at").alias("dbt_valid_to"),
     )
-    new_history = closed.unionByName(still_open).unionByName(later_versions)
     others = [c for c in ROSTER_COLUMNS if c != KEY]
     last = day_state.groupBy(KEY).agg(F.max_by(F.struct(*others), "_day").alias("_last")).alias("l")
     new_state = state.join(last, F.col(f"b.{KEY}") == F.col(f"l.{KEY}"), "left").select(
@@ -292,7 +310,7 @@ def replay_days(history: DataFrame, roster_state: DataFrame, changes: DataFrame)
             for c in ROSTER_COLUMNS
         ]
     )
-    return new_history, new_state
+    return closing.unionByName(later_versions), new_state
 
 
 def roster_as_of(history: DataFrame, instant: dt.datetime | str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from clinilake.functions.metrics import EXCHANGE_RATE_TO_LOCAL
 from clinilake.operators import billing, bronze, gold, history, quality
 from clinilake.plans.model import ClinicModel
+from clinilake.plans.roster_log import RosterLog
 from clinilake.plans.silver_views import SILVER_VIEWS
 from clinilake.schemas import RAW_TABLES, REGION_LOOKUP, ROSTER_CHANGES
 from clinilake.sources.tables import read_export, seed_csv_load, seed_parquet_load
@@ -83,6 +84,7 @@ class TargetRun:
         self.wh = warehouse
         self.as_of = as_of
         self.rate = rate
+        self.history = RosterLog(warehouse)
         self.log = RunLog(warehouse, run_id) if run_id else None
         self.seed_path = seed_path or f"{self.source_dir}/region_lookup.parquet"
 
@@ -200,7 +202,7 @@ class TargetRun:
         """First history from the bronze roster; NULL and repeated keys go to quarantine."""
         clean, quarantined = history.split_snapshot_source(self.wh.read("bronze", "bronze_providers"))
         self.wh.write(quarantined, "quarantine", "provider_roster_source")
-        return self.wh.write(history.scd2_initial(clean), "snapshots", "provider_roster")
+        return self.history.start(clean)
 
     def apply_changes_to_raw(self, changes: DataFrame) -> DataFrame:
         return self.wh.write(
@@ -208,15 +210,14 @@ class TargetRun:
         )
 
     def snapshot_merge(self) -> DataFrame:
-        """Next history version from the bronze roster, written to a new location, then published."""
+        """Next snapshot of the bronze roster, appended to the history."""
         clean, quarantined = history.split_snapshot_source(self.wh.read("bronze", "bronze_providers"))
         self.wh.write(quarantined, "quarantine", "provider_roster_source")
-        merged = history.scd2_merge(self.wh.read("snapshots", "provider_roster"), clean)
-        return self.wh.write(merged, "snapshots", "provider_roster")
+        return self.history.merge(clean)
 
     def snapshot(self) -> DataFrame:
         """The first snapshot if the target has no history yet, else the next one on top of it."""
-        return self.snapshot_merge() if self.wh.exists("snapshots", "provider_roster") else self.snapshot_initial()
+        return self.snapshot_merge() if self.history.exists() else self.snapshot_initial()
 
     def snapshot_roster(self, changes: DataFrame | None = None) -> DataFrame:
         """Backfill, bronze refresh, snapshot, apply the feed, bronze refresh, snapshot; earlier history is kept."""
@@ -230,7 +231,7 @@ class TargetRun:
         self._step("roster_apply_changes", lambda: self.apply_changes_to_raw(changes))
         self._step("roster_bronze_2", lambda: self.refresh_bronze(("bronze_providers",)))
         self._step(LAST_STEP, self.snapshot_merge)
-        return self.wh.read("snapshots", "provider_roster")
+        return self.history.read()
 
     def replay_roster_history(self, changes: DataFrame | None = None, days_per_chunk: int = REPLAY_DAYS_PER_CHUNK) -> DataFrame:
         """Rebuild the roster history by replaying the change feed in chunks of calendar days.
@@ -247,7 +248,7 @@ class TargetRun:
             roster = history.backfill_updated_at(read_export(self.spark, self.source_dir, "providers"))
             clean, quarantined = history.split_snapshot_source(roster)
             self.wh.write(quarantined, "quarantine", "provider_roster_source")
-            self.wh.write(history.scd2_initial(clean), "snapshots", "provider_roster")
+            self.history.start(clean)
             self.wh.write(clean, "work", "replay_roster_state")
             self.log.mark("replay_start")
         day = F.to_date("updated_at")
@@ -258,42 +259,43 @@ class TargetRun:
         pending = [d for d in days if d.isoformat() > last_done]
         for i in range(0, len(pending), max(1, days_per_chunk)):
             chunk = pending[i:i + days_per_chunk]
-            new_history, new_state = history.replay_days(
-                self.wh.read("snapshots", "provider_roster"),
+            versions, new_state = history.replay_changes(
+                self.history.read(),
                 self.wh.read("work", "replay_roster_state"),
                 changes.where(day.between(chunk[0], chunk[-1])),
             )
-            self.wh.write(new_history, "snapshots", "provider_roster")
+            self.history.extend(versions)
             self.wh.write(new_state, "work", "replay_roster_state")
             self.log.mark(f"replay_through:{chunk[-1].isoformat()}")
-        return self.wh.read("snapshots", "provider_roster")
+        return self.history.read()
 
     def follow_deliveries(self, changes: DataFrame, deliveries: DataFrame) -> DataFrame:
         """Carry the roster history on by one run for each delivery of changes that is new to this target.
 
-        A run applies all changes delivered so far, so a late one never replaces a later value,
-        and merges the roster into the stored history.  Finished deliveries are recorded;
-        repeating one that was stored but not recorded changes nothing.  The quarantine holds
-        the rows that the latest run refused.
+        A run adds the new changes to those in force, so a late one never replaces a later value,
+        applies these to the roster and merges it into the stored history.  Finished deliveries
+        are recorded; repeating one that was stored but not recorded changes nothing.  The
+        quarantine holds the rows that the latest run refused.
         """
         log = self.log or RunLog(self.wh, "deliveries")
         roster = history.backfill_updated_at(read_export(self.spark, self.source_dir, "providers"))
-        if not self.wh.exists("snapshots", "provider_roster"):
-            self.wh.write(history.scd2_initial(history.split_snapshot_source(roster)[0]), "snapshots", "provider_roster")
+        if not self.history.exists():
+            self.history.start(history.split_snapshot_source(roster)[0])
         # One row per file of the feed.
         files = sorted(r.delivered_at for r in deliveries.select("delivered_at").distinct().collect())
         pending = [at for at in files if not log.is_done(f"delivery:{at.isoformat()}")]
-        if pending:
-            delivered = self.wh.write(changes.join(deliveries, "change_seq"), "work", "delivered_changes")
+        delivered = changes.join(deliveries, "change_seq")
         for at in pending:
-            so_far = delivered.where(F.col("delivered_at") <= F.lit(at).cast("timestamp_ntz")).select(*changes.columns)
-            clean, refused = history.split_snapshot_source(history.apply_roster_changes(roster, so_far))
+            known = delivered.where(F.col("delivered_at") == F.lit(at).cast("timestamp_ntz")).select(*ROSTER_CHANGES.fieldNames())
+            if self.wh.exists("work", "delivered_changes_in_force"):
+                known = known.unionByName(self.wh.read("work", "delivered_changes_in_force"))
+            in_force = self.wh.write(history.changes_in_force(known), "work", "delivered_changes_in_force")
+            clean, refused = history.split_snapshot_source(history.apply_roster_changes(roster, in_force))
             if at == pending[-1]:
                 self.wh.write(refused, "quarantine", "provider_roster_source")
-            merged = history.scd2_merge(self.wh.read("snapshots", "provider_roster"), clean)
-            self.wh.write(merged, "snapshots", "provider_roster")
+            self.history.merge(clean)
             log.mark(f"delivery:{at.isoformat()}")
-        return self.wh.read("snapshots", "provider_roster")
+        return self.history.read()
 
     # -- the whole night ------------------------------------------------------
     def nightly(self, fail_on_error: bool = False) -> DataFrame:

@@ -215,6 +215,20 @@ class Warehouse:
         self._record(schema, name, Entry(version, path, datetime.now(), None, column, buckets))
         return self.read(schema, name)
 
+    def append(self, df: DataFrame, schema: str, name: str) -> DataFrame:
+        """Add the rows of ``df`` to a table without buckets; only they are written."""
+        entry = self.entries()[(schema, name)]
+        part = f"v{entry.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        folder, parts = entry.path.rsplit("/", 1)
+        df.write.mode("errorifexists").parquet(f"{folder}/{part}")
+        # The path of a table in parts is a pattern that matches exactly these.
+        self._record(schema, name, Entry(entry.version + 1, f"{folder}/{{{parts.strip('{}')},{part}}}", datetime.now()))
+        return self.read(schema, name)
+
+    def parts(self, schema: str, name: str) -> int:
+        """How many writes the current version of a table consists of."""
+        return self.entries()[(schema, name)].path.count(",") + 1
+
     def read(self, schema: str, name: str) -> DataFrame:
         entry = self.entries().get((schema, name))
         if entry is None:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clinilake.operators import gold, history, quality
+from clinilake.plans.roster_log import RosterLog
 from clinilake.schemas import CLAIM_STATUSES, PAYER_NAMES, ROSTER_CHANGES, ROSTER_COLUMNS
 from clinilake.sources.warehouse import RunLog, Warehouse
 from clinilake.streaming.incremental import RegionMonthlyMerger
@@ -178,14 +179,15 @@ class RosterSnapshotStream:
     def __init__(self, wh: Warehouse) -> None:
         self.wh = wh
         self.log = RunLog(wh, "roster-stream")
+        self.roster_log = RosterLog(wh)
 
     def initialise(self, roster: DataFrame) -> None:
         if not self.wh.exists("raw", "providers"):
             self.wh.write(history.backfill_updated_at(roster), "raw", "providers")
-        if not self.wh.exists("snapshots", "provider_roster"):
+        if not self.roster_log.exists():
             clean, quarantined = history.split_snapshot_source(self.wh.read("raw", "providers"))
             self.wh.write(quarantined, "quarantine", "provider_roster_source")
-            self.wh.write(history.scd2_initial(clean), "snapshots", "provider_roster")
+            self.roster_log.start(clean)
 
     def apply_batch(self, changes: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
@@ -199,12 +201,11 @@ class RosterSnapshotStream:
             history.apply_roster_changes(self.wh.read("raw", "providers"), in_force), "raw", "providers"
         )
         clean, _ = history.split_snapshot_source(roster.select(*ROSTER_COLUMNS))
-        merged = history.scd2_merge(self.wh.read("snapshots", "provider_roster"), clean)
-        self.wh.write(merged, "snapshots", "provider_roster")
+        self.roster_log.merge(clean)
         self.log.mark(tag)
 
     def start(self, changes: DataFrame, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
         return _start(changes, checkpoint, self.apply_batch, available_now=available_now)
 
     def history(self) -> DataFrame:
-        return self.wh.read("snapshots", "provider_roster")
+        return self.roster_log.read()

@@ -269,3 +269,38 @@ def test_single_steps_take_a_target_and_checks_fail_the_command(spark, small_dir
     for rows, status in ((report, 1), (report.where("false"), 0)):
         monkeypatch.setitem(catalog.JOBS, "quality_report", lambda spark, source_dir, rows=rows: rows)
         assert command.main(["quality_report", small_dir]) == status
+
+
+def test_a_snapshot_writes_only_changed_versions(spark, small_dir, tmp_path, monkeypatch):
+    from clinilake.operators import history
+    from clinilake.plans import roster_log
+
+    roster = history.backfill_updated_at(read_export(spark, small_dir, "providers"))
+    clean = history.split_snapshot_source(roster)[0].persist()
+    log = roster_log.RosterLog(Warehouse(spark, str(tmp_path), "dev"))
+    expected = log.start(clean)
+    monkeypatch.setattr(roster_log, "MOST_PARTS", 3)
+    for day, provider in enumerate([row.provider_id for row in clean.limit(4).collect()], 1):
+        changed = clean.where(f"provider_id = '{provider}'").selectExpr("* except (updated_at)", f"timestamp_ntz'2027-01-0{day} 00:00:00' as updated_at")
+        expected = spark.createDataFrame(history.scd2_merge(expected, changed).collect(), expected.schema)
+        assert _bag(log.merge(changed)) == _bag(expected)
+        newest = log.wh.current_path("snapshots", "roster_log").strip("{}").split("/")[-1].split(",")[-1].strip("{}")
+        assert spark.read.parquet(f"{tmp_path}/dev/snapshots/roster_log/{newest}").count() == 2
+    assert log.wh.parts("snapshots", "roster_log") < 4
+    before = _bag(log.read())
+    assert _bag(log.merge(changed)) == before
+
+
+def test_deliveries_give_the_history_of_all_changes_so_far(spark, small_dir, tmp_path):
+    from clinilake.operators import history
+
+    changes, deliveries = (read_export(spark, small_dir, name) for name in ("roster_changes", "roster_deliveries"))
+    first, *_, last = times = sorted({row.delivered_at for row in deliveries.collect()})
+    files = deliveries.where(deliveries.delivered_at.isin(first, times[len(times) // 2], last)).persist()
+    got = TargetRun(spark, small_dir, Warehouse(spark, str(tmp_path), "dev")).follow_deliveries(changes, files)
+    roster = history.backfill_updated_at(read_export(spark, small_dir, "providers"))
+    expected = history.scd2_initial(history.split_snapshot_source(roster)[0])
+    for at in sorted({row.delivered_at for row in files.collect()}):
+        so_far = changes.join(files.where(files.delivered_at <= at).select("change_seq"), "change_seq").select(*changes.columns)
+        expected = history.scd2_merge(expected, history.split_snapshot_source(history.apply_roster_changes(roster, so_far))[0])
+    assert _bag(got) == _bag(expected)
