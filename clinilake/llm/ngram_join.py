@@ -35,6 +35,7 @@ PERCENT = 80
 #: more than the part that two linked sets may differ in.
 FIRST_PART = 0.375
 FRAGMENT_NGRAMS = 500_000
+BUCKET_SETS = 20_000
 TILE_SETS = 1_024
 TILE_COLUMNS = 4_096
 
@@ -119,12 +120,6 @@ def _occurrences(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return grams, keys, np.repeat(sizes, sizes)
 
 
-def _shared_counts(table: pa.Table) -> pa.Table:
-    _, keys, frequency = _occurrences(table)
-    names, shared = np.unique(keys[frequency > 1], return_counts=True)
-    return pa.table({"set_key": names, "shared": shared.astype(np.int64)})
-
-
 def _by_key(keys: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Distinct keys, the ends of their runs, and the other arrays in the order of keys."""
     order = np.argsort(keys, kind="stable")
@@ -133,15 +128,38 @@ def _by_key(keys: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[ends - 1], ends, [other[order] for other in others]
 
 
+def _packed(buckets: int, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """A row for each bucket of sets, with the bytes of its ``keys`` and ``columns``."""
+    bucket, ends, ordered = _by_key(keys % buckets, keys, *columns.values())
+    parts = [[column[lo:hi].tobytes() for lo, hi in zip(np.append(0, ends[:-1]), ends)] for column in ordered]
+    return pa.table({"bucket": bucket, **{name: pa.array(part, pa.binary()) for name, part in zip(("keys", *columns), parts)}})
+
+
+def _shared_counts(buckets: int):
+    """How many of a fragment's n-grams each set shares with others, packed by buckets of sets."""
+
+    def count(table: pa.Table) -> pa.Table:
+        _, keys, frequency = _occurrences(table)
+        names, shared = np.unique(keys[frequency > 1], return_counts=True)
+        return _packed(buckets, names, shared=shared.astype(np.uint32))
+
+    return count
+
+
+def _added_counts(table: pa.Table) -> pa.Table:
+    """For each set of a bucket the sum of its counts over all fragments."""
+    keys, shared = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("keys", np.int64), ("shared", np.uint32)))
+    names, at = np.unique(keys, return_inverse=True)
+    return pa.table({"set_key": names, "shared": np.bincount(at, shared, len(names)).astype(np.int64)})
+
+
 def _shared_grams(buckets: int):
     """The n-grams of a fragment that several sets have, with their frequencies, packed by buckets of sets."""
 
     def share(table: pa.Table) -> pa.Table:
         grams, keys, frequency = _occurrences(table)
         kept = frequency > 1
-        bucket, ends, columns = _by_key(keys[kept] % buckets, keys[kept], grams[kept], frequency[kept].astype(np.uint32))
-        parts = [[column[lo:hi].tobytes() for lo, hi in zip(np.append(0, ends[:-1]), ends)] for column in columns]
-        return pa.table({"bucket": bucket, **{name: pa.array(part, pa.binary()) for name, part in zip(("keys", "grams", "frequencies"), parts)}})
+        return _packed(buckets, keys[kept], grams=grams[kept], frequencies=frequency[kept].astype(np.uint32))
 
     return share
 
@@ -254,10 +272,11 @@ def ngram_jaccard_groups(docs: DataFrame, width: int = WIDTH, percent: int = PER
     """
     documents = stored(ngram_sets(docs, width))
     sets = documents.where("n_shingles > 0 and doc_id is not null").groupBy("set_key", "n_shingles", "n_first").agg(F.min("doc_id").alias("set_id"))
-    total = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    total, distinct = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)), F.count("*")).first()
 
     first = _fragments(docs, width, FIRST_PART, 1 + int(total * FIRST_PART) // FRAGMENT_NGRAMS)
-    shared = first.groupBy("fragment").applyInArrow(_shared_counts, "set_key long, shared long").groupBy("set_key").agg(F.sum("shared").alias("shared"))
+    counts = first.groupBy("fragment").applyInArrow(_shared_counts(1 + distinct // BUCKET_SETS), "bucket long, keys binary, shared binary")
+    shared = counts.groupBy("bucket").applyInArrow(_added_counts, "set_key long, shared long")
     may_link = F.coalesce("shared", F.lit(0)) * 100 >= F.col("n_first") * 100 - F.col("n_shingles") * (100 - percent)
     open_sets = stored(sets.join(shared, "set_key", "left").where(may_link).select("set_key", "n_shingles", "set_id"))
     remaining = open_sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
@@ -268,16 +287,15 @@ def ngram_jaccard_groups(docs: DataFrame, width: int = WIDTH, percent: int = PER
         _shared_grams(count), "bucket long, keys binary, grams binary, frequencies binary"
     )
     whole = shared_grams.groupBy("bucket").applyInArrow(_joined_fragments, "set_key long, grams binary, frequencies binary")
+    # Stored in between: a task that runs two Python functions in a row needs the memory of two workers.
+    whole = stored(open_sets.join(whole, "set_key").select("set_id", "n_shingles", "grams", "frequencies"))
     candidates = stored(
-        open_sets.join(whole, "set_key")
-        .select("set_id", "n_shingles", "grams", "frequencies")
-        .mapInArrow(_rarest(percent), "set_id long, n_shingles long, grams binary, rare array<long>")
-        .where(F.size("rare") > 0)
+        whole.mapInArrow(_rarest(percent), "set_id long, n_shingles long, grams binary, rare array<long>").where(F.size("rare") > 0)
     )
     postings = candidates.select("set_id", F.explode("rare").alias("gram"))
     least = postings.groupBy("gram").agg(F.min("set_id").alias("dst"), F.count("*").alias("n")).where("n > 1")
     near = components(postings.join(least, "gram").select(F.col("set_id").alias("src"), "dst"))
-    linked = components(_neighbourhood_links(candidates.drop("rare"), near, percent))
+    linked = components(stored(_neighbourhood_links(candidates.drop("rare"), near, percent)))
 
     groups = sets.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_key", "n_shingles", F.coalesce("component", "set_id").alias("component_id")
