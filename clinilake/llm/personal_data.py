@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinilake.llm.columns import free_name
 from clinilake.llm.storage import stored
 from clinilake.llm.text import slices
 
@@ -195,18 +196,20 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every span found in its text replaced by ``[KIND]``; a null text stays null.
 
-    All columns and rows are kept.
+    All columns and rows are kept, repeated ones and those without a doc_id too; an empty table
+    gives an empty result.
     """
     digest = F.md5(F.col("text").cast("binary"))
     spans = _spans(docs.where("text is not null").select(digest.alias("key"), "text")).where(F.size("found") > 0)
-    spans = spans.dropDuplicates(["key"]).select(F.col("key").alias("_key"), F.col("found").alias("_found"))
+    key, found = free_name(docs, "_key"), free_name(docs, "_found")
+    spans = spans.dropDuplicates(["key"]).select(F.col("key").alias(key), F.col("found").alias(found))
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series, found: pd.Series) -> pd.Series:
         return texts.combine(found, _masked)
 
-    text = F.when(F.col("_found").isNull(), F.col("text")).otherwise(masked("text", "_found"))
-    return docs.join(spans, digest == F.col("_key"), "left").withColumn("text", text).select(*docs.columns)
+    text = F.when(F.col(found).isNull(), F.col("text")).otherwise(masked("text", found))
+    return docs.join(spans, digest == F.col(key), "left").withColumn("text", text).select(*docs.columns)
 
 
 def _masked(text: str | None, found) -> str | None:

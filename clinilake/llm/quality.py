@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from clinilake.llm.columns import free_name
 from clinilake.llm.text import SEGMENT_BYTES, WHITE_SPACE, byte_set, hashed_words, slices, utf8
 
 #: Labelled texts used at most, spread evenly over the labels; this bounds what is broadcast.
@@ -65,7 +66,9 @@ class QualityModel:
         return _unit(_weighted(counts, self.weights) @ self.space)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
-        """Between 0 and 1 for each row: the share of similarity that votes for label 1."""
+        """Between 0 and 1 for each row: the share of similarity that votes for label 1; 0.5 if no text is labelled."""
+        if not len(self.labels):
+            return np.full(len(counts), 0.5)
         near = min(NEIGHBOURS, len(self.labels))
         scores = np.empty(len(counts))
         for lo in range(0, len(counts), 512):
@@ -106,7 +109,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE) -> D
 
 
 def train(sample: DataFrame) -> QualityModel:
-    """The model of a labelled sample; its term counts, not its texts, come to the driver."""
+    """The model of a labelled sample, which may be empty; its term counts, not its texts, come to the driver."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 0):
@@ -116,30 +119,28 @@ def train(sample: DataFrame) -> QualityModel:
                 yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), part.column(1)], ["counts", "quality"])
 
     table = sample.mapInArrow(count, "counts binary, quality int").toArrow()
-    if not table.num_rows:
-        raise ValueError("no labelled text to learn from")
     counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.float32).reshape(-1, TERMS)
     order = np.lexsort((counts.sum(1), table["quality"].to_numpy()))
     return fit(counts[order], table["quality"].to_numpy()[order])
 
 
-def quality_scores(docs: DataFrame, model: QualityModel, *keep: str) -> DataFrame:
-    """``docs(doc_id, text, ...)`` as ``(doc_id, *keep, _score)``.
+def quality_scores(docs: DataFrame, model: QualityModel, *keep: str, name: str = "score") -> DataFrame:
+    """``docs(doc_id, text, ...)`` as ``(doc_id, *keep)`` and the score, called ``name``.
 
     The score, 0 to 1, depends on the text alone. Null and empty texts get one score too,
     that of a text without terms. Repeated rows and rows without a doc_id are kept.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     columns = ["doc_id", *keep]
-    source = docs.select(*columns, F.col("text").cast("string").alias("_text"))
-    schema = StructType([*source.schema[: len(columns)], StructField("_score", DoubleType())])
+    source = docs.select(*columns, F.col("text").cast("string").alias(free_name(docs, "_text")))
+    schema = StructType([*source.schema[: len(columns)], StructField(name, DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, len(columns)):
             for lo in range(0, batch.num_rows, 1000):
                 part = batch.slice(lo, 1000)
                 scores = shared.value.score(term_counts(part.column(len(columns))))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(scores)], [*columns, "_score"])
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(scores)], [*columns, name])
 
     return source.mapInArrow(score, schema)
 
@@ -149,18 +150,25 @@ def _held_out():
 
 
 def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per document: whether it is held out of training, its score, and the predicted label."""
+    """Per document: whether it is held out of training, its score, and the predicted label.
+
+    Null and empty texts have a score too; repeated rows and rows without a doc_id, which are
+    never held out, are scored each. Without labelled texts all scores are 0.5. Other columns
+    are ignored; an empty table gives an empty result.
+    """
     model = train(labelled_sample(docs, labels.where(~_held_out())))
     return quality_scores(docs, model).select(
-        "doc_id", _held_out().alias("held_out"), F.col("_score").alias("score"), (F.col("_score") >= THRESHOLD).cast("int").alias("predicted")
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """The rows of ``docs`` with a score of at least ``THRESHOLD``, with the same columns.
 
-    The texts of ``labels`` are looked up in ``labelled``, or in ``docs`` itself.
+    The texts of ``labels`` are looked up in ``labelled``, or in ``docs`` itself; without any,
+    all rows are kept. Null texts, repeated rows and rows without a doc_id are judged each.
     """
     model = train(labelled_sample(docs if labelled is None else labelled, labels))
     others = [name for name in docs.columns if name != "doc_id"]
-    return quality_scores(docs, model, *others).where(F.col("_score") >= THRESHOLD).select(*docs.columns)
+    score = free_name(docs, "score")
+    return quality_scores(docs, model, *others, name=score).where(F.col(score) >= THRESHOLD).select(*docs.columns)
