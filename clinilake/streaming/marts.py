@@ -10,8 +10,10 @@ output instead of adding to it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +31,26 @@ def _start(stream: DataFrame, checkpoint: str, fn, mode: str = "append", availab
     return writer.start()
 
 
+# State kept outside the executors' heap; a checkpoint holds the changes of its batch.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold for the queries started inside."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 # -- provider visit counts ------------------------------------------------------
 def provider_visit_counts_stream(
     visits: DataFrame, providers_enriched: DataFrame, wh: Warehouse, checkpoint: str, *, available_now: bool = True
@@ -87,8 +109,10 @@ class ClaimChecksStream:
 
     Row-level checks store one count row per micro-batch; accepted-value
     checks store each batch's distinct offending values; uniqueness uses a
-    streaming count per claim_id (kept in the checkpointed state store) and
-    records every id seen on two or more rows.  :meth:`report` adds them up.
+    streaming count per claim_id and records every id seen on two or more
+    rows; the counts lie in RocksDB on the executors' disks, and checkpoints
+    hold only what a batch changes.  :meth:`report` adds them up.  A batch in
+    which an error check fails raises an alert at once; see :meth:`alerts`.
     """
 
     def __init__(self, wh: Warehouse, as_of: dt.date | str) -> None:
@@ -98,6 +122,13 @@ class ClaimChecksStream:
         self.rows_path = f"{wh.base}/work/claim_checks/row_counts"
         self.values_path = f"{wh.base}/work/claim_checks/bad_values"
         self.dups_path = f"{wh.base}/work/claim_checks/duplicate_ids"
+        self.alerts_path = f"{wh.base}/work/claim_checks/alerts"
+
+    def _store(self, rows: DataFrame, path: str, batch_id: int, *by: str) -> None:
+        """Store a batch's rows in a partition of its own, which a repeated batch replaces."""
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast(T.LongType()))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*by, "batch_id").parquet(path))
 
     def _row_batch(self, batch: DataFrame, batch_id: int) -> None:
         rules = [quality.Rule("bronze_insurance_claims", c, chk, sev) for c, chk, sev in CLAIM_ROW_CHECKS]
@@ -106,10 +137,11 @@ class ClaimChecksStream:
         args = [F.lit(len(rules))]
         for i, (c, chk, _) in enumerate(CLAIM_ROW_CHECKS):
             args += [F.lit(c), F.lit(chk), F.col(f"_c{i}")]
+        # One row per check, computed once for the counts and the alerts.
         rows = counts.select(F.stack(*args).alias("column_name", "check_name", "failures"))
-        rows = rows.withColumn("batch_id", F.lit(batch_id).cast(T.LongType()))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.rows_path))
+        rows = batch.sparkSession.createDataFrame(rows.collect(), rows.schema)
+        self._store(rows, self.rows_path, batch_id)
+        self._store(rows.where("failures > 0").withColumn("check_kind", F.lit("rows")), self.alerts_path, batch_id, "check_kind")
         bad = None
         for column, values in CLAIM_VALUE_CHECKS:
             c = F.col(column)
@@ -117,23 +149,26 @@ class ClaimChecksStream:
                 F.lit(column).alias("column_name"), c.alias("value")
             ).distinct()
             bad = part if bad is None else bad.unionByName(part)
-        bad = bad.withColumn("batch_id", F.lit(batch_id).cast(T.LongType()))
-        (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.values_path))
+        self._store(bad, self.values_path, batch_id)
 
     def _dup_batch(self, batch: DataFrame, batch_id: int) -> None:
-        dups = batch.where(F.col("count") >= 2).select("claim_id").withColumn(
-            "batch_id", F.lit(batch_id).cast(T.LongType())
-        )
-        (dups.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.dups_path))
+        self._store(batch.where(F.col("count") >= 2).select("claim_id"), self.dups_path, batch_id)
+        stored = self.spark.read.schema("claim_id string, batch_id long").parquet(self.dups_path).where(F.col("batch_id") == batch_id)
+        repeated = stored.agg(F.count("*").alias("failures")).where("failures > 0")
+        alert = repeated.select(F.lit("claim_id").alias("column_name"), F.lit("unique").alias("check_name"), "failures", F.lit("ids").alias("check_kind"))
+        self._store(alert, self.alerts_path, batch_id, "check_kind")
+
+    def alerts(self) -> DataFrame:
+        """The error checks that failed so far, by micro-batch; it can be read while the stream runs."""
+        return self.spark.read.schema(
+            "column_name string, check_name string, failures long, check_kind string, batch_id long"
+        ).parquet(self.alerts_path)
 
     def start(self, claims: DataFrame, checkpoint_root: str, *, available_now: bool = True) -> list[StreamingQuery]:
         per_id = claims.where(F.col("claim_id").isNotNull()).groupBy("claim_id").count()
-        return [
-            _start(claims, f"{checkpoint_root}/rows", self._row_batch, available_now=available_now),
-            _start(per_id, f"{checkpoint_root}/ids", self._dup_batch, mode="update", available_now=available_now),
-        ]
+        rows = _start(claims, f"{checkpoint_root}/rows", self._row_batch, available_now=available_now)
+        with settings(self.spark, ROCKSDB_STATE):
+            return [rows, _start(per_id, f"{checkpoint_root}/ids", self._dup_batch, mode="update", available_now=available_now)]
 
     def report(self) -> DataFrame:
         """Eleven rows (column_name, check_name, severity, failures) and the alert state."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,6 +131,31 @@ def test_claim_checks_stream_equals_batch_checks(spark, odd, tmp_path):
     assert {r.check_name for r in alerts} <= {"unique", "not_null", "non_negative", "not_future_date"}
 
 
+def test_claim_alerts_appear_while_the_stream_runs_and_ids_survive_a_restart(spark, tmp_path):
+    # Made-up claims: the second delivery repeats an id of the first.
+    def deliver(name, ids):
+        rows = [(i, "V1", "Aetna", 10.0, 10.0, 10.0, 0.0, "Paid", "2025-01-01") for i in ids]
+        spark.createDataFrame(rows, INSURANCE_CLAIMS).coalesce(1).write.parquet(f"{tmp_path}/c/{name}")
+
+    deliver("first", ["C1", "C2", None])
+    checks = ClaimChecksStream(Warehouse(spark, str(tmp_path / "wh")), "2026-01-01")
+    stream = read_stream(spark, f"{tmp_path}/c/*", INSURANCE_CLAIMS)
+    rows, ids = checks.start(stream, str(tmp_path / "ck"), available_now=False)
+    try:
+        limit = time.time() + 90
+        while not (rows.recentProgress and ids.recentProgress and checks.alerts().count()) and time.time() < limit:
+            time.sleep(1)
+        assert rows.isActive and [tuple(r)[:3] for r in checks.alerts().collect()] == [("claim_id", "not_null", 1)]
+        assert any("rocksdb" in metric for metric in ids.recentProgress[0]["stateOperators"][0]["customMetrics"])
+    finally:
+        rows.stop()
+        ids.stop()
+    deliver("second", ["C2", "C3"])
+    for query in checks.start(stream, str(tmp_path / "ck")):
+        query.awaitTermination()
+    assert {r.check_name: r.failures for r in checks.alerts().collect()} == {"not_null": 1, "unique": 1}
+
+
 def test_roster_stream_with_one_batch_equals_snapshot_merge(spark, odd, tmp_path):
     changes = odd.roster_changes
     changes.coalesce(1).write.parquet(f"{tmp_path}/rc/all")
