@@ -2,12 +2,14 @@
 
 ``spark.read.format("warc")`` has a partition per archive file. Headers are parsed first;
 conditions on them that Spark hands down decide whether a record's block is read at all, as
-does the choice of columns: other blocks are skipped by their length.
+does the choice of columns: other blocks are skipped by their length. Archives are written with
+each record compressed by itself, as is usual for them.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import uuid
@@ -21,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, EqualTo, Filter, In, InputPartition, WriterCommitMessage
 from pyspark.sql.types import StructType
 
-from clinilake.llm.storage import shared_folder
+from clinilake.llm.storage import shared_folder, small_side, stored
 
-SCHEMA = "record_type string, record_id string, target_uri string, refers_to_uri string, payload_digest string, content_length long, payload_length long, payload binary"
+SCHEMA = "record_type string, record_id string, target_uri string, refers_to_uri string, page_id string, refers_to_page string, payload_digest string, content_length long, payload_length long, payload binary"
 
 #: Columns that headers alone answer.
 _HEADERS = {
@@ -31,11 +33,14 @@ _HEADERS = {
     "record_id": "WARC-Record-ID",
     "target_uri": "WARC-Target-URI",
     "refers_to_uri": "WARC-Refers-To-Target-URI",
+    "page_id": "X-Page-ID",
+    "refers_to_page": "X-Refers-To-Page-ID",
     "payload_digest": "WARC-Payload-Digest",
 }
 
 #: A file is closed once it has so many bytes.
 FILE_BYTES = 64 << 20
+COMPRESSION = 3
 
 VERSION = b"WARC/1.1\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -68,6 +73,7 @@ def record(row, date: str) -> bytes:
     }
     if revisit:
         headers |= {"WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To-Target-URI": row["refers_to_uri"]}
+    headers |= {_HEADERS[name]: row[name] for name in ("page_id", "refers_to_page") if row[name] is not None}
     return VERSION + _lines(headers) + block + b"\r\n\r\n"
 
 
@@ -92,8 +98,8 @@ def _read_headers(file) -> dict[str, str] | None:
     return headers
 
 
-def _http_parts(file, length: int, with_payload: bool) -> tuple[int, bytes | None]:
-    """Payload length by the HTTP headers, and the payload if wanted; reads ``length`` bytes or leaves some."""
+def _http_parts(file, length: int, with_payload: bool) -> tuple[int, int, bytes | None]:
+    """How many of a block's ``length`` bytes were read, the payload's length by the HTTP headers, and the payload if wanted."""
     stated, used = None, 0
     while used < length:
         line = file.readline(length - used)
@@ -103,7 +109,12 @@ def _http_parts(file, length: int, with_payload: bool) -> tuple[int, bytes | Non
         if line.lower().startswith(b"content-length:"):
             stated = int(line.partition(b":")[2])
     payload = file.read(length - used) if with_payload else None
-    return length - used if stated is None else stated, payload
+    return length if with_payload else used, length - used if stated is None else stated, payload
+
+
+def _skip(file, length: int) -> None:
+    while length > 0 and (part := file.read(min(length, 1 << 20))):
+        length -= len(part)
 
 
 class WarcPartition(InputPartition):
@@ -136,7 +147,7 @@ class WarcReader(DataSourceReader):
             return
         files, _ = fs.FileSystem.from_uri(self.path)
         if partition.path.endswith(".gz"):
-            file = io.BufferedReader(files.open_input_stream(partition.path, compression="gzip"))
+            file = io.BufferedReader(files.open_input_stream(partition.path, compression="gzip"), 1 << 20)
         else:
             file = io.BufferedReader(files.open_input_file(partition.path), 1 << 20)
         with file:
@@ -151,16 +162,19 @@ class WarcReader(DataSourceReader):
             length = row["content_length"] = int(headers.get("content-length", 0))
             chosen = all(row[name] in values for name, values in self.conditions)
             end = file.tell() + length if file.seekable() else None
+            used = 0
             if chosen:
                 if wants_block and headers.get("content-type", "").startswith("application/http"):
-                    row["payload_length"], row["payload"] = _http_parts(file, length, "payload" in self.columns)
+                    used, row["payload_length"], row["payload"] = _http_parts(file, length, "payload" in self.columns)
                 elif wants_block:
-                    row["payload_length"], row["payload"] = length, file.read(length) if "payload" in self.columns else None
+                    row["payload_length"] = length
+                    if "payload" in self.columns:
+                        used, row["payload"] = length, file.read(length)
                 yield tuple(row.get(name) for name in self.columns)
-            if end is not None:
+            if end is None:
+                _skip(file, length - used)
+            else:
                 file.seek(end)
-            elif not chosen:
-                file.read(length)
 
 
 class WarcFiles(WriterCommitMessage):
@@ -184,9 +198,9 @@ class WarcWriter(DataSourceWriter):
         names, file = [], None
         for row in iterator:
             if file is None:
-                names.append(f"{folder}/{uuid.uuid4().hex}.warc")
+                names.append(f"{folder}/{uuid.uuid4().hex}.warc.gz")
                 file = files.open_output_stream(names[-1] + ".part")
-            file.write(record(row, self.date))
+            file.write(gzip.compress(record(row, self.date), COMPRESSION, mtime=0))
             if file.tell() >= FILE_BYTES:
                 file.close()
                 file = None
@@ -237,9 +251,12 @@ def archive_pages(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
 
     The payload is the html in UTF-8 (null: empty). Of pages with equal payloads of at least
     ``least_bytes`` bytes the one with the smallest page_id is written as response, the others
-    as revisits without a payload; smaller payloads are always written. Pages have the target
-    ``urn:page:ID``. Those without a page_id are always responses, each with a target
-    ``urn:unnamed-page:UUID`` of its own, since nothing could refer to them.
+    as revisits without a payload; smaller payloads are always written. A record's target is
+    the page's url, or ``urn:page:ID`` if that is null; the page_id has a header of its own. Pages
+    without a page_id are always responses, since nothing could refer to them.
+
+    Only ids, urls and digests are shuffled to find equal payloads, and payloads only if more
+    pages are revisits than a broadcast may hold.
     """
     register(pages.sparkSession)
 
@@ -248,17 +265,26 @@ def archive_pages(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
         return pa.array([payload_digest(p.as_py()) for p in payload])
 
     payload = F.encode(F.coalesce("html", F.lit("")), "utf-8")
-    rows = pages.select(F.col("page_id").cast("long"), payload.alias("payload"))
+    page = F.col("page_id").cast("long")
+    target = F.coalesce("url", F.concat(F.lit("urn:page:"), page), F.concat(F.lit("urn:unnamed-page:"), F.uuid()))
+    rows = pages.select(page.alias("page_id"), target.alias("target_uri"), payload.alias("payload"))
     rows = rows.withColumn("payload_digest", digest("payload")).withColumn("payload_length", F.length("payload").cast("long"))
-    first = rows.groupBy("payload_digest").agg(F.min("page_id").alias("first"))
-    revisit = F.coalesce(F.col("page_id") != F.col("first"), F.lit(False)) & (F.col("payload_length") >= least_bytes)
+    named = stored(rows.where("page_id is not null").select("page_id", "target_uri", "payload_digest", "payload_length"))
+    named = named.where(F.col("payload_length") >= least_bytes)
+    first = named.groupBy("payload_digest").agg(F.min(F.struct("page_id", "target_uri")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    revisits = named.join(first, "payload_digest").where("page_id <> first.page_id").select(
+        F.col("page_id").alias("of_page"), F.col("payload_digest").alias("of_digest"), "first"
+    )
+    revisit = F.col("first").isNotNull()
     (
-        rows.join(first, "payload_digest")
+        rows.join(small_side(revisits.distinct()), (F.col("page_id") == F.col("of_page")) & (F.col("payload_digest") == F.col("of_digest")), "left")
         .select(
             F.when(revisit, "revisit").otherwise("response").alias("record_type"),
             F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")).alias("record_id"),
-            F.coalesce(F.concat(F.lit("urn:page:"), "page_id"), F.concat(F.lit("urn:unnamed-page:"), F.uuid())).alias("target_uri"),
-            F.when(revisit, F.concat(F.lit("urn:page:"), "first")).alias("refers_to_uri"),
+            "target_uri",
+            F.col("first.target_uri").alias("refers_to_uri"),
+            F.col("page_id").cast("string").alias("page_id"),
+            F.col("first.page_id").cast("string").alias("refers_to_page"),
             "payload_digest",
             F.lit(None).cast("long").alias("content_length"),
             "payload_length",
@@ -285,14 +311,11 @@ def archive_report(pages: DataFrame) -> DataFrame:
     def digest(payload: pa.Array) -> pa.Array:
         return pa.array([payload_digest(p.as_py()) for p in payload])
 
-    def page(uri: str):
-        return F.regexp_extract(uri, "^urn:page:(-?[0-9]+)$", 1).try_cast("long")
-
-    common = [page("target_uri").alias("page_id")]
-    full = read_archives(spark, folder, "record_type", "target_uri", "payload").where("record_type = 'response'")
-    revisits = read_archives(spark, folder, "record_type", "target_uri", "refers_to_uri", "payload_digest", "payload_length")
+    page = F.col("page_id").try_cast("long").alias("page_id")
+    full = read_archives(spark, folder, "record_type", "page_id", "payload").where("record_type = 'response'")
+    revisits = read_archives(spark, folder, "record_type", "page_id", "refers_to_page", "payload_digest", "payload_length")
     return full.select(
-        *common, F.length("payload").cast("long").alias("payload_bytes"), digest("payload").alias("payload_digest"), "record_type", F.lit(None).cast("long").alias("refers_to")
+        page, F.length("payload").cast("long").alias("payload_bytes"), digest("payload").alias("payload_digest"), "record_type", F.lit(None).cast("long").alias("refers_to")
     ).union(
-        revisits.where("record_type = 'revisit'").select(*common, "payload_length", "payload_digest", "record_type", page("refers_to_uri"))
+        revisits.where("record_type = 'revisit'").select(page, "payload_length", "payload_digest", "record_type", F.col("refers_to_page").try_cast("long"))
     )

@@ -8,7 +8,7 @@ import numpy as np
 
 from clinilake.llm.components import components
 from clinilake.llm.embedding_links import embedding_groups, similar_pairs
-from clinilake.llm.warc import archive_report
+from clinilake.llm.warc import archive_pages, archive_report, read_archives
 
 
 def test_tiles_find_exactly_the_similar_pairs():
@@ -44,6 +44,17 @@ def test_pages_without_an_id_are_archived_as_responses(spark):
         [(None, 4, "response", None), (None, 4, "response", None), (7, 4, "response", None), (8, 4, "revisit", 7), (None, 0, "response", None)], key=str)
 
 
+def test_compressed_archives_are_read_without_payloads(spark, tmp_path):
+    rows = [(1, "http://a.example/x", "p" * 300_000), (2, "http://a.example/y", "q"), (3, None, "q"), (2, "http://a.example/y", "other")]
+    archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), f"file://{tmp_path}")
+    assert [name[-8:] for name in map(str, tmp_path.iterdir())] == [".warc.gz"]
+    heads = read_archives(spark, f"file://{tmp_path}", "page_id", "target_uri", "refers_to_uri", "refers_to_page").collect()
+    assert sorted(map(tuple, heads), key=str) == sorted(
+        [("http://a.example/x", None, "1", None), ("http://a.example/y", None, "2", None), ("http://a.example/y", None, "2", None), ("urn:page:3", "http://a.example/y", "3", "2")], key=str)
+    lengths = read_archives(spark, f"file://{tmp_path}", "page_id", "payload_length").where("page_id <> '2'").collect()
+    assert {row.page_id: row.payload_length for row in lengths} == {"1": 300_000, "3": 1}
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(300)] + [(1000, 1000 + i) for i in range(1, 400)] + [(5000, 5000)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "src long, dst long").repartition(16)).collect()))
