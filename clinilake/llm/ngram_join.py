@@ -164,32 +164,27 @@ def _shared_grams(buckets: int):
     return share
 
 
-def _joined_fragments(table: pa.Table) -> pa.Table:
-    """For each set of a bucket all its shared n-grams and their frequencies."""
+def _joined_fragments(percent: int):
+    """For each set of a bucket all its shared n-grams, and the rarest of them, of which a partner must have one."""
     kinds = {"keys": np.int64, "grams": np.uint64, "frequencies": np.uint32}
-    keys, ends, columns = _by_key(*(np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in kinds.items()))
-    parts = [[column[lo:hi].tobytes() for lo, hi in zip(np.append(0, ends[:-1]), ends)] for column in columns]
-    return pa.table({"set_key": keys, "grams": pa.array(parts[0], pa.binary()), "frequencies": pa.array(parts[1], pa.binary())})
-
-
-def _rarest(percent: int):
-    """Picks a set's rarest n-grams, of which a partner must have one."""
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams, rare = [], []
-            for size, own, often in zip(*(batch.column(name).to_pylist() for name in ("n_shingles", "grams", "frequencies"))):
-                own, often = np.frombuffer(own, np.uint64), np.frombuffer(often, np.uint32)
-                may_differ = size - -(-size * percent // 100)  # a partner has all but these at least
-                take = max(0, may_differ + 1 - (size - len(own)))
-                rare.append(own[np.lexsort((own, often))[:take]].view(np.int64))
-                grams.append(np.sort(own).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("set_id"), batch.column("n_shingles"), pa.array(grams, pa.binary()), pa.array(rare, pa.list_(pa.int64()))],
-                ["set_id", "n_shingles", "grams", "rare"],
-            )
 
-    return pick
+    def join(table: pa.Table, sets: pa.Table) -> pa.Table:
+        keys, ends, (grams, often) = _by_key(*(np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in kinds.items()))
+        runs = dict(zip(keys.tolist(), zip(np.append(0, ends[:-1]).tolist(), ends.tolist())))
+        out: dict[str, list] = {"set_id": [], "n_shingles": [], "grams": [], "rare": []}
+        for key, size, set_id in zip(*(sets[name].to_pylist() for name in ("set_key", "n_shingles", "set_id"))):
+            lo, hi = runs.get(key, (0, 0))
+            own = grams[lo:hi]
+            may_differ = size - -(-size * percent // 100)  # a partner has all but these at least
+            take = max(0, may_differ + 1 - (size - len(own)))
+            if len(own) and take:
+                out["set_id"].append(set_id)
+                out["n_shingles"].append(size)
+                out["grams"].append(np.sort(own).tobytes())
+                out["rare"].append(own[np.lexsort((own, often[lo:hi]))[:take]].view(np.int64))
+        return pa.table(out, pa.schema({"set_id": pa.int64(), "n_shingles": pa.int64(), "grams": pa.binary(), "rare": pa.list_(pa.int64())}))
+
+    return join
 
 
 def _tile_links(percent: int):
@@ -286,15 +281,16 @@ def ngram_jaccard_groups(docs: DataFrame, width: int = WIDTH, percent: int = PER
     shared_grams = _fragments(texts, width, 1, count).groupBy("fragment").applyInArrow(
         _shared_grams(count), "bucket long, keys binary, grams binary, frequencies binary"
     )
-    whole = shared_grams.groupBy("bucket").applyInArrow(_joined_fragments, "set_key long, grams binary, frequencies binary")
-    # Stored in between: a task that runs two Python functions in a row needs the memory of two workers.
-    whole = stored(open_sets.join(whole, "set_key").select("set_id", "n_shingles", "grams", "frequencies"))
+    in_buckets = open_sets.withColumn("bucket", F.pmod("set_key", F.lit(count)))
     candidates = stored(
-        whole.mapInArrow(_rarest(percent), "set_id long, n_shingles long, grams binary, rare array<long>").where(F.size("rare") > 0)
+        shared_grams.groupBy("bucket")
+        .cogroup(in_buckets.groupBy("bucket"))
+        .applyInArrow(_joined_fragments(percent), "set_id long, n_shingles long, grams binary, rare array<long>")
     )
     postings = candidates.select("set_id", F.explode("rare").alias("gram"))
     least = postings.groupBy("gram").agg(F.min("set_id").alias("dst"), F.count("*").alias("n")).where("n > 1")
     near = components(postings.join(least, "gram").select(F.col("set_id").alias("src"), "dst"))
+    # Stored in between: a task that runs two Python functions in a row needs the memory of two workers.
     linked = components(stored(_neighbourhood_links(candidates.drop("rare"), near, percent)))
 
     groups = sets.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").select(
