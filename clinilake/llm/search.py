@@ -1,12 +1,13 @@
-"""Exact top-k search by BM25 over an inverted index in shards.
-
-Each task reads its documents in shards. A shard holds the postings of its documents, with
-the largest contribution of every term to any document of a block. A query first scores the
-documents that share its heaviest terms, which, with the best results of earlier shards,
-gives a score that the k-th best result has at least. Documents whose bound, from block
-maxima, stays below it are never scored in full. Term and length statistics are those of
-all documents, so the best results of the tasks can be merged. Queries go to the documents
-in blocks of bounded size; the documents are not moved.
+"""Exact top-k search by BM25 over a stored inverted index in shards, with block-max WAND pruning.
+
+The index is built once: each task turns its documents into shards of bounded size, which
+hold for every term its documents and counts. A search takes one shard at a time. For each
+list and each block of documents it knows the largest contribution to a score. Added up in
+document order, these maxima give each block its pivot: the first document that can reach
+the k-th best score found so far. Blocks without a pivot and lists that end before it are
+skipped. Blocks with the highest bounds come first, so that the k-th score rises early.
+Term and length statistics are those of all documents, so the best results of the shards can
+be merged. Queries go to the index in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -27,182 +28,169 @@ BEST = 10
 K1, B = 1.2, 0.75
 
 #: Distinct terms, summed over its documents, after which a shard is full, and over the queries of a block.
-SHARD_TERMS = 1_000_000
+SHARD_TERMS = 2_000_000
 QUERY_TERMS = 500_000
-BLOCK = 64
-#: Terms, heaviest first, that give the first bound on the k-th score.
-FIRST_TERMS = 32
+#: Documents of a block, and blocks that are scored first; each later step takes so many times more.
+BLOCK = 32
+FIRST_BLOCKS = 16
+
+INDEX_COLUMNS = "ids binary, words binary, terms binary, sizes binary, docs binary, counts binary"
+
+
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Id, number of words, and distinct terms with their counts, for each ``(doc_id, text)`` with a word."""
+    for batch in slices(batches, 1):
+        words, bounds = hashed_words(*utf8(batch.column(1)), byte_set(WHITE_SPACE + b".,;:!?\"()"))
+        for doc, lo, hi in zip(batch.column(0).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+            if hi > lo:
+                terms, counts = np.unique(words[lo:hi], return_counts=True)
+                yield doc, hi - lo, terms.view(np.int64), counts.astype(np.int32)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def _packed(found: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """The index row of some documents; those of like length are neighbours, so that block maxima are tight."""
+    found.sort(key=lambda doc: doc[1])
+    docs = np.repeat(np.arange(len(found), dtype=np.int32), [len(terms) for _, _, terms, _ in found])
+    terms = np.concatenate([terms for _, _, terms, _ in found])
+    order = np.argsort(terms, kind="stable")
+    terms = terms[order]
+    starts = np.flatnonzero(np.append(True, terms[1:] != terms[:-1]))
+    columns = (
+        np.array([doc for doc, *_ in found], np.int64), np.array([words for _, words, *_ in found], np.int64), terms[starts],
+        np.diff(starts, append=len(terms)), docs[order], np.concatenate([counts for *_, counts in found])[order],
+    )
+    return pa.RecordBatch.from_arrays([pa.array([column.tobytes()], pa.binary()) for column in columns], [c.split()[0] for c in INDEX_COLUMNS.split(", ")])
+
 
+def build_index(docs: DataFrame) -> DataFrame:
+    """The inverted index of ``docs(doc_id, text)``, one row per shard, kept in the shared folder.
 
-def term_vectors(docs: DataFrame) -> DataFrame:
-    """``(doc_id, words, terms, counts)``: number of words, and packed distinct terms with their counts."""
+    Rows without a doc_id or without words are left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
-            words, bounds = hashed_words(*utf8(batch.column(1)), byte_set(WHITE_SPACE + b".,;:!?\"()"))
-            pairs = [np.unique(words[lo:hi], return_counts=True) for lo, hi in zip(bounds[:-1], bounds[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array(np.diff(bounds)),
-                    pa.array([terms.tobytes() for terms, _ in pairs], pa.binary()),
-                    pa.array([counts.astype(np.int32).tobytes() for _, counts in pairs], pa.binary()),
-                ],
-                ["doc_id", "words", "terms", "counts"],
-            )
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, words long, terms binary, counts binary"
-    )
+        found, size = [], 0
+        for doc in _term_counts(batches):
+            found.append(doc)
+            size += len(doc[2])
+            if size >= SHARD_TERMS:
+                shard, found, size = _packed(found), [], 0
+                yield shard
+        if found:
+            yield _packed(found)
+
+    return stored(_texts(docs).mapInArrow(run, INDEX_COLUMNS))
 
 
-def _frequencies(vectors: DataFrame) -> DataFrame:
+def _frequencies(index: DataFrame) -> DataFrame:
     """``(term, n, words)``: in how many documents each term occurs; a null term counts all documents and words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
-            terms, n = np.unique(np.frombuffer(b"".join(batch.column(1).to_pylist()), np.int64), return_counts=True)
-            every = np.append(np.zeros(len(terms), bool), True)
-            words = np.where(every, np.asarray(batch.column(0)).sum(), 0)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(terms, 0), mask=every), pa.array(np.append(n, batch.num_rows)), pa.array(words)], ["term", "n", "words"]
-            )
-
-    counted = vectors.select("words", "terms").mapInArrow(run, "term long, n long, words long")
+        for batch in batches:
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                words, terms, sizes = (np.frombuffer(values, np.int64) for values in row)
+                every = np.append(np.zeros(len(terms), bool), True)
+                columns = [pa.array(np.append(terms, 0), mask=every), pa.array(np.append(sizes, len(words))), pa.array(np.where(every, words.sum(), 0))]
+                yield pa.RecordBatch.from_arrays(columns, ["term", "n", "words"])
+
+    counted = index.select("words", "terms", "sizes").mapInArrow(run, "term long, n long, words long")
     return counted.groupBy("term").agg(F.sum("n").alias("n"), F.sum("words").alias("words"))
 
 
-def _exploded(queries: DataFrame) -> DataFrame:
+def _query_terms(queries: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
-            terms = [np.frombuffer(t, np.int64) for t in batch.column(1).to_pylist()]
-            counts = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.int32)
-            ids = np.repeat(np.asarray(batch.column(0)), [len(t) for t in terms])
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(terms)), pa.array(counts)], ["query_id", "term", "count"])
+        for query, _, terms, counts in _term_counts(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(terms), query)), pa.array(terms), pa.array(counts)], ["query_id", "term", "count"])
+
+    found = _texts(queries).mapInArrow(run, "query_id long, term long, count int")
+    return found.groupBy("query_id", "term").agg(F.max("count").alias("count"))
+
 
-    return queries.select("query_id", "terms", "counts").mapInArrow(run, "query_id long, term long, count int")
+def _places(starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all entries of the chosen runs, and the runs' lengths."""
+    sizes = starts[chosen + 1] - starts[chosen]
+    return np.arange(sizes.sum()) + np.repeat(starts[chosen] - np.cumsum(sizes) + sizes, sizes), sizes
 
 
 class Shard:
-    """Postings, block maxima and term vectors of some documents."""
-
-    def __init__(self, ids: np.ndarray, words: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray], mean_words: float):
-        order = np.argsort(words, kind="stable")  # documents of like length share blocks, so their maxima are tight
-        self.ids = ids[order]
-        sizes = np.array([len(terms[i]) for i in order])
-        docs, flat = np.repeat(np.arange(len(order)), sizes), np.concatenate([terms[i] for i in order])
-        count = np.concatenate([counts[i] for i in order]).astype(float)
-        part = count * (K1 + 1) / (count + K1 * (1 - B + B * words[order][docs] / mean_words))
-        self.terms, at = np.unique(flat, return_inverse=True)
-        self.doc_ends = np.concatenate(([0], np.cumsum(sizes)))
-        self.doc_terms, self.doc_parts = at, part
-        by_term = np.argsort(at, kind="stable")
-        self.docs, self.parts = docs[by_term], part[by_term]
-        self.ends = np.searchsorted(at[by_term], np.arange(len(self.terms) + 1))
-        self.most = np.maximum.reduceat(self.parts, self.ends[:-1]) if len(self.parts) else self.parts
-        # Block maxima: for each term the blocks that have it, in order.
-        place = at[by_term] * (len(order) // BLOCK + 1) + self.docs // BLOCK
-        starts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1]))) if len(place) else np.zeros(0, int)
-        self.block, self.block_most = self.docs[starts] // BLOCK, np.maximum.reduceat(self.parts, starts) if len(starts) else self.parts
-        self.block_ends = np.searchsorted(starts, self.ends)
-        self.weights = np.zeros(len(self.terms))
-
-    @staticmethod
-    def _rows(ends: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of all entries of the chosen lists, and their numbers."""
-        sizes = ends[chosen + 1] - ends[chosen]
-        return np.arange(sizes.sum()) + np.repeat(ends[chosen] - np.cumsum(sizes) + sizes, sizes), sizes
-
-    def _sum(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        at, sizes = self._rows(self.ends, terms)
-        return np.bincount(self.docs[at], self.parts[at] * np.repeat(weights, sizes), len(self.ids))
-
-    def _full(self, docs: np.ndarray) -> np.ndarray:
-        at, sizes = self._rows(self.doc_ends, docs)
-        return np.bincount(np.repeat(np.arange(len(docs)), sizes), self.weights[self.doc_terms[at]] * self.doc_parts[at], len(docs))
+    """The lists of one index row, cut into runs: the entries of a term in a block of documents."""
+
+    def __init__(self, row: dict[str, bytes], mean_words: float):
+        self.ids, words, self.terms, sizes = (np.frombuffer(row[name], np.int64) for name in ("ids", "words", "terms", "sizes"))
+        self.docs, counts = (np.frombuffer(row[name], np.int32) for name in ("docs", "counts"))
+        long = (K1 * (1 - B + B * words / mean_words)).astype(np.float32)
+        self.parts = counts * np.float32(K1 + 1) / (counts.astype(np.float32) + long[self.docs])
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        blocks = self.docs // BLOCK
+        edges = np.zeros(len(blocks), bool)
+        edges[ends[:-1]] = True
+        edges[1:] |= blocks[1:] != blocks[:-1]
+        starts = np.flatnonzero(edges)
+        self.starts = np.append(starts, len(blocks))
+        self.runs = np.searchsorted(self.starts, ends)  # for each term its first run
+        self.block, self.first, self.last = blocks[starts], self.docs[starts], self.docs[self.starts[1:] - 1]
+        self.most = np.maximum.reduceat(self.parts, starts)
+        self.n_blocks = (len(self.ids) - 1) // BLOCK + 1
 
     def best(self, terms: np.ndarray, weights: np.ndarray, k: int, found: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best documents of this shard and those ``found`` before (equal scores by id)."""
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         known = self.terms[at] == terms
-        at, weights = at[known], weights[known]
-        if not len(at):
-            return found
-        self.weights[at] = weights
-        heavy = np.argsort(-weights * self.most[at], kind="stable")
-        at, weights = at[heavy], weights[heavy]
-        partial = self._sum(at[:FIRST_TERMS], weights[:FIRST_TERMS])
-        first = np.argpartition(-partial, min(k, len(partial)) - 1)[:k]
-        least = found[1][-1] if len(found[1]) == k else 0.0
-        least = max(least, self._full(first).min() if len(first) == k else 0.0) * (1 - 1e-9)
-        # The lightest terms that together can't reach the bound need no postings.
-        rest = np.cumsum((weights * self.most[at])[::-1])[::-1]
-        light = max(FIRST_TERMS, int(np.searchsorted(-rest, -least, "right")))
-        if light > FIRST_TERMS:
-            partial += self._sum(at[FIRST_TERMS:light], weights[FIRST_TERMS:light])
-        entries, sizes = self._rows(self.block_ends, at[light:])
-        bound = np.bincount(self.block[entries], self.block_most[entries] * np.repeat(weights[light:], sizes), len(self.ids) // BLOCK + 1)
-        chosen = np.flatnonzero(partial + bound[np.arange(len(partial)) // BLOCK] >= least)
-        if (self.doc_ends[chosen + 1] - self.doc_ends[chosen]).sum() > (self.ends[at[light:] + 1] - self.ends[at[light:]]).sum():
-            # So many are left that the postings of the light terms are the shorter way.
-            partial += self._sum(at[light:], weights[light:])
-            if len(partial) > k:
-                least = max(least, np.partition(partial, -k)[-k] * (1 - 1e-9))
-            chosen = np.flatnonzero(partial >= least)
-        ids, scores = np.concatenate((found[0], self.ids[chosen])), np.concatenate((found[1], self._full(chosen)))
-        self.weights[at] = 0
-        order = np.lexsort((ids, -scores))[:k]
-        order = order[scores[order] > 0]
-        return ids[order], scores[order]
-
-
-def _shards(batches: Iterator[pa.RecordBatch], mean_words: float) -> Iterator[Shard]:
-    """The documents of term vectors in shards."""
-    ids, words, terms, counts, size = [], [], [], [], 0
-    for batch in batches:
-        for doc, length, own, times in zip(*(column.to_pylist() for column in batch.columns)):
-            ids.append(doc)
-            words.append(length)
-            terms.append(np.frombuffer(own, np.int64))
-            counts.append(np.frombuffer(times, np.int32))
-            size += len(terms[-1])
-            if size >= SHARD_TERMS:
-                yield Shard(np.array(ids), np.array(words), terms, counts, mean_words)
-                ids, words, terms, counts, size = [], [], [], [], 0
-    if ids:
-        yield Shard(np.array(ids), np.array(words), terms, counts, mean_words)
+        runs, sizes = _places(self.runs, at[known])
+        weights = np.repeat(weights[known], sizes)
+        block, last = self.block[runs], self.last[runs]
+        # What a document and those before it in its block can reach: the maxima of the runs that have begun.
+        reach = np.bincount(self.first[runs], self.most[runs] * weights, self.n_blocks * BLOCK).reshape(-1, BLOCK).cumsum(1)
+        order = np.argsort(-reach[:, -1], kind="stable")
+        done, step = 0, FIRST_BLOCKS
+        while done < len(order):
+            # Sums in another order differ in their last digits.
+            least = max(found[1][-1] * (1 - 1e-9) if len(found[1]) == k else 0.0, 1e-300)
+            some = order[done : done + step]
+            some = some[reach[some, -1] >= least]
+            if not len(some):
+                break
+            pivot = np.full(self.n_blocks, self.n_blocks * BLOCK)
+            pivot[some] = some * BLOCK + (reach[some] >= least).argmax(1)
+            live = np.flatnonzero(last >= pivot[block])
+            entries, sizes = _places(self.starts, runs[live])
+            scores = np.bincount(self.docs[entries], self.parts[entries] * np.repeat(weights[live], sizes), len(self.ids))
+            chosen = np.flatnonzero(scores >= least)
+            ids, scores = np.concatenate((found[0], self.ids[chosen])), np.concatenate((found[1], scores[chosen]))
+            top = np.lexsort((ids, -scores))[:k]
+            found = ids[top], scores[top]
+            done, step = done + step, step * FIRST_BLOCKS
+        return found
 
 
 def _search(queries: pa.Table, mean_words: float, k: int):
-    """A task's search for the best ``k`` of its documents for each query."""
-    names = queries["query_id"].to_pylist()
+    """A task's search for the best ``k`` documents of its shards for each query."""
+    names = queries["query_id"].to_numpy()
     asked = [(own.values.to_numpy(), weights.values.to_numpy()) for own, weights in zip(queries["terms"], queries["weights"])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [(np.zeros(0, np.int64), np.zeros(0))] * len(asked)
-        for shard in _shards(batches, mean_words):
-            best = [shard.best(*query, k, found) for query, found in zip(asked, best)]
-        for name, (ids, scores) in zip(names, best):
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), name)), pa.array(ids), pa.array(scores)], ["query_id", "doc_id", "score"])
+        for batch in batches:
+            for row in range(batch.num_rows):
+                shard = Shard({name: batch[name][row].as_buffer() for name in batch.schema.names}, mean_words)
+                best = [shard.best(*query, k, found) for query, found in zip(asked, best)]
+                del shard
+        if best:
+            columns = np.repeat(names, [len(ids) for ids, _ in best]), np.concatenate([ids for ids, _ in best]), np.concatenate([scores for _, scores in best])
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["query_id", "doc_id", "score"])
 
     return run
 
 
-def top_documents(docs: DataFrame, queries: DataFrame, k: int = BEST) -> DataFrame:
-    """``(query_id, rank, doc_id, score)``: the ``k`` best rows of ``docs`` for each row of ``queries``.
-
-    Both have ``doc_id`` and ``text``; a query's doc_id becomes its query_id, and all words of
-    its text count, as often as they occur. Words are separated by white space and common
-    punctuation; A-Z count as a-z. Equal scores rank by doc_id. Null and empty texts find
-    nothing and are not found, nor are rows without a doc_id; rows that repeat a doc_id are
-    ranked each. Queries that repeat a doc_id are one query, in which a word counts as often
-    as in the row that has it most. Other columns are ignored.
-    """
-    vectors = term_vectors(docs.where("doc_id is not null")).where("words > 0")
-    frequencies = stored(_frequencies(vectors))
+def search_index(index: DataFrame, queries: DataFrame, k: int = BEST) -> DataFrame:
+    """``top_documents`` for an index that ``build_index`` returned; the documents are not read again."""
+    frequencies = stored(_frequencies(index))
     total, words = frequencies.where("term is null").agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
-    asked = term_vectors(queries.where("doc_id is not null")).where("words > 0").withColumnRenamed("doc_id", "query_id")
-    asked = stored(_exploded(asked).groupBy("query_id", "term").agg(F.max("count").alias("count")))
+    asked = stored(_query_terms(queries))
     blocks = max(1, math.ceil(asked.count() / QUERY_TERMS))
     weight = F.col("count") * F.log(1 + (total - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weighted = stored(
@@ -215,6 +203,19 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = BEST) -> DataFra
     found = []
     for block in range(blocks):  # the driver holds one block of queries at a time
         some = weighted.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow()
-        best = vectors.mapInArrow(_search(some, words / max(total, 1), k), "query_id long, doc_id long, score double")
+        best = index.mapInArrow(_search(some, words / max(total, 1), k), "query_id long, doc_id long, score double")
         found.append(stored(best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)))
     return reduce(DataFrame.unionByName, found).select("query_id", "rank", "doc_id", "score")
+
+
+def top_documents(docs: DataFrame, queries: DataFrame, k: int = BEST) -> DataFrame:
+    """``(query_id, rank, doc_id, score)``: the ``k`` best rows of ``docs`` for each row of ``queries``.
+
+    Both have ``doc_id`` and ``text``; a query's doc_id becomes its query_id, and all words of
+    its text count, as often as they occur. Words are separated by white space and common
+    punctuation; A-Z count as a-z. Equal scores rank by doc_id. Null and empty texts find
+    nothing and are not found, nor are rows without a doc_id; rows that repeat a doc_id are
+    ranked each. Queries that repeat a doc_id are one query, in which a word counts as often
+    as in the row that has it most. Other columns are ignored.
+    """
+    return search_index(build_index(docs), queries, k)
