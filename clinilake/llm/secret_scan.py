@@ -22,9 +22,11 @@ from clinilake.llm.text import SEGMENT_BYTES, slices, utf8
 KINDS = ("assign", "access", "hex")
 LEARNED = "random"
 
-#: Least length of a string that the models judge, and least mean log-likelihood ratio of a character.
-LEAST_LENGTH = 16
+#: Least length of a string that the models judge, and least mean log-likelihood ratio of its steps.
+LEAST_LENGTH = 12
 LEAST_RATIO = 1.0
+#: A mean over fewer steps is less certain, so that of a shorter string must be higher by as much.
+SURE_STEPS = 15
 
 #: Steps from a character below which ordinary ones lean on how common the next character is,
 #: so that a few secrets without a label do not make their own steps ordinary.
@@ -50,6 +52,12 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def random_samples(text: str) -> list[str]:
+    """The values of the fixed forms in a text, without the keywords before them."""
+    assigned = [m[1] for m in _ASSIGN.finditer(text) if len(m[1]) >= 6] if ":" in text or "=" in text else []
+    return assigned + [text[start:end] for start, kind, end in fixed_spans(text) if kind]
+
+
 def _steps(data: np.ndarray) -> np.ndarray:
     """How often each state follows each other one."""
     counts = np.zeros(N_STATES * N_STATES, np.int64)
@@ -69,7 +77,7 @@ def character_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         random, every = np.zeros(N_STATES**2, np.int64), np.zeros(N_STATES**2, np.int64)
         for batch in slices(batches, 0):
             every += _steps(utf8(batch.column(0))[1])
-            samples = [text[start:end].rpartition("=")[2] for text in batch.column(0).to_pylist() if text for start, _, end in fixed_spans(text)]
+            samples = [sample for text in batch.column(0).to_pylist() if text for sample in random_samples(text)]
             random += _steps(np.frombuffer(" ".join(samples).encode("utf-8", "replace"), np.uint8))
         seen = np.flatnonzero(every + random)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(random[seen]), pa.array((every - random)[seen].clip(0))], ["step", "random", "ordinary"])
@@ -106,10 +114,9 @@ def secrets(docs: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
     ratios = log_ratios(*character_counts(docs))
 
     def looks_random(string: str) -> bool:
-        if not (re.search("[0-9]", string) and re.search("[A-Za-z]", string)):
-            return False
         states = _STATES[np.frombuffer(string.encode(), np.uint8)]
-        return ratios[states[:-1], states[1:]].mean() >= least_ratio
+        lettered = ((states >= 10) & (states < 62)).any()  # numbers and rules are no secrets
+        return lettered and ratios[states[:-1], states[1:]].sum() >= least_ratio * max(len(states) - 1, SURE_STEPS)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct({"start": pa.int32(), "kind": pa.int32(), "end": pa.int32()})

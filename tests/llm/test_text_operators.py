@@ -90,6 +90,35 @@ def test_secret_models_separate_random_strings_from_identifiers(make_docs):
     assert spans[900] == "random:4:38" and spans[901] == "" and spans[902] == "" and spans[5].startswith("assign:")
 
 
+def test_secret_models_learn_from_values_and_judge_letters_and_short_strings(make_docs):
+    rng = random.Random(2)  # all of these secrets are made up
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    key = lambda n, kinds=letters + "0123456789": "".join(rng.choices(kinds, k=n))
+    texts = [(i, f"the common words of an ordinary text and password: {key(20)} or token={key(19)}=") for i in range(300)]
+    odd = [key(24, letters), key(13), "theOrdinaryPasswordField2", "the_common_words", "2024-01-02-030405", "-" * 40]
+    docs = make_docs([*texts, *[(900 + i, f"see {string} here") for i, string in enumerate(odd)]])
+    spans = {r.doc_id: r.spans for r in secret_scan.secrets_report(docs).collect()}
+    assert [spans[900 + i] for i in range(len(odd))] == ["random:4:28", "random:4:17", "", "", "", ""]
+    assert secret_scan.random_samples("password: abcdef123 API_KEY='xyz123=' token=no") == ["abcdef123", "xyz123="]
+
+
+def test_fixed_secrets_equal_plain_patterns(make_docs):
+    rng = random.Random(6)  # pieces of made-up secrets
+    pieces = ["password", "TOKEN", "api_key", "=", ": ", "'", " ", "é", "AKIA", "ABCDEFGH01234567", "0123456789abcdef", "deadbeef", "x.y/z", "\n"]
+    texts = [(i, "".join(rng.choices(pieces, k=rng.randrange(12)))) for i in range(400)]
+    patterns = [
+        (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[1]) >= 6),
+        (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20), (r"[0-9a-f]+", lambda m: len(m[0]) >= 24),
+    ]
+    got = {r.doc_id: r for r in secret_scan.secrets_report(make_docs(texts)).collect()}
+    for doc, text in texts:
+        spans = sorted((m.start(), kind, m.end()) for kind, (form, holds) in enumerate(patterns) for m in re.finditer(form, text) if holds(m))
+        joined = ",".join(f"{secret_scan.KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
+        counts = Counter(kind for _, kind, _ in spans)
+        assert got[doc].base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+        assert (got[doc].n_assign, got[doc].n_access, got[doc].n_hex) == (counts[0], counts[1], counts[2])
+
+
 def test_licence_phrases_and_templates(make_docs, odd_texts):
     texts = odd_texts + [(20, "GNU General Public-License. CC  by, all rights RESERVED"), (21, "Licensed under the Apache License, Version 2.0.")]
     got = {r.doc_id: r for r in license_scan.license_report(make_docs(texts)).collect()}
