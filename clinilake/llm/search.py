@@ -31,7 +31,7 @@ K1, B = 1.2, 0.75
 SHARD_TERMS = 2_000_000
 QUERY_TERMS = 500_000
 #: Documents of a block, and blocks that are scored first; each later step takes so many times more.
-BLOCK = 32
+BLOCK = 128
 FIRST_BLOCKS = 16
 
 INDEX_COLUMNS = "ids binary, words binary, terms binary, sizes binary, docs binary, counts binary"
