@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from clinilake.functions.metrics import EXCHANGE_RATE_TO_LOCAL, as_date, cents, from_cents, month_start, net_revenue
 
 AMOUNTS = ["billed_amount", "allowed_amount", "paid_amount", "discount_amount"]
+#: Claim statuses by how far they settle a visit.
+CLAIM_OUTCOMES = ["Paid", "Partially Paid", "Pending", "Denied"]
 MART_GROUP = ["region_id", "region_name", "state", "tier_priority"]
 
 
@@ -103,3 +105,49 @@ def compare_region_revenue(prod: DataFrame, dev: DataFrame) -> DataFrame:
     return rows.groupBy(*MART_GROUP).agg(*[F.max(v).alias(v) for v in values]).withColumn(
         "difference", from_cents(cents("dev_net_revenue") - cents("prod_net_revenue"))
     )
+
+
+def month_end_accrual(triangle: DataFrame) -> DataFrame:
+    """Per visit month, what is still to be paid if it runs off as earlier months did.
+
+    ``triangle`` is that of ``claims_run_off_triangle``. Paid totals grow from one elapsed month
+    to the next by a factor that all months with both have in common; a month's latest total
+    is multiplied by the factors ahead of it. Windows run over the calendar only.
+    """
+    later = F.lead(cents("total_paid")).over(Window.partitionBy("visit_month").orderBy("months_elapsed"))
+    totals = triangle.select("months_elapsed", cents("total_paid").alias("paid"), later.alias("later"))
+    sums = totals.where(F.col("later").isNotNull()).groupBy("months_elapsed").agg(F.sum("paid").alias("paid"), F.sum("later").alias("later"))
+    factor = F.when(F.col("paid") == 0, 1.0).otherwise(F.col("later") / F.col("paid"))
+    ahead = Window.orderBy(F.desc("months_elapsed")).rowsBetween(Window.unboundedPreceding, 0)
+    growth = sums.select("months_elapsed", factor.alias("factor")).select("months_elapsed", F.product("factor").over(ahead).alias("growth"))
+    latest = triangle.groupBy("visit_month").agg(F.max(F.struct("months_elapsed", "total_paid")).alias("last"))
+    grown = latest.select("visit_month", "last.months_elapsed", F.col("last.total_paid").alias("paid_to_date")).join(growth, "months_elapsed", "left")
+    return grown.select(
+        "visit_month", "months_elapsed", "paid_to_date", F.coalesce("growth", F.lit(1.0)).alias("growth")
+    ).withColumn("expected_paid", F.round(F.col("paid_to_date") * F.col("growth"), 2)).withColumn(
+        "accrual", from_cents(cents("expected_paid") - cents("paid_to_date"))
+    )
+
+
+def visit_billing_outcomes(visits: DataFrame, claims: DataFrame, reversal_pairs: DataFrame) -> DataFrame:
+    """Per visit, how its billing stands and what is still outstanding.
+
+    ``visits`` and ``claims`` have one row per id; ``claims`` includes adjustments. Reversals and
+    the claims that they cancel do not stand, but their payments count. Of the standing
+    claims, the status that comes first in ``CLAIM_OUTCOMES`` decides.
+    """
+    cancelled = reversal_pairs.select(F.col("original_claim_id").alias("claim_id"), F.lit(True).alias("cancelled")).dropna().distinct()
+    stands = F.col("cancelled").isNull() & ~F.coalesce(F.col("billed_amount") < 0, F.lit(False))
+    place = F.coalesce(*[F.when(F.col("claim_status") == status, i) for i, status in enumerate(CLAIM_OUTCOMES)], F.lit(len(CLAIM_OUTCOMES)))
+    allowed = [F.max(F.when(F.col("place") == i, cents("allowed_amount"))) for i in range(len(CLAIM_OUTCOMES) + 1)]
+    per_visit = claims.where(F.col("visit_id").isNotNull()).join(cancelled, "claim_id", "left").withColumn("place", F.when(stands, place)).groupBy("visit_id").agg(
+        F.count("place").alias("standing"), F.min("place").alias("first"), F.sum(cents("paid_amount")).alias("paid"), F.array(*allowed).alias("allowed")
+    )
+    labels = F.array(*[F.lit(label) for label in (*CLAIM_OUTCOMES, "Other")])
+    unbilled = F.when(F.col("visit_status") == "Completed", "Unbilled").otherwise("Nothing to bill")
+    paid, expected = F.coalesce("paid", F.lit(0).cast("long")), F.get("allowed", "first")
+    return visits.select("visit_id", "visit_status").join(per_visit, "visit_id", "left").select(
+        "visit_id", "visit_status", F.coalesce("standing", F.lit(0).cast("long")).alias("standing_claims"),
+        F.coalesce(F.get(labels, "first"), unbilled).alias("outcome"), from_cents(paid).alias("total_paid"), from_cents(expected).alias("expected_amount"),
+        F.when(expected.isNotNull(), from_cents(F.greatest(expected - paid, F.lit(0)))).alias("outstanding"),
+    )

@@ -11,14 +11,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinilake.operators import analytics, approx, billing, cleaning, history, quality
+from clinilake.operators import analytics, approx, billing, cleaning, history, patients, quality
 from clinilake.plans.model import ClinicModel
 from clinilake.sources.tables import ClinicSources, read_export
 
 # As-of date of the date checks and reports, and instant of the point-in-time roster.
 AS_OF = analytics.AS_OF
 ROSTER_AS_OF = "2025-07-01 00:00:00"
-# Last day whose visits and claims the run-off triangle counts.
+# Last day whose visits and claims the month-end reports count.
 VALUED_ON = dt.date(2025, 12, 31)
 
 
@@ -249,6 +249,22 @@ def claims_run_off_triangle(spark: SparkSession, source_dir: str) -> DataFrame:
     return billing.claims_run_off_triangle(claims, visits, VALUED_ON)
 
 
+def month_end_accrual(spark: SparkSession, source_dir: str) -> DataFrame:
+    return billing.month_end_accrual(claims_run_off_triangle(spark, source_dir))
+
+
+def visit_billing_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    claims = _model(spark, source_dir).bronze_insurance_claims
+    both = claims.unionByName(read_export(spark, source_dir, "claim_adjustments"), allowMissingColumns=True)
+    return billing.visit_billing_outcomes(
+        clean_patient_visits(spark, source_dir), cleaning.clean_insurance_claims(both), claim_reversal_pairs(spark, source_dir)
+    )
+
+
+def patient_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return patients.patient_retention(clean_patient_visits(spark, source_dir), VALUED_ON)
+
+
 def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     claims, visits = clean_insurance_claims(spark, source_dir), clean_patient_visits(spark, source_dir)
     return billing.revenue_restatement(_model(spark, source_dir).silver_visit_claims, claims, visits)

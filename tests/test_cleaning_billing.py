@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from clinilake.operators import billing, cleaning
+from clinilake.operators import billing, cleaning, patients
 from clinilake.plans import runs
 from clinilake.schemas import INSURANCE_CLAIMS, PATIENT_VISITS, PROVIDERS, ROSTER_CHANGES, ROSTER_DELIVERIES
 from tests.compare import assert_same_bag, rows_of_spark
@@ -73,6 +73,45 @@ def test_run_off_fills_months_without_claims(spark):
     assert_same_bag(rows_of_spark(triangle), [(january, 0, 1, 5.5, 1.1), (january, 1, 2, 15.5, 1.1), (january, 2, 2, 15.5, 1.1), (march, 0, 1, 0.0, 2.0)])
 
 
+def test_young_months_grow_as_old_ones_did(spark):
+    january, february, march, april = (dt.date(2025, month, 1) for month in range(1, 5))
+    cells = [(january, 0, 0.0), (january, 1, 100.0), (january, 2, 150.0), (january, 3, 120.0), (february, 0, 0.0), (february, 1, 100.0), (february, 2, 100.0),
+             (march, 0, 5.0), (march, 1, 10.01), (april, 0, 2.0)]
+    accrual = billing.month_end_accrual(spark.createDataFrame(cells, "visit_month date, months_elapsed int, total_paid double"))
+    first, second, third = 210.01 / 5, 250 / 200, 120 / 150
+    rows = {r.visit_month: r for r in accrual.collect()}
+    growth = {january: 1.0, february: third, march: second * third, april: first * second * third}
+    assert {month: round(r.growth, 9) for month, r in rows.items()} == {month: round(value, 9) for month, value in growth.items()}
+    assert [(rows[m].months_elapsed, rows[m].paid_to_date, rows[m].expected_paid, rows[m].accrual) for m in growth] == [
+        (3, 120.0, 120.0, 0.0), (2, 100.0, 80.0, -20.0), (1, 10.01, 10.01, 0.0), (0, 2.0, 84.0, 82.0)]
+
+
+def test_a_visit_stands_as_its_most_settled_claim(spark):
+    visits = [_visit(f"V{i}", None, status="Cancelled" if i == 6 else "Completed") for i in range(1, 8)]
+    claims = [
+        _claim("C1", "V1", 10.0, 4.0, None, status="Partially Paid", allowed=8.0), _claim("C2", "V1", 10.0, 0.0, None, status="Denied", allowed=9.0),
+        _claim("C3", "V2", 10.0, 10.0, None, allowed=10.0), _claim("R3", "V2", -10.0, -10.0, None, allowed=-10.0),
+        _claim("C4", "V3", 10.0, 12.0, None, allowed=10.0), _claim("C5", "V4", None, None, None, status="Appealed", allowed=3.0),
+        _claim("C6", "V4", 1.0, None, None, status=None, allowed=7.5), _claim("C7", None, 1.0, 1.0, None),
+        ("C8", "V7", "Aetna", 5.0, None, 1.0, 0.0, "Pending", None),
+    ]
+    pairs = spark.createDataFrame([("R3", "C3"), ("R9", None)], "reversal_claim_id string, original_claim_id string")
+    outcomes = billing.visit_billing_outcomes(spark.createDataFrame(visits, PATIENT_VISITS), spark.createDataFrame(claims, INSURANCE_CLAIMS), pairs)
+    assert_same_bag(rows_of_spark(outcomes), [
+        ("V1", "Completed", 2, "Partially Paid", 4.0, 8.0, 4.0), ("V2", "Completed", 0, "Unbilled", 0.0, None, None),
+        ("V3", "Completed", 1, "Paid", 12.0, 10.0, 0.0), ("V4", "Completed", 2, "Other", 0.0, 7.5, 7.5), ("V5", "Completed", 0, "Unbilled", 0.0, None, None),
+        ("V6", "Cancelled", 0, "Nothing to bill", 0.0, None, None), ("V7", "Completed", 1, "Pending", 1.0, None, None)])
+
+
+def test_patients_count_once_a_month_after_their_first_visit(spark):
+    seen = [("A", "2024-12-31"), ("A", "2025-02-01"), ("A", "2025-02-28"), ("B", "2024-12-01"), ("C", "2025-02-03"), ("C", "2025-03-01"), (None, "2025-01-01"), ("D", None)]
+    rows = [(f"V{i}", patient, "P1", "A", date, None, None, "Completed", None) for i, (patient, date) in enumerate(seen)]
+    rows.append(("V99", "B", "P1", "A", "2025-01-05", None, None, "No-Show", None))
+    retention = patients.patient_retention(spark.createDataFrame(rows, PATIENT_VISITS), dt.date(2025, 2, 28))
+    december, february = dt.date(2024, 12, 1), dt.date(2025, 2, 1)
+    assert_same_bag(rows_of_spark(retention), [(december, 0, 2, 2, 1.0), (december, 1, 2, 0, 0.0), (december, 2, 2, 1, 0.5), (february, 0, 1, 1, 1.0)])
+
+
 def test_repeated_claims_overstate_revenue(spark):
     reported = spark.createDataFrame([("A", 10.0, 1.0), ("A", 10.0, 1.0), (None, 5.0, None)], "region_id string, paid_amount double, discount_amount double")
     claims = spark.createDataFrame([_claim("C1", "V1", 20.0, 10.0, None, discount=1.0), _claim("C2", None, 5.0, 5.0, None, discount=None),
