@@ -1,11 +1,13 @@
 """Exact top-k search by BM25 over a stored inverted index in shards, with block-max WAND pruning.
 
 The index is built once: each task turns its documents into shards of bounded size, which
-hold for every term its documents and counts. A search takes one shard at a time. For each
-list and each block of documents it knows the largest contribution to a score. Added up in
-document order, these maxima give each block its pivot: the first document that can reach
-the k-th best score found so far. Blocks without a pivot and lists that end before it are
-skipped. Blocks with the highest bounds come first, so that the k-th score rises early.
+hold for every term its documents and counts. A search takes one shard at a time. Terms that
+many of its documents have take most of the work: they lie in a table, and one matrix product
+scores them for many queries at once. For each other list and each block of documents the
+search knows the largest contribution to a score. Added up in document order on top of the
+product, these maxima give each block its pivot: the first document that can reach the k-th
+best score found so far. Blocks without a pivot and lists that end before it are skipped.
+Blocks with the highest bounds come first. Documents that remain are scored exactly.
 Term and length statistics are those of all documents, so the best results of the shards can
 be merged. Queries go to the index in blocks of bounded size.
 """
@@ -29,10 +31,14 @@ K1, B = 1.2, 0.75
 
 #: Distinct terms, summed over its documents, after which a shard is full, and over the queries of a block.
 SHARD_TERMS = 2_000_000
-QUERY_TERMS = 500_000
+QUERY_TERMS = 1_000_000
 #: Documents of a block, and blocks that are scored first; each later step takes so many times more.
-BLOCK = 128
+BLOCK = 1024
 FIRST_BLOCKS = 16
+#: A term that one document in so many has gets a row in the table of its shard.
+OFTEN = 16
+#: Numbers in the tables of queries that are scored together.
+CELLS = 1_000_000
 
 INDEX_COLUMNS = "ids binary, words binary, terms binary, sizes binary, docs binary, counts binary"
 
@@ -117,55 +123,101 @@ def _places(starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 class Shard:
-    """The lists of one index row, cut into runs: the entries of a term in a block of documents."""
+    """One index row for searching: a table of the terms that many documents have, and the other lists.
+
+    These are cut into runs, the entries of a term in a block of documents. Each document's
+    own terms serve to score it exactly, added up in the same order in every shard.
+    """
 
     def __init__(self, row: dict[str, bytes], mean_words: float):
         self.ids, words, self.terms, sizes = (np.frombuffer(row[name], np.int64) for name in ("ids", "words", "terms", "sizes"))
-        self.docs, counts = (np.frombuffer(row[name], np.int32) for name in ("docs", "counts"))
+        docs, counts = (np.frombuffer(row[name], np.int32) for name in ("docs", "counts"))
         long = (K1 * (1 - B + B * words / mean_words)).astype(np.float32)
-        self.parts = counts * np.float32(K1 + 1) / (counts.astype(np.float32) + long[self.docs])
-        ends = np.concatenate(([0], np.cumsum(sizes)))
+        parts = counts * np.float32(K1 + 1) / (counts.astype(np.float32) + long[docs])
+        term = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        order = np.argsort(docs.astype(np.min_scalar_type(len(self.ids))), kind="stable")
+        self.own, self.own_terms, self.own_parts = np.append(0, np.cumsum(np.bincount(docs))), term[order], parts[order]
+        self.weights = np.zeros(len(sizes))
+        # At most OFTEN cells for each entry, however long the documents are.
+        often = sizes * OFTEN >= len(self.ids)
+        self.column = np.where(often, np.cumsum(often) - 1, -1)
+        self.table = np.zeros((often.sum(), len(self.ids)), np.float32)
+        dense = often[term]
+        self.table[self.column[term[dense]], docs[dense]] = parts[dense]
+        self.docs, self.parts = docs[~dense].astype(np.intp), parts[~dense]
+        ends = np.concatenate(([0], np.cumsum(np.where(often, 0, sizes))))
         blocks = self.docs // BLOCK
         edges = np.zeros(len(blocks), bool)
-        edges[ends[:-1]] = True
+        edges[ends[:-1][~often]] = True
         edges[1:] |= blocks[1:] != blocks[:-1]
         starts = np.flatnonzero(edges)
         self.starts = np.append(starts, len(blocks))
         self.runs = np.searchsorted(self.starts, ends)  # for each term its first run
         self.block, self.first, self.last = blocks[starts], self.docs[starts], self.docs[self.starts[1:] - 1]
-        self.most = np.maximum.reduceat(self.parts, starts)
+        self.most = np.maximum.reduceat(self.parts, starts) if len(starts) else self.parts
         self.n_blocks = (len(self.ids) - 1) // BLOCK + 1
-
-    def best(self, terms: np.ndarray, weights: np.ndarray, k: int, found: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best documents of this shard and those ``found`` before (equal scores by id)."""
-        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        known = self.terms[at] == terms
-        runs, sizes = _places(self.runs, at[known])
-        weights = np.repeat(weights[known], sizes)
+        # Single-precision sums of so many parts may be too small by this share.
+        self.least_share = 1 - (len(self.table) + 64) * 2.0**-23
+
+    def best(self, asked: list[tuple[np.ndarray, np.ndarray]], k: int, found: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query the ids and scores of the ``k`` best documents of this shard and those ``found`` before (equal scores by id)."""
+        best, step = [], max(1, CELLS // max(self.table.shape))
+        for start in range(0, len(asked), step):
+            some = asked[start : start + step]
+            own, often = [], np.zeros((len(some), len(self.table)), np.float32)
+            for row, (terms, weights) in zip(often, some):
+                at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+                known = self.terms[at] == terms
+                at, weights = at[known], weights[known]
+                column = self.column[at]
+                row[column[column >= 0]] = weights[column >= 0]
+                own.append((at, weights))
+            reached = np.zeros((len(some), self.n_blocks * BLOCK), np.float32)
+            reached[:, : len(self.ids)] = often @ self.table
+            best += [self._best(*query, k, *rest) for query, rest in zip(own, zip(reached, found[start:]))]
+        return best
+
+    def _best(self, at: np.ndarray, weights: np.ndarray, k: int, reached: np.ndarray, found: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """``best`` for one query, given what each document has ``reached`` by the terms of the table."""
+        runs, sizes = _places(self.runs, at)
+        factors = np.repeat(weights, sizes)
         block, last = self.block[runs], self.last[runs]
-        # What a document and those before it in its block can reach: the maxima of the runs that have begun.
-        reach = np.bincount(self.first[runs], self.most[runs] * weights, self.n_blocks * BLOCK).reshape(-1, BLOCK).cumsum(1)
-        order = np.argsort(-reach[:, -1], kind="stable")
+        # What a document can reach: its part from the table and the maxima of the runs that have begun in its block.
+        reach = np.bincount(self.first[runs], self.most[runs] * factors, len(reached)).reshape(-1, BLOCK).cumsum(1) + reached.reshape(-1, BLOCK)
+        most = reach.max(1)
+        order = np.argsort(-most, kind="stable")
         done, step = 0, FIRST_BLOCKS
         while done < len(order):
-            # Sums in another order differ in their last digits.
-            least = max(found[1][-1] * (1 - 1e-9) if len(found[1]) == k else 0.0, 1e-300)
+            least = max(found[1][-1] * self.least_share if len(found[1]) == k else 0.0, 1e-300)
             some = order[done : done + step]
-            some = some[reach[some, -1] >= least]
+            some = some[most[some] >= least]
             if not len(some):
                 break
-            pivot = np.full(self.n_blocks, self.n_blocks * BLOCK)
+            pivot = np.full(self.n_blocks, len(reached))
             pivot[some] = some * BLOCK + (reach[some] >= least).argmax(1)
             live = np.flatnonzero(last >= pivot[block])
             entries, sizes = _places(self.starts, runs[live])
-            scores = np.bincount(self.docs[entries], self.parts[entries] * np.repeat(weights[live], sizes), len(self.ids))
+            scores = reached + np.bincount(self.docs[entries], self.parts[entries] * np.repeat(factors[live], sizes), len(reached))
             chosen = np.flatnonzero(scores >= least)
-            ids, scores = np.concatenate((found[0], self.ids[chosen])), np.concatenate((found[1], scores[chosen]))
-            top = np.lexsort((ids, -scores))[:k]
-            found = ids[top], scores[top]
+            chosen = chosen[chosen >= pivot[chosen // BLOCK]]
+            if len(chosen) > k:
+                near = scores[chosen]
+                chosen = chosen[near >= np.partition(near, -k)[-k] * self.least_share**2]
+            if len(chosen):
+                ids, scores = np.concatenate((found[0], self.ids[chosen])), np.concatenate((found[1], self._scores(chosen, at, weights)))
+                top = np.lexsort((ids, -scores))[:k]
+                found = ids[top], scores[top]
             done, step = done + step, step * FIRST_BLOCKS
         return found
 
+    def _scores(self, chosen: np.ndarray, at: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The exact scores of the chosen documents; equal texts get equal ones."""
+        self.weights[at] = weights
+        entries, sizes = _places(self.own, chosen)
+        parts = self.own_parts[entries] * self.weights[self.own_terms[entries]]
+        self.weights[at] = 0
+        return np.bincount(np.repeat(np.arange(len(chosen)), sizes), parts, len(chosen))
+
 
 def _search(queries: pa.Table, mean_words: float, k: int):
     """A task's search for the best ``k`` documents of its shards for each query."""
@@ -177,7 +229,7 @@ def _search(queries: pa.Table, mean_words: float, k: int):
         for batch in batches:
             for row in range(batch.num_rows):
                 shard = Shard({name: batch[name][row].as_buffer() for name in batch.schema.names}, mean_words)
-                best = [shard.best(*query, k, found) for query, found in zip(asked, best)]
+                best = shard.best(asked, k, best)
                 del shard
         if best:
             columns = np.repeat(names, [len(ids) for ids, _ in best]), np.concatenate([ids for ids, _ in best]), np.concatenate([scores for _, scores in best])

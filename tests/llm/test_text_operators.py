@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -223,6 +224,18 @@ def test_search_over_many_shards_finds_the_best_by_bm25(make_docs, monkeypatch):
         assert len(best) == search.BEST and all(scores[doc] == pytest.approx(score) for doc, score in best)
 
 
+def test_search_reads_no_lists_of_common_terms():
+    # Each document has the 50 common terms and one of its own.
+    docs = [(i, 51, np.append(np.arange(50), 1000 + i), np.full(51, 1 + i % 3, np.int32)) for i in range(200)]
+    row = search._packed(docs)
+    shard = search.Shard({name: row[name][0].as_buffer() for name in row.schema.names}, 51.0)
+    assert len(shard.docs) == 200
+    nothing = np.zeros(0, np.int64), np.zeros(0)
+    common, own = shard.best([(np.arange(50), np.ones(50)), (np.array([3, 1007]), np.ones(2))], 3, [nothing, nothing])
+    assert common[0].tolist() == [2, 5, 8] and len(set(common[1])) == 1
+    assert own[0].tolist() == [7, 2, 5]
+
+
 @pytest.mark.parametrize("operator", [
     ngram_join.ngram_jaccard_groups, personal_data.personal_data_report, personal_data.mask_personal_data, secret_scan.secrets_report,
     license_scan.license_report, source_mix.mix_report, source_mix.mixed_documents, lambda docs: search.top_documents(docs, docs),
