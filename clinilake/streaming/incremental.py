@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from clinilake.functions.metrics import month_start
 from clinilake.operators import gold, silver
+from clinilake.operators.joins import bounded_broadcast
 from clinilake.sources.warehouse import RunLog, Warehouse
 
 # Log entries with this prefix name the stored claims of finished merges.
@@ -96,6 +97,12 @@ class RegionMonthlyMerger:
         current = store.withColumn("_day", _claim_day()).join(since, "_day", "left")
         return current.where(F.col("_since").isNull() | (F.col("_batch") >= F.col("_since"))).select(store.columns)
 
+    def _few(self, groups: DataFrame) -> DataFrame:
+        """The groups (regions and months) computed once and sent to all tasks, so that no task gets all claims of a large one."""
+        path = self.wh.scratch_path(f"{self.name}_groups")
+        groups.write.parquet(path)
+        return bounded_broadcast(self.spark.read.schema(groups.schema).parquet(path))
+
     def _merge(self, claims: DataFrame, batch_ids: list[str], digests: dict[str, str]) -> DataFrame:
         finished = sum(step.startswith(STORED) for step in self.log.done())
         # Names sort in the order of the merges, and after names of hexadecimal digits only.
@@ -114,7 +121,7 @@ class RegionMonthlyMerger:
         groups = own.select(*MART_KEYS)
         if digests and finished:
             groups = groups.unionByName(earlier.where(_claim_day().isin(list(digests))).select(*MART_KEYS))
-        touched = groups.distinct()
+        touched = self._few(groups.distinct())
         # The months a batch touches are few (bounded by the calendar), so
         # they are fetched to the driver to prune the store's partitions.
         months = [r.revenue_month for r in touched.select("revenue_month").distinct().collect()]
