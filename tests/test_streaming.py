@@ -15,8 +15,9 @@ from clinilake.sources.tables import ClinicSources
 from clinilake.sources.warehouse import Warehouse
 from clinilake.streaming import landing
 from clinilake.streaming.incremental import RegionMonthlyMerger, merge_daily_batches
-from clinilake.streaming.marts import ClaimChecksStream, RosterSnapshotStream, provider_visit_counts_stream, region_monthly_stream
+from clinilake.streaming.marts import ClaimChecksStream, RosterSnapshotStream, provider_visit_counts_stream, region_monthly_stream, settings
 from clinilake.streaming.sources import read_stream
+from tests.test_plans import plan_text
 
 
 def _bag(df):
@@ -196,3 +197,15 @@ def test_roster_stream_gives_one_roster_whatever_the_batches(spark, odd, tmp_pat
             job.apply_batch(part, number)
         rosters.append(_bag(job.wh.read("raw", "providers")))
     assert rosters[0] == rosters[1]
+
+
+def test_groups_to_recompute_are_sent_to_the_claims(spark, tmp_path):
+    claims = spark.range(1000).select(F.concat(F.lit("R"), F.col("id") % 3).alias("region_id"), F.col("id").alias("claim_id"))
+    merger = RegionMonthlyMerger(Warehouse(spark, str(tmp_path / "wh")), claims)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        few = merger._few(claims.select("region_id").distinct())
+        rows = claims.join(few, claims.region_id.eqNullSafe(few.region_id), "left_semi")
+        plan = plan_text(rows, "simple")
+        assert rows.count() == 1000
+    # A shuffle by group would give one task all claims of the largest region.
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
