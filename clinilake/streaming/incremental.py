@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from clinilake.functions.metrics import month_start
 from clinilake.operators import gold, silver
-from clinilake.operators.joins import bounded_broadcast
+from clinilake.operators.joins import SMALL_TASKS, bounded_broadcast, settings
 from clinilake.sources.warehouse import RunLog, Warehouse
 
 # Log entries with this prefix name the stored claims of finished merges.
@@ -39,6 +39,11 @@ REPLACED = "replaced:"
 # The date of claims without one.
 NO_DATE = "no-date"
 MART_KEYS = ["region_id", "region_name", "network_tier", "revenue_month"]
+# What is stored of an enriched claim: all that the mart and the replacement of claim dates read.
+CLAIM_COLUMNS = [
+    "visit_id", "region_id", "region_name", "network_tier", "visit_date", "claim_date",
+    "billed_amount", "allowed_amount", "paid_amount", "discount_amount", "is_denied", "revenue_month",
+]
 
 
 def _claim_day() -> Column:
@@ -62,7 +67,8 @@ class RegionMonthlyMerger:
         self._schema: T.StructType | None = None
 
     def enrich(self, claims: DataFrame) -> DataFrame:
-        return silver.silver_claims(claims, self.visits).withColumn("revenue_month", month_start("visit_date"))
+        enriched = silver.silver_claims(claims, self.visits).withColumn("revenue_month", month_start("visit_date"))
+        return enriched.select(*CLAIM_COLUMNS)
 
     def is_merged(self, batch_id: str) -> bool:
         return self.log.is_done(batch_id)
@@ -104,6 +110,11 @@ class RegionMonthlyMerger:
         return bounded_broadcast(self.spark.read.schema(groups.schema).parquet(path))
 
     def _merge(self, claims: DataFrame, batch_ids: list[str], digests: dict[str, str]) -> DataFrame:
+        # The session of a micro-batch is its own, so that of the stream's owner keeps its settings.
+        with settings(claims.sparkSession, SMALL_TASKS):
+            return self._merge_claims(claims, batch_ids, digests)
+
+    def _merge_claims(self, claims: DataFrame, batch_ids: list[str], digests: dict[str, str]) -> DataFrame:
         finished = sum(step.startswith(STORED) for step in self.log.done())
         # Names sort in the order of the merges, and after names of hexadecimal digits only.
         tag = f"m{finished:09d}-{uuid.uuid4().hex}"
@@ -116,8 +127,9 @@ class RegionMonthlyMerger:
         if self._schema is None:
             self._schema = enriched.schema
         # Read back what was stored, so that the joins of the enrichment run once.
-        own = self.spark.read.schema(self._schema).parquet(self.claims_path).where(F.col("_batch") == tag)
-        earlier = self._counting(self.spark.read.schema(self._schema).parquet(self.claims_path))
+        stored_claims = claims.sparkSession.read.schema(self._schema).parquet(self.claims_path)
+        own = stored_claims.where(F.col("_batch") == tag)
+        earlier = self._counting(stored_claims)
         groups = own.select(*MART_KEYS)
         if digests and finished:
             groups = groups.unionByName(earlier.where(_claim_day().isin(list(digests))).select(*MART_KEYS))
@@ -136,7 +148,7 @@ class RegionMonthlyMerger:
         if self.wh.exists("gold", self.name):
             current = self.wh.read("gold", self.name)
             untouched = current.join(touched, _null_safe(current, touched, MART_KEYS), "left_anti")
-            recomputed = untouched.unionByName(recomputed)
+            recomputed = recomputed.unionByName(untouched)
         stored = self.wh.write(gold.order_by_month_region(recomputed), "gold", self.name)
         self.log.mark(*batch_ids, *(f"{REPLACED}{day}:{digest}:{tag}" for day, digest in digests.items()), STORED + tag)
         return stored

@@ -10,15 +10,14 @@ output instead of adding to it.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clinilake.operators import gold, history, quality
+from clinilake.operators.joins import settings
 from clinilake.plans.roster_log import RosterLog
 from clinilake.schemas import CLAIM_STATUSES, PAYER_NAMES, ROSTER_CHANGES, ROSTER_COLUMNS
 from clinilake.sources.warehouse import RunLog, Warehouse
@@ -38,19 +37,6 @@ ROCKSDB_STATE = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Session settings that hold for the queries started inside."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 # -- provider visit counts ------------------------------------------------------
 def provider_visit_counts_stream(
     visits: DataFrame, providers_enriched: DataFrame, wh: Warehouse, checkpoint: str, *, available_now: bool = True

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinilake.operators import history
+from clinilake.operators.joins import SMALL_TASKS
 from clinilake.plans.model import ClinicModel
 from clinilake.schemas import INSURANCE_CLAIMS, PATIENT_VISITS, ROSTER_CHANGES
 from clinilake.sources.tables import ClinicSources
@@ -209,3 +210,22 @@ def test_groups_to_recompute_are_sent_to_the_claims(spark, tmp_path):
         assert rows.count() == 1000
     # A shuffle by group would give one task all claims of the largest region.
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_more_claims_give_a_merge_more_tasks(spark, tmp_path, monkeypatch):
+    visit = F.concat(F.lit("V"), F.col("id")).alias("visit_id")
+    names = ("provider_id", "provider_name", "specialty", "region_id", "region_name", "network_tier")
+    visits = spark.range(20000).select(visit, *[F.lit("A").alias(name) for name in names], F.lit("2025-01-05").alias("visit_date"))
+    amounts = [F.lit(1.0).alias(f"{name}_amount") for name in ("billed", "allowed", "paid", "discount")]
+    claims = spark.range(20000).select(
+        F.concat(F.lit("C"), F.col("id")).alias("claim_id"), visit, F.lit("Aetna").alias("payer_name"), *amounts,
+        F.lit("Paid").alias("claim_status"), F.lit("2025-01-06").alias("claim_date"),
+    )
+    merger = RegionMonthlyMerger(Warehouse(spark, str(tmp_path / "wh")), visits)
+    for name in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        monkeypatch.setitem(SMALL_TASKS, f"spark.sql.adaptive.{name}", "16k")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert merger.merge(claims, ["one"]).collect()[0].claim_count == 20000
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    # Each task that joins claims stores one file.
+    assert len(spark.read.parquet(merger.claims_path).inputFiles()) > 4
