@@ -26,12 +26,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 
 
 # Shuffles are cut fine and put together again to tasks of 8 MB, so that more rows give more
-# tasks, not larger ones; a key that alone has more than 12 MB is split among tasks.
+# tasks, not larger ones; a key that alone has more than 8 MB is split among tasks.
 SMALL_TASKS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "12m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
 }
 
 
