@@ -10,7 +10,7 @@ over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,20 +28,26 @@ from clinilake.functions.metrics import (
 VISIT_MEASURES = ["total_visits", "completed_visits", "no_show_visits", "cancelled_visits"]
 CLAIM_MEASURES = ["total_claims", "total_billed", "total_allowed", "total_paid", "total_discount", "denied_claims"]
 PERFORMANCE_KEYS = ["provider_id", "provider_name", "specialty", "region_id", "region_name", "network_tier"]
+# Rows of the visit grain that one summary row becomes in a single task, so that a large practice is written by many.
+ROWS_PER_PART = 10_000
 
 
 def _count_status(status: str):
     return F.count_if(F.col("visit_status") == F.lit(status))
 
 
-def provider_visit_counts(visits_enriched: DataFrame) -> DataFrame:
-    """Per provider_id (NULL its own group): all visit rows and exact-status counts."""
-    return visits_enriched.groupBy("provider_id").agg(
+def _visit_measures() -> list:
+    return [
         F.count(F.lit(1)).alias("total_visits"),
         _count_status("Completed").alias("completed_visits"),
         _count_status("No-Show").alias("no_show_visits"),
         _count_status("Cancelled").alias("cancelled_visits"),
-    )
+    ]
+
+
+def provider_visit_counts(visits_enriched: DataFrame) -> DataFrame:
+    """Per provider_id (NULL its own group): all visit rows and exact-status counts."""
+    return visits_enriched.groupBy("provider_id").agg(*_visit_measures())
 
 
 def _claim_totals_cents(claims_enriched: DataFrame) -> DataFrame:
@@ -67,15 +73,18 @@ def provider_claim_totals(claims_enriched: DataFrame) -> DataFrame:
 
 
 def gold_provider_performance(
-    visits_enriched: DataFrame, claims_enriched: DataFrame, grain: str = "visit"
+    visits_enriched: DataFrame, claims_enriched: DataFrame, grain: str = "visit", roster: DataFrame | None = None
 ) -> DataFrame:
     """Provider performance: visit counts, claim totals, denial rate, paid per completed visit.
 
     ``grain="visit"`` keeps one row per enriched visit row, so a provider's
     measures repeat once per visit.  ``grain="provider"`` returns the
-    distinct rows of that mart: the six descriptive columns are made
-    distinct before the measures are joined on, which gives the same rows
-    without carrying every visit through the joins.
+    distinct rows of that mart.  Either way visits are counted per practice
+    first and the measures are worked out once for each; the rows of the
+    visit grain are repeated from there.
+
+    With ``roster`` (:func:`~clinilake.operators.silver.silver_providers`) the
+    visits may be plain ones: their counts meet the roster, not each visit.
 
     A NULL provider_id matches neither aggregate, so its measures are 0.
     ``average_rev_per_visit`` divides the claim total from before the
@@ -83,18 +92,25 @@ def gold_provider_performance(
     """
     if grain not in ("visit", "provider"):
         raise ValueError("grain must be 'visit' or 'provider'")
-    visit_counts = provider_visit_counts(visits_enriched).alias("va")
-    claim_totals = _claim_totals_cents(claims_enriched).alias("ca")
-    v = visits_enriched.select(*PERFORMANCE_KEYS)
-    if grain == "provider":
-        v = v.distinct()
-    joined = (
-        v.alias("v")
-        .join(visit_counts, F.col("v.provider_id") == F.col("va.provider_id"), "left")
-        .join(claim_totals, F.col("v.provider_id") == F.col("ca.provider_id"), "left")
+    if roster is not None:
+        counted = provider_visit_counts(visits_enriched).alias("n")
+        practices = counted.join(roster.alias("p"), F.col("n.provider_id") == F.col("p.provider_id"), "left").select(
+            "n.provider_id", *[f"p.{k}" for k in PERFORMANCE_KEYS[1:]], *[f"n.{m}" for m in VISIT_MEASURES]
+        )
+        practices = practices.groupBy(*PERFORMANCE_KEYS).agg(*[F.sum(m).alias(m) for m in VISIT_MEASURES])
+    else:
+        practices = visits_enriched.groupBy(*PERFORMANCE_KEYS).agg(*_visit_measures())
+    # A provider listed twice with different attributes has several groups, all with the provider's totals.
+    whole = Window.partitionBy("provider_id")
+    known = F.col("provider_id").isNotNull()
+    v = practices.select(
+        *PERFORMANCE_KEYS, F.col("total_visits").alias("_rows"),
+        *[F.when(known, F.sum(m).over(whole)).alias(m) for m in VISIT_MEASURES],
     )
+    claim_totals = _claim_totals_cents(claims_enriched).alias("ca")
+    joined = v.alias("v").join(claim_totals, F.col("v.provider_id") == F.col("ca.provider_id"), "left")
     zero_long = F.lit(0).cast(T.LongType())
-    measures = [F.coalesce(F.col(f"va.{m}"), zero_long).alias(m) for m in VISIT_MEASURES]
+    measures = [F.coalesce(F.col(f"v.{m}"), zero_long).alias(m) for m in VISIT_MEASURES]
     measures.append(F.coalesce(F.col("ca.total_claims"), zero_long).alias("total_claims"))
     measures += [
         from_cents(F.coalesce(F.col(f"ca.{m}"), zero_long)).alias(m)
@@ -104,16 +120,27 @@ def gold_provider_performance(
     denial_rate = guarded_ratio(
         F.col("ca.denied_claims"), F.col("ca.total_claims"), 4, null_den_is_zero=True
     )
-    completed = F.coalesce(F.col("va.completed_visits"), zero_long)
+    completed = F.coalesce(F.col("v.completed_visits"), zero_long)
     avg_rev = F.when(completed == 0, F.lit(0.0)).otherwise(
         from_cents(rounded_quotient(F.col("ca.total_paid"), completed, 0))
     )
-    return joined.select(
+    out = joined.select(
         *[F.col(f"v.{k}").alias(k) for k in PERFORMANCE_KEYS],
         *measures,
         denial_rate.alias("denial_rate"),
         avg_rev.alias("average_rev_per_visit"),
+        "v._rows",
     )
+    return _repeated(out, "_rows") if grain == "visit" else out.drop("_rows")
+
+
+def _repeated(df: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, the copies of one row spread over the tasks."""
+    columns = [c for c in df.columns if c != times]
+    part = F.explode(F.sequence(F.lit(0).cast(T.LongType()), F.floor((F.col(times) - 1) / ROWS_PER_PART)))
+    parts = df.select("*", part.alias("_part")).repartition("provider_id", "_part")
+    here = F.least(F.lit(ROWS_PER_PART).cast(T.LongType()), F.col(times) - F.col("_part") * ROWS_PER_PART)
+    return parts.select(*columns, F.explode(F.sequence(F.lit(1).cast(T.LongType()), here)).alias("_copy")).select(*columns)
 
 
 def _revenue_measures(rate) -> list:

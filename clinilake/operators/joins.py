@@ -34,6 +34,9 @@ SMALL_TASKS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
 }
 
+# Buckets of one sorted file each, as the warehouse writes them, are merged without sorting them again.
+SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:

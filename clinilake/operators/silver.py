@@ -104,6 +104,53 @@ def _claim_columns(joined: DataFrame, provider: str) -> DataFrame:
     )
 
 
+def claims_with_visits(claims: DataFrame, visits: DataFrame, providers: DataFrame) -> DataFrame:
+    """Claims with their visit and its provider, still without regions.
+
+    Both claim relations follow from these rows by adding one region (:func:`claims_at_home`,
+    :func:`claims_at_visit`), so the large tables need to be joined only once for all of them.
+    """
+    c, v, p = claims.alias("c"), visits.alias("v"), providers.alias("p")
+    return (
+        c.join(v, F.col("c.visit_id") == F.col("v.visit_id"), "left")
+        .join(p, F.col("v.provider_id") == F.col("p.provider_id"), "left")
+        .select(
+            "c.claim_id", "c.visit_id", "c.payer_name", "c.billed_amount", "c.allowed_amount",
+            "c.paid_amount", "c.discount_amount", "c.claim_status", "c.claim_date",
+            F.col("v.visit_id").isNotNull().alias("has_visit"),
+            "v.patient_id", "v.provider_id", F.col("v.region_id").alias("visit_region_id"), "v.visit_date", "v.visit_type",
+            F.col("p.provider_id").isNotNull().alias("has_provider"),
+            "p.provider_name", "p.specialty", F.col("p.region_id").alias("home_region_id"),
+        )
+    )
+
+
+def claims_at_home(joined: DataFrame, regions: DataFrame) -> DataFrame:
+    """The rows of :func:`silver_claims` from :func:`claims_with_visits`."""
+    j, r = joined.alias("j"), regions.alias("r")
+    return j.join(r, F.col("j.home_region_id") == F.col("r.region_id"), "left").select(
+        "j.claim_id", "j.visit_id", "j.provider_id", "j.provider_name", "j.specialty",
+        F.col("j.home_region_id").alias("region_id"), "r.region_name", "r.network_tier",
+        "j.visit_date", "j.payer_name",
+        "j.billed_amount", "j.allowed_amount", "j.paid_amount", "j.discount_amount",
+        "j.claim_status", "j.claim_date",
+        is_denied("j.claim_status").alias("is_denied"),
+        net_expected_amount("j.billed_amount", "j.discount_amount").alias("net_expected_amount"),
+    )
+
+
+def claims_at_visit(joined: DataFrame, regions: DataFrame) -> DataFrame:
+    """The rows of :func:`silver_visit_claims` from :func:`claims_with_visits`."""
+    j, r = joined.alias("j"), regions.alias("r")
+    return j.join(r, F.col("j.visit_region_id") == F.col("r.region_id"), "left").select(
+        F.when(F.col("j.has_visit"), F.col("j.visit_id")).alias("visit_id"), "j.patient_id",
+        F.when(F.col("j.has_provider"), F.col("j.provider_id")).alias("provider_id"), "j.provider_name", "j.specialty",
+        F.col("j.visit_region_id").alias("region_id"), "r.region_name", "r.state", "r.timezone", "r.network_tier",
+        "j.visit_date", "j.visit_type", "j.claim_id", "j.payer_name", "j.claim_status",
+        "j.paid_amount", "j.billed_amount", "j.discount_amount", "j.claim_date",
+    )
+
+
 def silver_visit_claims(
     claims: DataFrame, visits: DataFrame, providers: DataFrame, regions: DataFrame
 ) -> DataFrame:

@@ -30,12 +30,15 @@ class ClinicModel:
         insurance_claims: DataFrame,
         region_lookup: DataFrame,
         rate: Decimal = EXCHANGE_RATE_TO_LOCAL,
+        claims_with_visits: DataFrame | None = None,
     ) -> None:
         self.bronze_providers = bronze.bronze_providers(providers)
         self.bronze_patient_visits = bronze.bronze_patient_visits(patient_visits)
         self.bronze_insurance_claims = bronze.bronze_insurance_claims(insurance_claims)
         self.bronze_region_lookup = bronze.bronze_region_lookup(region_lookup)
         self.rate = rate
+        # Rows of silver.claims_with_visits that are stored already: claims are then not joined again.
+        self.claims_with_visits = claims_with_visits
 
     @cached_property
     def regions(self) -> DataFrame:
@@ -61,10 +64,14 @@ class ClinicModel:
 
     @cached_property
     def silver_claims(self) -> DataFrame:
+        if self.claims_with_visits is not None:
+            return silver.claims_at_home(self.claims_with_visits, self.regions)
         return silver.silver_claims_by_visit(self.bronze_insurance_claims, self.bronze_patient_visits, self.silver_providers)
 
     @cached_property
     def silver_visit_claims(self) -> DataFrame:
+        if self.claims_with_visits is not None:
+            return silver.claims_at_visit(self.claims_with_visits, self.regions)
         return silver.silver_visit_claims(
             self.bronze_insurance_claims,
             self.bronze_patient_visits,
@@ -92,11 +99,13 @@ class ClinicModel:
 
     @cached_property
     def gold_provider_performance(self) -> DataFrame:
-        return gold.gold_provider_performance(self.silver_patient_visits, self.silver_claims)
+        return gold.gold_provider_performance(self.bronze_patient_visits, self.silver_claims, roster=self.silver_providers)
 
     @cached_property
     def gold_provider_performance_dedup(self) -> DataFrame:
-        return gold.gold_provider_performance(self.silver_patient_visits, self.silver_claims, grain="provider")
+        return gold.gold_provider_performance(
+            self.bronze_patient_visits, self.silver_claims, grain="provider", roster=self.silver_providers
+        )
 
     @cached_property
     def gold_provider_revenue(self) -> DataFrame:

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinilake.functions.metrics import EXCHANGE_RATE_TO_LOCAL
-from clinilake.operators import billing, bronze, gold, history, quality
+from clinilake.operators import billing, bronze, gold, history, quality, silver
+from clinilake.operators.joins import SORTED_BUCKETS, settings
 from clinilake.plans.model import ClinicModel
 from clinilake.plans.roster_log import RosterLog
 from clinilake.plans.silver_views import SILVER_VIEWS
@@ -132,13 +133,25 @@ class TargetRun:
             )
         return load_row_counts([(n, self.wh.read("bronze", n)) for n in tables], "model")
 
-    def model(self) -> ClinicModel:
+    def claims_with_visits(self) -> DataFrame:
+        """Claims joined with their visits and providers, stored once for each state of the bronze tables."""
+        entries = self.wh.entries()
+        stored = entries.get(("work", "claims_with_visits"))
+        tables = ("bronze_insurance_claims", "bronze_patient_visits", "bronze_providers")
+        if stored is None or stored.written_at < max(entries[("bronze", name)].written_at for name in tables):
+            joined = silver.claims_with_visits(*(self.wh.read("bronze", name) for name in tables))
+            with settings(self.spark, SORTED_BUCKETS):
+                self.wh.write(joined, "work", "claims_with_visits")
+        return self.wh.read("work", "claims_with_visits")
+
+    def model(self, claims_with_visits: DataFrame | None = None) -> ClinicModel:
         return ClinicModel(
             self.wh.read("bronze", "bronze_providers"),
             self.wh.read("bronze", "bronze_patient_visits"),
             self.wh.read("bronze", "bronze_insurance_claims"),
             self.wh.read("bronze", "bronze_region_lookup"),
             self.rate,
+            claims_with_visits,
         )
 
     def publish_silver(self) -> DataFrame:
@@ -151,7 +164,7 @@ class TargetRun:
     def refresh_gold(self, database: str | None = None) -> DataFrame:
         """Build and store the four gold marts, in ``database`` if one is named; all but the first are stored sorted."""
         def run():
-            model = self.model()
+            model = self.model(self.claims_with_visits())
             for name, df in model.gold_marts().items():
                 materialize_table(df, self.wh, name, "gold", database)
         self._step("gold_refresh", run)
@@ -165,7 +178,7 @@ class TargetRun:
 
     # -- checks -----------------------------------------------------------
     def relations(self) -> dict[str, DataFrame]:
-        model = self.model()
+        model = self.model(self.claims_with_visits())
         rel = {name: self.wh.read("bronze", name) for name in BRONZE_TABLES}
         rel.update(model.silver_relations())
         rel.update({name: self.wh.read("gold", name) for name in MART_ORDER})

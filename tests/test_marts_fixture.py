@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from clinilake.plans.model import ClinicModel
 from tests.fixtures import edge_tables
@@ -98,6 +99,22 @@ def test_repeated_provider_rows_multiply_visits(spark):
     assert counts["D1"] == 6
 
 
+def test_the_visit_grain_has_a_row_per_visit_however_large_the_practice(spark, monkeypatch):
+    from clinilake.operators import gold
+
+    monkeypatch.setattr(gold, "ROWS_PER_PART", 2)
+    providers, visits, claims, regions = edge_tables(spark)
+    doubled = providers.unionByName(providers.where("provider_id = 'D1'").withColumn("specialty", F.lit("Other")))
+    m = ClinicModel(doubled, visits, claims, regions)
+    mart = m.gold_provider_performance
+    expected = m.silver_patient_visits.select(*gold.PERFORMANCE_KEYS)
+    assert sorted(map(tuple, mart.select(*gold.PERFORMANCE_KEYS).collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    assert {r.total_visits for r in mart.where("provider_id = 'D1'").collect()} == {6}
+    assert {r.total_visits for r in mart.where("provider_id is null").collect()} <= {0}
+    from_visits = gold.gold_provider_performance(m.silver_patient_visits, m.silver_claims)
+    assert sorted(map(tuple, from_visits.collect()), key=str) == sorted(map(tuple, mart.collect()), key=str)
+
+
 def test_paid_totals_agree_when_keys_are_unique(spark, model):
     from clinilake.operators import analytics
 

@@ -229,6 +229,20 @@ def test_marts_join_bucketed_claims_and_visits_without_a_shuffle(spark, built):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_marts_and_checks_read_one_stored_join_of_the_current_bronze_tables(spark, small_dir, tmp_path):
+    run = runs._refreshed(spark, small_dir, "join", root=str(tmp_path))
+    run.refresh_gold()
+    path = run.wh.current_path("work", "claims_with_visits")
+    relations, joined_anew = run.relations(), run.model()
+    assert run.wh.current_path("work", "claims_with_visits") == path
+    for name in ("silver_claims", "silver_visit_claims"):
+        assert "bronze_patient_visits" not in plan_text(relations[name], "simple")
+        assert relations[name].dtypes == getattr(joined_anew, name).dtypes
+        assert _bag(relations[name]) == _bag(getattr(joined_anew, name))
+    run.wh.write(run.wh.read("bronze", "bronze_insurance_claims").limit(5), "bronze", "bronze_insurance_claims")
+    assert run.relations()["silver_claims"].select("claim_id").distinct().count() <= 5
+
+
 def test_another_session_finds_tables_and_views_by_name(spark, built):
     other = spark.newSession()
     for table in ("reporting.gold_region_revenue", "prod.bronze_patient_visits", "prod.silver_claims"):
