@@ -6,11 +6,15 @@ whole-stage codegen) and turned back into dollars at the end (see
 counts are exact as well; Spark plans them as a two-level aggregation
 (first by group and visit_id, then by group), which spreads a hot group
 over many tasks.
+
+Wherever a mart takes enriched claims, it also takes claims summed up
+before (:func:`~clinilake.operators.silver.claim_totals`) with the same
+attributes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +28,7 @@ from clinilake.functions.metrics import (
     rounded_quotient,
     tier_priority,
 )
+from clinilake.operators.silver import AMOUNTS
 
 VISIT_MEASURES = ["total_visits", "completed_visits", "no_show_visits", "cancelled_visits"]
 CLAIM_MEASURES = ["total_claims", "total_billed", "total_allowed", "total_paid", "total_discount", "denied_claims"]
@@ -50,14 +55,22 @@ def provider_visit_counts(visits_enriched: DataFrame) -> DataFrame:
     return visits_enriched.groupBy("provider_id").agg(*_visit_measures())
 
 
+def _claim_measures(claims: DataFrame) -> dict[str, Column]:
+    """Distinct visits, claims, denied claims and amounts in cents of a group of claims or claim totals."""
+    visits = F.count_distinct("visit_id")
+    if "n_claims" in claims.columns:
+        sums = {amount: F.sum(f"{amount}_cents") for amount in AMOUNTS}
+        return {"visits": visits + F.sum("n_visits"), "claims": F.sum("n_claims"), "denied": F.sum("n_denied"), **sums}
+    sums = {amount: money_sum(f"{amount}_amount") for amount in AMOUNTS}
+    return {"visits": visits, "claims": F.count(F.lit(1)), "denied": F.count_if(F.col("is_denied")), **sums}
+
+
 def _claim_totals_cents(claims_enriched: DataFrame) -> DataFrame:
+    m = _claim_measures(claims_enriched)
     return claims_enriched.groupBy("provider_id").agg(
-        F.count(F.lit(1)).alias("total_claims"),
-        money_sum("billed_amount").alias("total_billed"),
-        money_sum("allowed_amount").alias("total_allowed"),
-        money_sum("paid_amount").alias("total_paid"),
-        money_sum("discount_amount").alias("total_discount"),
-        F.count_if(F.col("is_denied")).alias("denied_claims"),
+        m["claims"].alias("total_claims"),
+        *[m[amount].alias(f"total_{amount}") for amount in AMOUNTS],
+        m["denied"].alias("denied_claims"),
     )
 
 
@@ -143,58 +156,52 @@ def _repeated(df: DataFrame, times: str) -> DataFrame:
     return parts.select(*columns, F.explode(F.sequence(F.lit(1).cast(T.LongType()), here)).alias("_copy")).select(*columns)
 
 
-def _revenue_measures(rate) -> list:
-    paid, billed, discount = money_sum("paid_amount"), money_sum("billed_amount"), money_sum("discount_amount")
-    return [paid, billed, discount, net_revenue(paid, discount, rate)]
-
-
 def gold_provider_revenue(visit_claims: DataFrame, rate=EXCHANGE_RATE_TO_LOCAL, ordered: bool = True) -> DataFrame:
     """Per provider, visit region and tier priority: claimed visits, sums, net revenue."""
-    paid, billed, discount, net = _revenue_measures(rate)
+    m = _claim_measures(visit_claims)
     out = visit_claims.groupBy(
         "provider_id", "provider_name", "specialty", "region_id",
         tier_priority("network_tier").alias("tier_priority"),
     ).agg(
-        F.count_distinct("visit_id").alias("total_visits"),
-        from_cents(paid).alias("total_paid"),
-        from_cents(billed).alias("total_billed"),
-        from_cents(discount).alias("total_discount"),
-        net.alias("revenue_realized_in_cedis"),
+        m["visits"].alias("total_visits"),
+        from_cents(m["paid"]).alias("total_paid"),
+        from_cents(m["billed"]).alias("total_billed"),
+        from_cents(m["discount"]).alias("total_discount"),
+        net_revenue(m["paid"], m["discount"], rate).alias("revenue_realized_in_cedis"),
     )
     return order_by_revenue(out, "revenue_realized_in_cedis") if ordered else out
 
 
 def gold_region_revenue(visit_claims: DataFrame, rate=EXCHANGE_RATE_TO_LOCAL, ordered: bool = True) -> DataFrame:
     """Net revenue by visit region and tier priority, after discounts, highest first."""
-    paid, billed, discount, net = _revenue_measures(rate)
+    m = _claim_measures(visit_claims)
     out = visit_claims.groupBy(
         "region_id", "region_name", "state", tier_priority("network_tier").alias("tier_priority"),
     ).agg(
-        F.count_distinct("visit_id").alias("total_visits"),
-        from_cents(billed).alias("total_billed"),
-        from_cents(paid).alias("total_paid"),
-        from_cents(discount).alias("total_discount"),
-        net.alias("net_revenue_realized_in_cedis"),
+        m["visits"].alias("total_visits"),
+        from_cents(m["billed"]).alias("total_billed"),
+        from_cents(m["paid"]).alias("total_paid"),
+        from_cents(m["discount"]).alias("total_discount"),
+        net_revenue(m["paid"], m["discount"], rate).alias("net_revenue_realized_in_cedis"),
     )
     return order_by_revenue(out, "net_revenue_realized_in_cedis") if ordered else out
 
 
 def gold_region_monthly(claims_enriched: DataFrame, ordered: bool = True) -> DataFrame:
     """Per provider region and visit month: visits, claims, sums, denials, collection rate."""
-    sums = {c: money_sum(f"{c.replace('total_', '')}_amount") for c in
-            ("total_billed", "total_allowed", "total_paid", "total_discount")}
+    m = _claim_measures(claims_enriched)
     out = claims_enriched.groupBy(
         "region_id", "region_name", "network_tier",
         month_start("visit_date").alias("revenue_month"),
     ).agg(
-        F.count_distinct("visit_id").alias("visit_count"),
-        F.count(F.lit(1)).alias("claim_count"),
-        *[s.alias(f"_{c}") for c, s in sums.items()],
-        F.count_if(F.col("is_denied")).alias("denied_claims"),
+        m["visits"].alias("visit_count"),
+        m["claims"].alias("claim_count"),
+        *[m[amount].alias(f"_total_{amount}") for amount in AMOUNTS],
+        m["denied"].alias("denied_claims"),
     )
     out = out.select(
         "region_id", "region_name", "network_tier", "revenue_month", "visit_count", "claim_count",
-        *[from_cents(f"_{c}").alias(c) for c in sums],
+        *[from_cents(f"_total_{amount}").alias(f"total_{amount}") for amount in AMOUNTS],
         "denied_claims",
         guarded_ratio("_total_paid", "_total_billed", 4).alias("collection_rate"),
     )

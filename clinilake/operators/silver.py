@@ -22,10 +22,13 @@ of all visits).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinilake.functions.metrics import is_denied, net_expected_amount
+from clinilake.functions.metrics import is_denied, money_sum, month_start, net_expected_amount
+from clinilake.operators.joins import bounded_broadcast
+
+AMOUNTS = ("billed", "allowed", "paid", "discount")
 
 SILVER_PROVIDERS_COLUMNS = [
     "provider_id", "provider_name", "specialty", "npi_number", "region_id",
@@ -104,33 +107,27 @@ def _claim_columns(joined: DataFrame, provider: str) -> DataFrame:
     )
 
 
-def claims_with_visits(claims: DataFrame, visits: DataFrame, providers: DataFrame) -> DataFrame:
-    """Claims with their visit and its provider, still without regions.
+def claims_with_visits(claims: DataFrame, visits: DataFrame) -> DataFrame:
+    """Claims with their visit, still without provider and region.
 
-    Both claim relations follow from these rows by adding one region (:func:`claims_at_home`,
-    :func:`claims_at_visit`), so the large tables need to be joined only once for all of them.
+    Both claim relations follow from these rows (:func:`claims_at_home`, :func:`claims_at_visit`),
+    so the large tables need to be joined only once for all of them.
     """
-    c, v, p = claims.alias("c"), visits.alias("v"), providers.alias("p")
-    return (
-        c.join(v, F.col("c.visit_id") == F.col("v.visit_id"), "left")
-        .join(p, F.col("v.provider_id") == F.col("p.provider_id"), "left")
-        .select(
-            "c.claim_id", "c.visit_id", "c.payer_name", "c.billed_amount", "c.allowed_amount",
-            "c.paid_amount", "c.discount_amount", "c.claim_status", "c.claim_date",
-            F.col("v.visit_id").isNotNull().alias("has_visit"),
-            "v.patient_id", "v.provider_id", F.col("v.region_id").alias("visit_region_id"), "v.visit_date", "v.visit_type",
-            F.col("p.provider_id").isNotNull().alias("has_provider"),
-            "p.provider_name", "p.specialty", F.col("p.region_id").alias("home_region_id"),
-        )
+    c, v = claims.alias("c"), visits.alias("v")
+    return c.join(v, F.col("c.visit_id") == F.col("v.visit_id"), "left").select(
+        "c.claim_id", "c.visit_id", "c.payer_name", "c.billed_amount", "c.allowed_amount",
+        "c.paid_amount", "c.discount_amount", "c.claim_status", "c.claim_date",
+        F.col("v.visit_id").isNotNull().alias("has_visit"),
+        "v.patient_id", "v.provider_id", F.col("v.region_id").alias("visit_region_id"), "v.visit_date", "v.visit_type",
     )
 
 
-def claims_at_home(joined: DataFrame, regions: DataFrame) -> DataFrame:
-    """The rows of :func:`silver_claims` from :func:`claims_with_visits`."""
-    j, r = joined.alias("j"), regions.alias("r")
-    return j.join(r, F.col("j.home_region_id") == F.col("r.region_id"), "left").select(
-        "j.claim_id", "j.visit_id", "j.provider_id", "j.provider_name", "j.specialty",
-        F.col("j.home_region_id").alias("region_id"), "r.region_name", "r.network_tier",
+def claims_at_home(joined: DataFrame, providers_enriched: DataFrame) -> DataFrame:
+    """The rows of :func:`silver_claims` from :func:`claims_with_visits` and :func:`silver_providers`."""
+    j, p = joined.alias("j"), providers_enriched.alias("p")
+    return j.join(p, F.col("j.provider_id") == F.col("p.provider_id"), "left").select(
+        "j.claim_id", "j.visit_id", "j.provider_id", "p.provider_name", "p.specialty",
+        "p.region_id", "p.region_name", "p.network_tier",
         "j.visit_date", "j.payer_name",
         "j.billed_amount", "j.allowed_amount", "j.paid_amount", "j.discount_amount",
         "j.claim_status", "j.claim_date",
@@ -139,18 +136,82 @@ def claims_at_home(joined: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
-def claims_at_visit(joined: DataFrame, regions: DataFrame) -> DataFrame:
+def _treated(joined: DataFrame, providers: DataFrame, regions: DataFrame) -> DataFrame:
+    """``joined`` (``j``) with the visit's provider (``p``) and the visit's own region (``r``)."""
+    j, p, r = joined.alias("j"), providers.alias("p"), regions.alias("r")
+    treated = j.join(p, F.col("j.provider_id") == F.col("p.provider_id"), "left")
+    return treated.join(r, F.col("j.visit_region_id") == F.col("r.region_id"), "left")
+
+
+def claims_at_visit(joined: DataFrame, providers: DataFrame, regions: DataFrame) -> DataFrame:
     """The rows of :func:`silver_visit_claims` from :func:`claims_with_visits`."""
-    j, r = joined.alias("j"), regions.alias("r")
-    return j.join(r, F.col("j.visit_region_id") == F.col("r.region_id"), "left").select(
+    return _treated(joined, providers, regions).select(
         F.when(F.col("j.has_visit"), F.col("j.visit_id")).alias("visit_id"), "j.patient_id",
-        F.when(F.col("j.has_provider"), F.col("j.provider_id")).alias("provider_id"), "j.provider_name", "j.specialty",
+        "p.provider_id", "p.provider_name", "p.specialty",
         F.col("j.visit_region_id").alias("region_id"), "r.region_name", "r.state", "r.timezone", "r.network_tier",
         "j.visit_date", "j.visit_type", "j.claim_id", "j.payer_name", "j.claim_status",
         "j.paid_amount", "j.billed_amount", "j.discount_amount", "j.claim_date",
     )
 
 
+def _listed_again(df: DataFrame, key: str, name: str) -> DataFrame:
+    """The values of ``key`` found on several rows, as column ``name``."""
+    counted = df.groupBy(F.col(key).alias(name)).agg(F.count(F.lit(1)).alias("_n"))
+    return bounded_broadcast(counted.where((F.col("_n") > 1) & F.col(name).isNotNull()).select(name))
+
+
+def claim_totals(joined: DataFrame, providers_enriched: DataFrame, regions: DataFrame) -> DataFrame:
+    """Claims of :func:`claims_with_visits` summed up per provider, visit region and month.
+
+    The marts add these up further. Amounts and claims can be added in any grouping, distinct
+    visits only if each belongs to one group. So ``n_visits`` counts the visits that have one row
+    here and meet one provider and one region at most; any other keeps rows of its own with its
+    ``visit_id``. The distinct visits of a group of rows are the sum of ``n_visits`` and the
+    distinct ``visit_id``. ``visit_date`` is the first day of the month.
+
+    Rows that lie in buckets by visit are not shuffled until they are summed up.
+    """
+    place = ["provider_id", "visit_region_id", "has_visit", "visit_date"]
+    each = joined.withColumn("visit_date", month_start("visit_date")).groupBy("visit_id", *place).agg(
+        F.count(F.lit(1)).alias("n_claims"),
+        F.count_if(is_denied("claim_status")).alias("n_denied"),
+        *[money_sum(f"{amount}_amount").alias(f"{amount}_cents") for amount in AMOUNTS],
+    )
+    places = F.count(F.lit(1)).over(Window.partitionBy("visit_id"))
+    each = each.withColumn("_places", places).join(
+        _listed_again(providers_enriched, "provider_id", "_provider"), F.col("provider_id") == F.col("_provider"), "left"
+    ).join(_listed_again(regions, "region_id", "_region"), F.col("visit_region_id") == F.col("_region"), "left")
+    one = (F.col("_places") == 1) & F.col("_provider").isNull() & F.col("_region").isNull()
+    summed = ["n_claims", "n_denied", *[f"{amount}_cents" for amount in AMOUNTS]]
+    return each.select(
+        *place, F.when(~one, F.col("visit_id")).alias("visit_id"),
+        F.when(one & F.col("visit_id").isNotNull(), 1).otherwise(0).alias("n_visits"), *summed,
+    ).groupBy(*place, "visit_id").agg(*[F.sum(name).alias(name) for name in ("n_visits", *summed)])
+
+
+def totals_at_home(totals: DataFrame, providers_enriched: DataFrame) -> DataFrame:
+    """:func:`claim_totals` with the provider's home region, as :func:`silver_claims` has it."""
+    t, p = totals.alias("t"), providers_enriched.alias("p")
+    return t.join(p, F.col("t.provider_id") == F.col("p.provider_id"), "left").select(
+        "t.*", "p.region_id", "p.region_name", "p.network_tier"
+    )
+
+
+def totals_at_visit(totals: DataFrame, providers: DataFrame, regions: DataFrame) -> DataFrame:
+    """:func:`claim_totals` with the provider and the visit's region, as :func:`silver_visit_claims` has them.
+
+    As there, the visit of a claim counts only if it is known.
+    """
+    own = ("provider_id", "visit_region_id", "has_visit", "visit_id", "n_visits")
+    return _treated(totals, providers, regions).select(
+        F.when(F.col("j.has_visit"), F.col("j.visit_id")).alias("visit_id"),
+        F.when(F.col("j.has_visit"), F.col("j.n_visits")).otherwise(0).alias("n_visits"),
+        "p.provider_id", "p.provider_name", "p.specialty",
+        F.col("j.visit_region_id").alias("region_id"), "r.region_name", "r.state", "r.network_tier",
+        *[f"j.{name}" for name in totals.columns if name not in own],
+    )
+
+
 def silver_visit_claims(
     claims: DataFrame, visits: DataFrame, providers: DataFrame, regions: DataFrame
 ) -> DataFrame:

@@ -31,6 +31,7 @@ class ClinicModel:
         region_lookup: DataFrame,
         rate: Decimal = EXCHANGE_RATE_TO_LOCAL,
         claims_with_visits: DataFrame | None = None,
+        claim_totals: DataFrame | None = None,
     ) -> None:
         self.bronze_providers = bronze.bronze_providers(providers)
         self.bronze_patient_visits = bronze.bronze_patient_visits(patient_visits)
@@ -39,6 +40,8 @@ class ClinicModel:
         self.rate = rate
         # Rows of silver.claims_with_visits that are stored already: claims are then not joined again.
         self.claims_with_visits = claims_with_visits
+        # Rows of silver.claim_totals that are stored already: the marts then start from them.
+        self.claim_totals = claim_totals
 
     @cached_property
     def regions(self) -> DataFrame:
@@ -65,13 +68,13 @@ class ClinicModel:
     @cached_property
     def silver_claims(self) -> DataFrame:
         if self.claims_with_visits is not None:
-            return silver.claims_at_home(self.claims_with_visits, self.regions)
+            return silver.claims_at_home(self.claims_with_visits, self.silver_providers)
         return silver.silver_claims_by_visit(self.bronze_insurance_claims, self.bronze_patient_visits, self.silver_providers)
 
     @cached_property
     def silver_visit_claims(self) -> DataFrame:
         if self.claims_with_visits is not None:
-            return silver.claims_at_visit(self.claims_with_visits, self.regions)
+            return silver.claims_at_visit(self.claims_with_visits, self.bronze_providers, self.regions)
         return silver.silver_visit_claims(
             self.bronze_insurance_claims,
             self.bronze_patient_visits,
@@ -89,6 +92,18 @@ class ClinicModel:
         }
 
     # -- gold ---------------------------------------------------------------
+    @cached_property
+    def _home_claims(self) -> DataFrame:
+        if self.claim_totals is not None:
+            return silver.totals_at_home(self.claim_totals, self.silver_providers)
+        return self.silver_claims
+
+    @cached_property
+    def _visit_claims(self) -> DataFrame:
+        if self.claim_totals is not None:
+            return silver.totals_at_visit(self.claim_totals, self.bronze_providers, self.regions)
+        return self.silver_visit_claims
+
     @cached_property
     def provider_visit_counts(self) -> DataFrame:
         return gold.provider_visit_counts(self.silver_patient_visits)
@@ -99,25 +114,25 @@ class ClinicModel:
 
     @cached_property
     def gold_provider_performance(self) -> DataFrame:
-        return gold.gold_provider_performance(self.bronze_patient_visits, self.silver_claims, roster=self.silver_providers)
+        return gold.gold_provider_performance(self.bronze_patient_visits, self._home_claims, roster=self.silver_providers)
 
     @cached_property
     def gold_provider_performance_dedup(self) -> DataFrame:
         return gold.gold_provider_performance(
-            self.bronze_patient_visits, self.silver_claims, grain="provider", roster=self.silver_providers
+            self.bronze_patient_visits, self._home_claims, grain="provider", roster=self.silver_providers
         )
 
     @cached_property
     def gold_provider_revenue(self) -> DataFrame:
-        return gold.gold_provider_revenue(self.silver_visit_claims, self.rate)
+        return gold.gold_provider_revenue(self._visit_claims, self.rate)
 
     @cached_property
     def gold_region_revenue(self) -> DataFrame:
-        return gold.gold_region_revenue(self.silver_visit_claims, self.rate)
+        return gold.gold_region_revenue(self._visit_claims, self.rate)
 
     @cached_property
     def gold_region_monthly(self) -> DataFrame:
-        return gold.gold_region_monthly(self.silver_claims)
+        return gold.gold_region_monthly(self._home_claims)
 
     def gold_marts(self) -> dict[str, DataFrame]:
         return {

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from clinilake.functions.metrics import EXCHANGE_RATE_TO_LOCAL
 from clinilake.operators import billing, bronze, gold, history, quality, silver
-from clinilake.operators.joins import SORTED_BUCKETS, settings
+from clinilake.operators.joins import SORTED_BUCKETS, bounded_broadcast, settings
 from clinilake.plans.model import ClinicModel
 from clinilake.plans.roster_log import RosterLog
 from clinilake.plans.silver_views import SILVER_VIEWS
@@ -133,18 +133,30 @@ class TargetRun:
             )
         return load_row_counts([(n, self.wh.read("bronze", n)) for n in tables], "model")
 
-    def claims_with_visits(self) -> DataFrame:
-        """Claims joined with their visits and providers, stored once for each state of the bronze tables."""
+    def _stored_once(self, name: str, sources: list[tuple[str, str]], build, buckets: int | None = None) -> DataFrame:
+        """The working table ``name``, built anew only if one of its sources has been written since."""
         entries = self.wh.entries()
-        stored = entries.get(("work", "claims_with_visits"))
-        tables = ("bronze_insurance_claims", "bronze_patient_visits", "bronze_providers")
-        if stored is None or stored.written_at < max(entries[("bronze", name)].written_at for name in tables):
-            joined = silver.claims_with_visits(*(self.wh.read("bronze", name) for name in tables))
+        stored = entries.get(("work", name))
+        if stored is None or stored.written_at < max(entries[source].written_at for source in sources):
             with settings(self.spark, SORTED_BUCKETS):
-                self.wh.write(joined, "work", "claims_with_visits")
-        return self.wh.read("work", "claims_with_visits")
+                self.wh.write(build(*(self.wh.read(*source) for source in sources)), "work", name, bucket_by=("visit_id", buckets) if buckets else None)
+        return self.wh.read("work", name)
+
+    def claims_with_visits(self) -> DataFrame:
+        """Claims joined with their visits, stored once for each state of the bronze tables, in the buckets of the claims."""
+        sources = [("bronze", "bronze_insurance_claims"), ("bronze", "bronze_patient_visits")]
+        return self._stored_once("claims_with_visits", sources, silver.claims_with_visits, self.wh.entries()[sources[0]].buckets)
+
+    def claim_totals(self) -> DataFrame:
+        """What the marts need of the claims, summed up and stored once for all of them."""
+        def build(claims, visits, providers, regions):
+            joined = silver.claims_with_visits(claims, visits)
+            return silver.claim_totals(joined, silver.silver_providers(providers, bounded_broadcast(regions)), regions)
 
-    def model(self, claims_with_visits: DataFrame | None = None) -> ClinicModel:
+        sources = ("bronze_insurance_claims", "bronze_patient_visits", "bronze_providers", "bronze_region_lookup")
+        return self._stored_once("claim_totals", [("bronze", name) for name in sources], build)
+
+    def model(self, claims_with_visits: DataFrame | None = None, claim_totals: DataFrame | None = None) -> ClinicModel:
         return ClinicModel(
             self.wh.read("bronze", "bronze_providers"),
             self.wh.read("bronze", "bronze_patient_visits"),
@@ -152,6 +164,7 @@ class TargetRun:
             self.wh.read("bronze", "bronze_region_lookup"),
             self.rate,
             claims_with_visits,
+            claim_totals,
         )
 
     def publish_silver(self) -> DataFrame:
@@ -161,10 +174,15 @@ class TargetRun:
         views = [(name, self.spark.table(materialize_view(text.format(**names), self.wh, name))) for name, text in SILVER_VIEWS.items()]
         return load_row_counts(views, "view_name")
 
-    def refresh_gold(self, database: str | None = None) -> DataFrame:
-        """Build and store the four gold marts, in ``database`` if one is named; all but the first are stored sorted."""
+    def refresh_gold(self, database: str | None = None, checks_follow: bool = True) -> DataFrame:
+        """Build and store the four gold marts, in ``database`` if one is named; all but the first are stored sorted.
+
+        If ``checks_follow``, the join of claims and visits that they read is stored as well.
+        """
         def run():
-            model = self.model(self.claims_with_visits())
+            if checks_follow:
+                self.claims_with_visits()
+            model = self.model(claim_totals=self.claim_totals())
             for name, df in model.gold_marts().items():
                 materialize_table(df, self.wh, name, "gold", database)
         self._step("gold_refresh", run)
@@ -364,7 +382,7 @@ def _refreshed(spark: SparkSession, source_dir: str, purpose: str, **where: str)
 
 
 def gold_refresh(spark: SparkSession, source_dir: str, **where: str) -> DataFrame:
-    return _refreshed(spark, source_dir, "gold_refresh", **where).refresh_gold()
+    return _refreshed(spark, source_dir, "gold_refresh", **where).refresh_gold(checks_follow=False)
 
 
 def quality_report(spark: SparkSession, source_dir: str, run_id: str | None = None, **where: str) -> DataFrame:
@@ -456,7 +474,7 @@ def reporting_database_build(spark: SparkSession, source_dir: str, root: str | N
     built = [
         (run.refresh_bronze(), own, "bronze", "table"),
         (run.publish_silver(), own, "silver", "view"),
-        (run.refresh_gold(database), database, "gold", "table"),
+        (run.refresh_gold(database, checks_follow=False), database, "gold", "table"),
     ]
     parts = [
         counts.select(
@@ -475,7 +493,7 @@ def warehouse_catalog(spark: SparkSession, source_dir: str, root: str | None = N
     """
     run = _refreshed(spark, source_dir, "warehouse_catalog", root=root, target="prod")
     run.publish_silver()
-    run.refresh_gold()
+    run.refresh_gold(checks_follow=False)
     found = Warehouse(spark.newSession(), run.wh.root, "prod").open()
     listed = [describe_columns(found, schema, name) for schema, name in found.entries() if schema in ("bronze", "silver", "gold") and name.startswith(schema)]
     found.write(reduce(DataFrame.unionByName, listed), "audit", "catalog")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from clinilake.operators import silver
 from clinilake.plans.model import ClinicModel
 from tests.fixtures import edge_tables
 
@@ -143,3 +144,22 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_marts_from_claim_totals_equal_those_from_claims(spark):
+    providers, visits, claims, regions = edge_tables(spark)
+    # Repeated on purpose: a provider at one and at another region, a region, a visit at another place, a visit as it is.
+    providers = providers.union(providers.where("provider_id = 'D1'").replace("Cardiology", "Oncology", ["specialty"]))
+    providers = providers.union(providers.where("provider_id = 'D5'").replace("G1", "G2", ["region_id"]))
+    regions = regions.union(regions.where("region_id = 'G2'").replace("Tier 3", "Tier 8", ["network_tier"]))
+    visits = visits.union(visits.where("visit_id = 'E2'").replace("D1", "D4", ["provider_id"]))
+    visits = visits.union(visits.where("visit_id in ('E4', 'E6')"))
+    claims = claims.union(claims.where("visit_id in ('E1', 'EX')")).union(claims.replace("E5", None, ["visit_id"]))
+    plain = ClinicModel(providers, visits, claims, regions)
+    totals = silver.claim_totals(silver.claims_with_visits(claims, visits), plain.silver_providers, regions).persist()
+    summed = ClinicModel(providers, visits, claims, regions, claim_totals=totals)
+    for name, mart in plain.gold_marts().items():
+        assert summed.gold_marts()[name].dtypes == mart.dtypes
+        assert sorted(map(str, summed.gold_marts()[name].collect())) == sorted(map(str, mart.collect())), name
+    # Only visits that may count in several groups keep their id.
+    assert {row.visit_id for row in totals.collect()} == {None, "E1", "E2", "E4", "E7"}

@@ -243,6 +243,14 @@ def test_marts_and_checks_read_one_stored_join_of_the_current_bronze_tables(spar
     assert run.relations()["silver_claims"].select("claim_id").distinct().count() <= 5
 
 
+def test_marts_start_from_one_stored_sum_of_the_claims(built):
+    path = built.wh.current_path("work", "claim_totals")
+    marts = built.model(claim_totals=built.claim_totals()).gold_marts()
+    assert path is not None and built.wh.current_path("work", "claim_totals") == path
+    for name, mart in marts.items():
+        assert "bronze_insurance_claims" not in plan_text(mart, "simple"), name
+
+
 def test_another_session_finds_tables_and_views_by_name(spark, built):
     other = spark.newSession()
     for table in ("reporting.gold_region_revenue", "prod.bronze_patient_visits", "prod.silver_claims"):
