@@ -147,11 +147,14 @@ class TargetRun:
         sources = [("bronze", "bronze_insurance_claims"), ("bronze", "bronze_patient_visits")]
         return self._stored_once("claims_with_visits", sources, silver.claims_with_visits, self.wh.entries()[sources[0]].buckets)
 
-    def claim_totals(self) -> DataFrame:
-        """What the marts need of the claims, summed up and stored once for all of them."""
+    def claim_totals(self, joined: DataFrame | None = None) -> DataFrame:
+        """What the marts need of the claims, summed up and stored once for all of them.
+
+        ``joined`` are the rows of :meth:`claims_with_visits`, if they are stored: claims and visits are then not joined again.
+        """
         def build(claims, visits, providers, regions):
-            joined = silver.claims_with_visits(claims, visits)
-            return silver.claim_totals(joined, silver.silver_providers(providers, bounded_broadcast(regions)), regions)
+            rows = silver.claims_with_visits(claims, visits) if joined is None else joined
+            return silver.claim_totals(rows, silver.silver_providers(providers, bounded_broadcast(regions)), regions)
 
         sources = ("bronze_insurance_claims", "bronze_patient_visits", "bronze_providers", "bronze_region_lookup")
         return self._stored_once("claim_totals", [("bronze", name) for name in sources], build)
@@ -177,12 +180,11 @@ class TargetRun:
     def refresh_gold(self, database: str | None = None, checks_follow: bool = True) -> DataFrame:
         """Build and store the four gold marts, in ``database`` if one is named; all but the first are stored sorted.
 
-        If ``checks_follow``, the join of claims and visits that they read is stored as well.
+        If ``checks_follow``, the join of claims and visits that they read is stored, and the marts start from it too.
         """
         def run():
-            if checks_follow:
-                self.claims_with_visits()
-            model = self.model(claim_totals=self.claim_totals())
+            joined = self.claims_with_visits() if checks_follow else None
+            model = self.model(claim_totals=self.claim_totals(joined))
             for name, df in model.gold_marts().items():
                 materialize_table(df, self.wh, name, "gold", database)
         self._step("gold_refresh", run)

@@ -243,6 +243,18 @@ def test_marts_and_checks_read_one_stored_join_of_the_current_bronze_tables(spar
     assert run.relations()["silver_claims"].select("claim_id").distinct().count() <= 5
 
 
+def test_claims_meet_their_visits_once_for_marts_and_checks(spark, small_dir, tmp_path, monkeypatch):
+    joins, join = [], runs.silver.claims_with_visits
+    monkeypatch.setattr(runs.silver, "claims_with_visits", lambda *tables: joins.append(tables) or join(*tables))
+    run = runs._refreshed(spark, small_dir, "once", root=str(tmp_path))
+    run.refresh_gold()
+    run.relations()
+    assert len(joins) == 1
+    unjoined = run.model().gold_marts()
+    for name in MART_ORDER:
+        assert _bag(run.wh.read("gold", name)) == _bag(unjoined[name]), name
+
+
 def test_marts_start_from_one_stored_sum_of_the_claims(built):
     path = built.wh.current_path("work", "claim_totals")
     marts = built.model(claim_totals=built.claim_totals()).gold_marts()
