roster_history_across_runs: read roster and history once for each snapshot

Symptom: Each delivery read the stored history six times and worked out the changed roster twice, so every delivery cost more than the one before.
Evidence: On the small input of the profiler (sf0.1, 27 deliveries) the run read 2,007,328 rows in 507 stages and 2,980 tasks. Closed and opened versions came from two copies of the same join, and each copy also scanned the closed versions that a snapshot never changes.
Fix: One pass over the join gives each opened version together with the one that it closes. The history log hands out its open versions directly instead of filtering the view of all versions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1346 -> 1155 s, shuffle 6.04 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 10.03 -> 4.37 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 122 -> 118 MB; at 6 GB of input CPU 3894 -> 2910 s, shuffle 44.21 -> 36.57 GB, spill 0.00 -> 0.00 GB, read 48.81 -> 23.08 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 235 -> 189 MB; with hot keys, at 1 GB of input CPU 1390 -> 1088 s, shuffle 6.04 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 10.03 -> 4.37 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 122 -> 118 MB.

@@ -135,19 +135,21 @@ def split_snapshot_source(roster: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
-def _new_versions(source: DataFrame) -> DataFrame:
-    return source.select(
-        *ROSTER_COLUMNS,
-        scd_id(KEY, "updated_at").alias("dbt_scd_id"),
-        F.col("updated_at").alias("dbt_updated_at"),
-        F.col("updated_at").alias("dbt_valid_from"),
+def _opened(source: str = "") -> list[Column]:
+    """The columns of the open version that a source row starts; ``source`` stands before its column names."""
+    updated_at = F.col(f"{source}updated_at")
+    return [
+        *[F.col(f"{source}{c}").alias(c) for c in ROSTER_COLUMNS],
+        scd_id(F.col(f"{source}{KEY}"), updated_at).alias("dbt_scd_id"),
+        updated_at.alias("dbt_updated_at"),
+        updated_at.alias("dbt_valid_from"),
         _ts_null().alias("dbt_valid_to"),
-    )
+    ]
 
 
 def scd2_initial(source_clean: DataFrame) -> DataFrame:
     """First snapshot: one open version per clean source row."""
-    return _new_versions(source_clean)
+    return source_clean.select(*_opened())
 
 
 def _met(open_versions: DataFrame, source_clean: DataFrame) -> tuple[DataFrame, Column]:
@@ -159,13 +161,12 @@ def _met(open_versions: DataFrame, source_clean: DataFrame) -> tuple[DataFrame,
 
 
 def _changed_versions(met: DataFrame, later: Column) -> DataFrame:
+    """The versions that the source opens, each with the one that it closes, if any; the join is read once for both."""
     has_open, has_source = F.col(f"o.{KEY}").isNotNull(), F.col(f"s.{KEY}").isNotNull()
-    closing = met.where(has_open & has_source & later).select(
-        *[F.col(f"o.{c}").alias(c) for c in HISTORY_COLUMNS if c != "dbt_valid_to"],
-        F.col("s.updated_at").alias("dbt_valid_to"),
-    )
-    opened = met.where(has_source & (~has_open | later)).select(*[F.col(f"s.{c}").alias(c) for c in ROSTER_COLUMNS])
-    return closing.unionByName(_new_versions(opened))
+    closed = [F.col(f"o.{c}").alias(c) for c in HISTORY_COLUMNS if c != "dbt_valid_to"]
+    closed.append(F.col("s.updated_at").alias("dbt_valid_to"))
+    both = F.explode(F.array(F.struct(*_opened("s.")), F.when(has_open, F.struct(*closed)))).alias("version")
+    return met.where(has_source & (~has_open | later)).select(both).where(F.col("version").isNotNull()).select("version.*")
 
 
 def scd2_changes(history: DataFrame, source_clean: DataFrame) -> DataFrame:

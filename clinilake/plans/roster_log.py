@@ -9,6 +9,7 @@ time the log is written anew from what the view shows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clinilake.operators import history
 from clinilake.sources.warehouse import Warehouse, materialize_view
@@ -37,6 +38,12 @@ class RosterLog:
         """Every version once, as the last snapshot left it."""
         return self.wh.read("snapshots", "provider_roster")
 
+    def open_versions(self) -> DataFrame:
+        """The versions without an end, all that a snapshot compares with the roster; closed ones are read only for their ids."""
+        log = self.wh.read("snapshots", "roster_log")
+        ended = log.where(F.col("dbt_valid_to").isNotNull()).select(history.KEY, "dbt_scd_id")
+        return log.where(F.col("dbt_valid_to").isNull()).join(ended, [history.KEY, "dbt_scd_id"], "left_anti").select(*history.HISTORY_COLUMNS)
+
     def start(self, source_clean: DataFrame) -> DataFrame:
         """Replace the history by a first snapshot of the roster."""
         self.wh.write(history.scd2_initial(source_clean), "snapshots", "roster_log")
@@ -53,4 +60,4 @@ class RosterLog:
 
     def merge(self, source_clean: DataFrame) -> DataFrame:
         """Append the next snapshot of the roster; nothing is appended twice."""
-        return self.extend(history.scd2_changes(self.read(), source_clean))
+        return self.extend(history.scd2_changes(self.open_versions(), source_clean))

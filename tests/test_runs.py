@@ -325,6 +325,19 @@ def test_a_snapshot_writes_only_changed_versions(spark, small_dir, tmp_path, mon
     assert _bag(log.merge(changed)) == before
 
 
+def test_a_snapshot_reads_the_roster_once_and_the_log_for_open_and_ended_versions(spark, small_dir, tmp_path):
+    from clinilake.operators import history
+    from clinilake.plans.roster_log import RosterLog
+
+    wh = Warehouse(spark, str(tmp_path), "dev")
+    roster = wh.write(history.backfill_updated_at(read_export(spark, small_dir, "providers")), "bronze", "bronze_providers")
+    clean = history.split_snapshot_source(roster)[0]
+    log = RosterLog(wh)
+    log.start(clean)
+    changes = plan_text(history.scd2_changes(log.open_versions(), clean), "simple")
+    assert len(re.findall(r"FileScan parquet", changes)) == 3
+
+
 def test_deliveries_give_the_history_of_all_changes_so_far(spark, small_dir, tmp_path):
     from clinilake.operators import history
 
